@@ -9,7 +9,9 @@ zone of many files does not serialize on the driver.
 from __future__ import annotations
 
 import json
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 INVENTORY_SCHEMA = "path string, file_name string, ordinal int, column_name string, physical_type string"
@@ -107,7 +109,12 @@ def _inventory_batches(batches):
 
 
 def read_footers(spark: SparkSession, paths: DataFrame | list[str]) -> DataFrame:
-    """The column inventory of the given Parquet files (a ``path`` column or a list)."""
+    """The column inventory of the given Parquet files (a ``path`` column or a list).
+
+    The footer reader is shipped to the workers by value, so executors need
+    pyarrow but not this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     if isinstance(paths, list):
         paths_df = spark.createDataFrame([(p,) for p in paths], "path string")
         n = max(1, min(len(paths), spark.sparkContext.defaultParallelism))

@@ -97,9 +97,17 @@ def staging_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Store ``df`` as the named table at ``path``, replacing it; return a read of it."""
-    df.write.format(fmt).mode("overwrite").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Store ``df`` at ``path`` and make it the named table; return a read of it.
+
+    The rows are written first and the catalog entry is pointed at them
+    after, so ``df`` may read the table's previous version at another path.
+    """
+    spark = df.sparkSession
+    check_not_reading(df, path)
+    df.write.format(fmt).mode("overwrite").save(path)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path=path, source=fmt)
+    return spark.table(name)
 
 
 def load_mart(spark: SparkSession, name: str, schema: str, cache: bool = True) -> DataFrame:
