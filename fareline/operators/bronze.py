@@ -127,3 +127,24 @@ def lineage_summary(bronze: DataFrame) -> DataFrame:
 def lineage_columns(bronze: DataFrame) -> DataFrame:
     """The six lineage columns of each row."""
     return bronze.select("source_file", *LINEAGE_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the load reports over the raw rows.
+IN_SCOPE_SQL = "source_file GLOB 'yellow_tripdata_2023-*.parquet'"
+
+INGEST_COUNTS_SQL = f"""
+SELECT source_file, CAST(count(*) AS BIGINT) AS row_count
+FROM trip_records WHERE {IN_SCOPE_SQL} GROUP BY source_file
+UNION ALL
+SELECT CAST(NULL AS VARCHAR) AS source_file, CAST(count(*) AS BIGINT) AS row_count
+FROM trip_records WHERE {IN_SCOPE_SQL}
+"""
+
+ROWS_PER_PERIOD_SQL = f"""
+SELECT regexp_extract(source_file, '_(\\d{{4}})-(\\d{{2}})\\.parquet', 1) AS year,
+    regexp_extract(source_file, '_(\\d{{4}})-(\\d{{2}})\\.parquet', 2) AS month,
+    CAST(count(*) AS BIGINT) AS row_count
+FROM trip_records WHERE {IN_SCOPE_SQL}
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""

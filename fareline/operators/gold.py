@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.exact import exact_mean, exact_sum, share_pct
+from fareline.functions.sql_exact import sql_mean, sql_share, sql_total
+from fareline.operators.quality import MART_DATA_TESTS_TEMPLATE_SQL
 from fareline.operators.silver import (
     SILVER_ROWS_SQL,
     filter_event_year,
@@ -149,44 +151,17 @@ def approx_distinct_zones_daily(silver: DataFrame, year: int = 2023, rsd: float
     )
 
 
-# Reference SQL (DuckDB). Sums are taken in integer cents and means and
-# shares rounded half away from zero with integer division, the same exact
-# arithmetic the DataFrame code does with decimals.
-def _cents(col: str) -> str:
-    return f"sum(CASE WHEN isfinite({col}) THEN CAST(round({col} * 100) AS BIGINT) END)"
-
-
-def _sql_mean(col: str) -> str:
-    s, n = _cents(col), f"count({col})"
-    return (
-        f"CASE WHEN count(*) FILTER (WHERE NOT isfinite({col})) > 0 THEN avg({col}) "
-        f"WHEN {n} = 0 THEN NULL "
-        f"ELSE CAST(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) AS DOUBLE) / 100 END"
-    )
-
-
-def _sql_total(col: str) -> str:
-    return (
-        f"CASE WHEN count(*) FILTER (WHERE NOT isfinite({col})) > 0 THEN sum({col}) "
-        f"ELSE CAST({_cents(col)} AS DOUBLE) / 100 END"
-    )
-
-
-def _sql_share(cond: str) -> str:
-    k = f"count(*) FILTER (WHERE {cond})"
-    return f"CAST((2 * 10000 * {k} + count(*)) // (2 * count(*)) AS DOUBLE) / 100"
-
-
+# Reference SQL (DuckDB) of the mart and the daily reports.
 _MART_SELECT_SQL = f"""
     pickup_date,
     CAST(count(*) AS BIGINT) AS total_trips,
-    {_sql_total("total_amount")} AS total_revenue,
-    {_sql_mean("fare_amount")} AS avg_fare,
-    {_sql_mean("tip_amount")} AS avg_tip,
-    {_sql_mean("trip_distance")} AS avg_trip_distance,
-    {_sql_mean("trip_duration_minutes")} AS avg_trip_duration_minutes,
-    {_sql_share("payment_type = 1")} AS card_payment_share_pct,
-    {_sql_share("payment_type = 2")} AS cash_payment_share_pct"""
+    {sql_total("total_amount")} AS total_revenue,
+    {sql_mean("fare_amount")} AS avg_fare,
+    {sql_mean("tip_amount")} AS avg_tip,
+    {sql_mean("trip_distance")} AS avg_trip_distance,
+    {sql_mean("trip_duration_minutes")} AS avg_trip_duration_minutes,
+    {sql_share("payment_type = 1")} AS card_payment_share_pct,
+    {sql_share("payment_type = 2")} AS cash_payment_share_pct"""
 
 DAILY_REVENUE_2023_SQL = f"""
 WITH {SILVER_ROWS_SQL}
@@ -206,7 +181,7 @@ GROUP BY pickup_date
 
 GOLD_VARIANT_DIFF_SQL = f"""
 WITH {SILVER_ROWS_SQL}
-SELECT pickup_date, CAST(count(*) AS BIGINT) AS total_trips, {_sql_total("total_amount")} AS total_revenue
+SELECT pickup_date, CAST(count(*) AS BIGINT) AS total_trips, {sql_total("total_amount")} AS total_revenue
 FROM silver
 WHERE is_valid_trip AND (pickup_date < DATE '2023-01-01' OR pickup_date >= DATE '2024-01-01')
 GROUP BY pickup_date
@@ -228,9 +203,12 @@ FROM by_code
 
 ZERO_DISTANCE_HIGH_FARE_SQL = f"""
 WITH {SILVER_ROWS_SQL}
-SELECT pickup_date, CAST(count(*) AS BIGINT) AS trips, {_sql_total("fare_amount")} AS total_fare
+SELECT pickup_date, CAST(count(*) AS BIGINT) AS trips, {sql_total("fare_amount")} AS total_fare
 FROM silver
 WHERE is_valid_trip AND pickup_date >= DATE '2023-01-01' AND pickup_date < DATE '2024-01-01'
   AND trip_distance = 0 AND fare_amount >= 100
 GROUP BY pickup_date
 """
+
+# The mart's three data tests, over the 2023 mart.
+MART_DATA_TESTS_SQL = MART_DATA_TESTS_TEMPLATE_SQL.format(mart=DAILY_REVENUE_2023_SQL)

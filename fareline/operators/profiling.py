@@ -138,3 +138,49 @@ def file_shapes(rows: DataFrame, columns: DataFrame, file_col: str = "source_fil
     return n_rows.join(n_cols, "file_name", "left").select(
         "file_name", "n_rows", F.coalesce("n_columns", F.lit(0)).cast("bigint").alias("n_columns")
     )
+
+
+# Reference SQL (DuckDB) of the profiles over the raw rows of the in-scope
+# files. Columns of the trip table and whether they are floating point.
+TRIP_COLUMNS_SQL = [
+    ("source_file", False), ("VendorID", False), ("tpep_pickup_datetime", False),
+    ("tpep_dropoff_datetime", False), ("passenger_count", True), ("trip_distance", True),
+    ("RatecodeID", True), ("store_and_fwd_flag", False), ("PULocationID", False),
+    ("DOLocationID", False), ("payment_type", False), ("fare_amount", True), ("extra", True),
+    ("mta_tax", True), ("tip_amount", True), ("tolls_amount", True),
+    ("improvement_surcharge", True), ("total_amount", True), ("congestion_surcharge", True),
+    ("airport_fee", True), ("note", False),
+]
+_IN_SCOPE = "source_file GLOB 'yellow_tripdata_2023-*.parquet'"
+
+
+def _present_sql(col: str, floating: bool) -> str:
+    return f"{col} IS NOT NULL AND NOT isnan({col})" if floating else f"{col} IS NOT NULL"
+
+
+NON_NULL_PROFILE_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {_present_sql(c, fl)}) AS BIGINT) AS non_missing "
+    f"FROM trip_records WHERE {_IN_SCOPE}"
+    for c, fl in TRIP_COLUMNS_SQL
+) + "\n) WHERE non_missing > 0"
+
+NON_NULL_PROFILE_BY_FILE_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT source_file, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {_present_sql(c, fl)}) AS BIGINT) AS non_missing "
+    f"FROM trip_records WHERE {_IN_SCOPE} GROUP BY source_file"
+    for c, fl in TRIP_COLUMNS_SQL
+) + "\n) WHERE non_missing > 0"
+
+DUPLICATE_TRIP_ROWS_SQL = f"""
+SELECT {", ".join(c for c, _ in TRIP_COLUMNS_SQL)}, CAST(count(*) AS BIGINT) AS copies
+FROM trip_records WHERE {_IN_SCOPE}
+GROUP BY ALL
+HAVING count(*) > 1
+"""
+
+FILE_SHAPES_SQL = f"""
+SELECT r.source_file AS file_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(COALESCE(max(c.n), 0) AS BIGINT) AS n_columns
+FROM trip_records r
+LEFT JOIN (SELECT file_name, count(*) AS n FROM landing_columns GROUP BY file_name) c ON c.file_name = r.source_file
+WHERE r.{_IN_SCOPE}
+GROUP BY r.source_file
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fareline.functions.exact import share_pct
 from fareline.functions.names import PERIOD_PATTERN
 from fareline.functions.rules import RULE_NAMES, rule_holds
+from fareline.functions.sql_exact import sql_pct
+from fareline.operators.silver import SILVER_ROWS_SQL
 
 
 class DataTestFailure(RuntimeError):
@@ -136,3 +138,99 @@ def layer_row_counts(layers: dict[str, DataFrame], mart: DataFrame | None = None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) of the reports, over the silver rows of the in-scope
+# files. Each validity rule as a SQL predicate, in rule order.
+RULES_SQL = [
+    ("pickup_not_null", "pickup_datetime IS NOT NULL"),
+    ("dropoff_not_null", "dropoff_datetime IS NOT NULL"),
+    ("dropoff_after_pickup", "dropoff_datetime > pickup_datetime"),
+    ("distance_non_negative", "trip_distance >= 0"),
+    ("fare_non_negative", "fare_amount >= 0"),
+    ("total_non_negative", "total_amount >= 0"),
+    ("passengers_non_negative", "passenger_count >= 0"),
+    ("pickup_zone_not_null", "pickup_location_id IS NOT NULL"),
+    ("dropoff_zone_not_null", "dropoff_location_id IS NOT NULL"),
+]
+
+_REPORT_COLUMNS_SQL = f"""
+    CAST(count(*) AS BIGINT) AS total_rows,
+    CAST(count(*) FILTER (WHERE is_valid_trip) AS BIGINT) AS valid_rows,
+    CAST(count(*) FILTER (WHERE NOT is_valid_trip) AS BIGINT) AS invalid_rows,
+    COALESCE({sql_pct("count(*) FILTER (WHERE NOT is_valid_trip)", "count(*)")}, 0.0) AS invalid_pct"""
+
+QUALITY_REPORT_SQL = f"""
+WITH {SILVER_ROWS_SQL}
+SELECT {_REPORT_COLUMNS_SQL}
+FROM silver
+"""
+
+QUALITY_REPORT_BY_FILE_SQL = f"""
+WITH {SILVER_ROWS_SQL}
+SELECT source_file, {_REPORT_COLUMNS_SQL}
+FROM silver
+GROUP BY source_file
+"""
+
+RULE_FAILURE_COUNTS_SQL = (
+    f"WITH {SILVER_ROWS_SQL},\ncounts AS (SELECT count(*) AS n, "
+    + ", ".join(f"count(*) FILTER (WHERE NOT COALESCE({p}, FALSE)) AS {name}" for name, p in RULES_SQL)
+    + " FROM silver)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS rule, CAST({name} AS BIGINT) AS failing_rows, "
+        f"COALESCE({sql_pct(name, 'n')}, 0.0) AS pct_of_rows FROM counts"
+        for name, _ in RULES_SQL
+    )
+)
+
+INVALID_TRIP_AUDIT_SQL = f"""
+WITH {SILVER_ROWS_SQL}
+SELECT source_file, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
+    pickup_location_id, dropoff_location_id, fare_amount, total_amount,
+    list_filter([{", ".join(f"CASE WHEN NOT COALESCE({p}, FALSE) THEN '{name}' END" for name, p in RULES_SQL)}],
+        lambda x: x IS NOT NULL) AS failed_rules
+FROM silver
+WHERE NOT is_valid_trip
+"""
+
+OUT_OF_PERIOD_TRIPS_SQL = f"""
+WITH {SILVER_ROWS_SQL}
+SELECT source_file, strftime(pickup_datetime, '%Y-%m') AS pickup_month,
+    CAST(count(*) AS BIGINT) AS trips, CAST(count(*) FILTER (WHERE is_valid_trip) AS BIGINT) AS valid_trips
+FROM silver
+WHERE pickup_datetime IS NOT NULL
+  AND strftime(pickup_datetime, '%Y-%m') <> CASE WHEN year <> '' THEN year || '-' || month ELSE '' END
+GROUP BY 1, 2
+"""
+
+MART_DATA_TESTS_TEMPLATE_SQL = """
+WITH mart AS ({mart}),
+per_key AS (SELECT pickup_date, count(*) AS n, count(*) FILTER (WHERE total_trips IS NULL) AS null_trips
+            FROM mart GROUP BY pickup_date),
+totals AS (
+    SELECT CAST(count(*) FILTER (WHERE pickup_date IS NOT NULL AND n > 1) AS BIGINT) AS u,
+        CAST(COALESCE(sum(n) FILTER (WHERE pickup_date IS NULL), 0) AS BIGINT) AS nk,
+        CAST(COALESCE(sum(null_trips), 0) AS BIGINT) AS nc
+    FROM per_key
+)
+SELECT 'unique' AS test, 'pickup_date' AS column_name, u AS failures, u = 0 AS passed FROM totals
+UNION ALL SELECT 'not_null', 'pickup_date', nk, nk = 0 FROM totals
+UNION ALL SELECT 'not_null', 'total_trips', nc, nc = 0 FROM totals
+"""
+
+LAYER_ROW_RECONCILIATION_SQL = f"""
+WITH {SILVER_ROWS_SQL}
+SELECT 'landing' AS layer, CAST(count(*) AS BIGINT) AS row_count FROM silver
+UNION ALL SELECT 'bronze', CAST(count(*) AS BIGINT) FROM silver
+UNION ALL SELECT 'silver', CAST(count(*) AS BIGINT) FROM silver
+UNION ALL SELECT 'silver_valid', CAST(count(*) FILTER (WHERE is_valid_trip) AS BIGINT) FROM silver
+UNION ALL SELECT 'mart_trips', CAST(count(*) FILTER (WHERE is_valid_trip AND pickup_date IS NOT NULL) AS BIGINT) FROM silver
+"""
+
+SILVER_PARTITION_COUNTS_SQL = f"""
+WITH {SILVER_ROWS_SQL}
+SELECT year, month, CAST(count(*) AS BIGINT) AS row_count,
+    CAST(count(*) FILTER (WHERE is_valid_trip) AS BIGINT) AS valid_rows
+FROM silver GROUP BY year, month
+"""

@@ -141,3 +141,73 @@ def case_mismatches(raw: DataFrame, bronze: DataFrame) -> DataFrame:
     r = raw.select(F.col("name").alias("raw_name")).distinct()
     b = bronze.select(F.col("name").alias("bronze_name")).distinct()
     return r.join(b, F.lower("raw_name") == F.lower("bronze_name")).where(F.col("raw_name") != F.col("bronze_name"))
+
+
+# Reference SQL (DuckDB) of the schema reports, over the footer table.
+_INVENTORY_SQL = "inv AS (SELECT * FROM landing_columns WHERE file_name GLOB 'yellow_tripdata_2023-*.parquet')"
+_DRIFT_SQL = """drift AS (
+    SELECT column_name, CAST(count(DISTINCT file_name) AS BIGINT) AS files_present,
+        list_sort(list_distinct(list(physical_type))) AS types
+    FROM inv GROUP BY column_name
+    HAVING count(DISTINCT file_name) < (SELECT count(DISTINCT file_name) FROM inv)
+        OR count(DISTINCT physical_type) > 1
+)"""
+
+SCHEMA_DRIFT_SQL = f"WITH {_INVENTORY_SQL}, {_DRIFT_SQL}\nSELECT * FROM drift"
+
+DRIFT_DETAIL_SQL = f"""
+WITH {_INVENTORY_SQL}, {_DRIFT_SQL}, files AS (SELECT DISTINCT file_name FROM inv)
+SELECT d.column_name, f.file_name, i.physical_type
+FROM drift d CROSS JOIN files f
+LEFT JOIN inv i ON i.column_name = d.column_name AND i.file_name = f.file_name
+"""
+
+WIDENING_REPORT_SQL = f"""
+WITH {_INVENTORY_SQL}
+SELECT file_name, column_name, physical_type, 'double' AS bronze_type
+FROM inv WHERE physical_type IN ('int', 'bigint', 'float')
+"""
+
+BRONZE_MERGED_SCHEMA_SQL = f"""
+WITH {_INVENTORY_SQL}
+SELECT arg_min(column_name, file_name) AS column_name,
+    CASE WHEN bool_and(physical_type IN ('int', 'bigint', 'float', 'double')) THEN 'double'
+         ELSE array_to_string(list_sort(list_distinct(list(physical_type))), '|') END AS bronze_type,
+    min(file_name) AS first_file,
+    CAST(count(DISTINCT file_name) AS BIGINT) AS files_present
+FROM inv GROUP BY lower(column_name)
+"""
+
+_NAMES_SQL = """raw AS (
+    SELECT DISTINCT column_name AS name FROM landing_columns WHERE file_name = 'yellow_tripdata_2023-03.parquet'
+), bronze AS (
+    SELECT column_name AS name FROM (DESCRIBE trip_records)
+    UNION SELECT unnest(['ingestion_timestamp', 'service_type', 'year', 'month', 'batch_id'])
+)"""
+
+COLUMN_SET_DIFF_SQL = f"""
+WITH {_NAMES_SQL}
+SELECT 'solo_en_raw' AS side, COALESCE(list_sort(list(name)), []) AS column_names
+FROM (SELECT name FROM raw EXCEPT SELECT name FROM bronze)
+UNION ALL
+SELECT 'solo_en_bronze', COALESCE(list_sort(list(name)), []) FROM (SELECT name FROM bronze EXCEPT SELECT name FROM raw)
+UNION ALL
+SELECT 'comunes', COALESCE(list_sort(list(name)), []) FROM (SELECT name FROM raw INTERSECT SELECT name FROM bronze)
+"""
+
+COLUMN_PRESENCE_SQL = f"""
+WITH {_NAMES_SQL}
+SELECT COALESCE(r.name, b.name) AS columna, r.name IS NOT NULL AS en_raw, b.name IS NOT NULL AS en_bronze,
+    CASE WHEN r.name IS NOT NULL AND b.name IS NOT NULL THEN 'común'
+         WHEN r.name IS NOT NULL THEN 'solo_en_raw' ELSE 'solo_en_bronze' END AS estado
+FROM raw r FULL OUTER JOIN bronze b ON r.name = b.name
+ORDER BY estado, columna
+"""
+
+COLUMN_MISMATCHES_SQL = f"SELECT * FROM ({COLUMN_PRESENCE_SQL}) WHERE estado <> 'común' ORDER BY estado, columna"
+
+CASE_MISMATCHES_SQL = f"""
+WITH {_NAMES_SQL}
+SELECT r.name AS raw_name, b.name AS bronze_name
+FROM raw r JOIN bronze b ON lower(r.name) = lower(b.name) AND r.name <> b.name
+"""

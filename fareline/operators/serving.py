@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.exact import as_decimal, is_finite
+from fareline.functions.sql_exact import sql_cents
+from fareline.operators.gold import DAILY_REVENUE_2023_SQL, DAILY_REVENUE_ALL_YEARS_SQL
 
 # Share column -> chart label of the payment-mix series.
 PAYMENT_LABELS = {"card_payment_share_pct": "Tarjeta", "cash_payment_share_pct": "Efectivo"}
@@ -71,3 +73,33 @@ def earliest(mart: DataFrame, n: int = 10) -> DataFrame:
 def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
     """Any ``n`` rows, or the first ``n`` in the given order."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+# Reference SQL (DuckDB) of the dashboard queries, over the 2023 mart.
+def _over_mart(select: str, mart_sql: str = DAILY_REVENUE_2023_SQL) -> str:
+    return f"WITH mart AS ({mart_sql})\n{select}"
+
+
+HEADLINE_KPIS_SQL = _over_mart(f"""
+SELECT
+    CASE WHEN count(*) FILTER (WHERE NOT isfinite(total_revenue)) > 0 THEN sum(total_revenue)
+         ELSE CAST({sql_cents("total_revenue")} AS DOUBLE) / 100 END AS total_revenue,
+    CAST(sum(total_trips) AS BIGINT) AS total_trips,
+    (CAST({sql_cents("avg_fare")} AS DOUBLE) / 100) / CAST(count(*) FILTER (WHERE isfinite(avg_fare)) AS DOUBLE) AS avg_fare,
+    (CAST({sql_cents("avg_trip_distance")} AS DOUBLE) / 100)
+        / CAST(count(*) FILTER (WHERE isfinite(avg_trip_distance)) AS DOUBLE) AS avg_trip_distance
+FROM mart
+HAVING count(*) > 0
+""")
+
+REVENUE_SERIES_SQL = _over_mart("SELECT CAST(pickup_date AS TIMESTAMP) AS pickup_date, total_revenue FROM mart")
+
+PAYMENT_SHARE_SERIES_SQL = _over_mart("""
+SELECT pickup_date, 'Tarjeta' AS Metodo_Pago, card_payment_share_pct AS Porcentaje FROM mart
+UNION ALL
+SELECT pickup_date, 'Efectivo', cash_payment_share_pct FROM mart
+""")
+
+MART_LATEST_FIRST_SQL = _over_mart("SELECT * FROM mart ORDER BY pickup_date DESC")
+
+MART_TOP10_SQL = _over_mart("SELECT * FROM mart ORDER BY pickup_date LIMIT 10", DAILY_REVENUE_ALL_YEARS_SQL)
