@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType
 
 
 def _q(name: str) -> Column:
@@ -35,23 +35,38 @@ def non_null_profile_by_file(rows: DataFrame, columns: list[str] | None = None,
     return wide.select(file_col, F.inline(pairs)).where(F.col("non_missing") > 0)
 
 
-def approx_distinct_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per column: exact non-NULL count and HyperLogLog++ distinct count.
+def _sketch_input(df: DataFrame, name: str) -> Column:
+    """The column in a type the HLL sketch takes, distinct values kept distinct.
 
-    One pass with one fixed-size sketch per column; NaN is one value.
+    Integers and strings go in as they are. Other values go in as their
+    string form, which is exact for doubles (shortest round-trip form, one
+    'NaN') and timestamps.
+    """
+    t = df.schema[name].dataType
+    if isinstance(t, (IntegerType, LongType, StringType)):
+        return _q(name)
+    return _q(name).cast("string")
+
+
+def approx_distinct_profile(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per column: exact non-NULL count and approximate distinct count.
+
+    One pass with one HyperLogLog sketch per column (DataSketches, 2^12
+    buckets, relative error about 1.6 %); sketches merge map-side, so the
+    shuffle carries one small sketch per column and task.
     """
     cols = df.columns
     aggs = []
     for i, c in enumerate(cols):
         aggs.append(F.count(_q(c)).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(_q(c), rsd).alias(f"d{i}"))
+        aggs.append(F.hll_sketch_agg(_sketch_input(df, c), lg_config_k).alias(f"d{i}"))
     wide = df.agg(*aggs)
     pairs = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.col(f"n{i}").alias("non_null"),
-                F.col(f"d{i}").cast("bigint").alias("approx_distinct"),
+                F.coalesce(F.hll_sketch_estimate(f"d{i}"), F.lit(0)).cast("bigint").alias("approx_distinct"),
             )
             for i, c in enumerate(cols)
         ]
