@@ -8,8 +8,13 @@ rounded figure is the correctly rounded value of the exact one, whatever the
 row order or partitioning. All of them are plain Catalyst expressions and take
 part in partial (map-side) aggregation.
 
-A value that is NaN or infinite has no decimal form. When one enters a group,
-the figure falls back to double arithmetic, so a NaN input gives NaN.
+Each value becomes an integer count of millionths (``rint(x * 10^6)``, exact
+for inputs with up to six decimals), summed as a decimal so no sum can
+overflow; the scale is applied once per group, in the final integer division.
+This avoids Spark's double-to-decimal cast, which goes through a string per
+value. A value that is NaN, infinite or beyond ``MAX_DECIMAL`` has no such
+form; when one enters a group, the figure falls back to double arithmetic
+rounded to the output places, so a NaN input gives NaN.
 """
 
 from __future__ import annotations
@@ -21,6 +26,8 @@ from pyspark.sql.types import DecimalType
 # Decimal places kept from each input value. Trip amounts, miles and minutes
 # carry at most two; the extra places keep sums exact for finer inputs too.
 INPUT_SCALE = 6
+# Largest magnitude held as an exact decimal: 18 digits at INPUT_SCALE places.
+MAX_DECIMAL = 10.0 ** (18 - INPUT_SCALE)
 # Decimal places of every rounded output figure.
 OUTPUT_PLACES = 2
 
@@ -35,36 +42,62 @@ def is_finite(c: str | Column) -> Column:
     return ~(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))))
 
 
+def fits_decimal(c: str | Column, scale: int = INPUT_SCALE) -> Column:
+    """True when the value has an exact 18-digit decimal form at ``scale``."""
+    return F.abs(_col(c)) < F.lit(10.0 ** (18 - scale))
+
+
 def as_decimal(c: str | Column, scale: int = INPUT_SCALE) -> Column:
-    """The value as a decimal; NULL for NULL, NaN and infinities."""
+    """The value as an 18-digit decimal; NULL for NULL, NaN, infinities and
+    values beyond the decimal range."""
     c = _col(c)
-    return F.when(is_finite(c), c).cast(DecimalType(18 + scale, scale))
+    return F.when(fits_decimal(c, scale), c).cast(DecimalType(18, scale))
+
 
+def as_units(c: str | Column, scale: int = INPUT_SCALE) -> Column:
+    """The value as a whole number of 10^-scale units, typed decimal(18,0).
 
-def round_ratio(num: Column, den: Column, places: int = OUTPUT_PLACES) -> Column:
-    """``num / den`` rounded half away from zero to ``places``, as a double.
+    NULL for NULL, NaN, infinities and values beyond the decimal range.
+    """
+    c = _col(c)
+    units = F.rint(F.when(fits_decimal(c, scale), c) * F.lit(float(10**scale)))
+    return units.cast("bigint").cast(DecimalType(18, 0))
+
+
+def round_ratio(num: Column, den: Column, places: int = OUTPUT_PLACES, num_scale: int = 0) -> Column:
+    """``(num / 10^num_scale) / den`` rounded half away from zero, as a double.
 
     ``num`` is a decimal or integral column and ``den`` an integral count.
-    floor((2 |num| 10^places + den) / (2 den)) is |num| / den scaled and
-    rounded half up; ``div`` computes it exactly on decimals. NULL when
-    ``den`` is NULL or not positive.
+    With v = |num| / 10^num_scale, floor((2 v 10^places + den) / (2 den)) is
+    v / den scaled and rounded half up; ``div`` computes it exactly on
+    decimals. NULL when ``den`` is NULL or not positive.
     """
     scale = 10**places
-    q = F.call_function("div", F.abs(num) * F.lit(2 * scale) + den, den * F.lit(2))
+    if num_scale >= places:
+        unit = 10 ** (num_scale - places)
+        top = F.abs(num) * F.lit(2) + den * F.lit(unit)
+        bottom = den * F.lit(2 * unit)
+    else:
+        top = F.abs(num) * F.lit(2 * 10 ** (places - num_scale)) + den
+        bottom = den * F.lit(2)
+    q = F.call_function("div", top.cast("decimal(38,0)"), bottom.cast("decimal(38,0)"))
     signed = F.when(num < 0, -q).otherwise(q)
     return F.when(den > 0, signed.cast("double") / F.lit(float(scale)))
 
 
-def non_finite_count(c: str | Column) -> Column:
-    """Aggregate: how many values of the group are NaN or infinite."""
-    return F.count_if(~is_finite(c))
+def non_decimal_count(c: str | Column) -> Column:
+    """Aggregate: how many values of the group have no exact decimal form.
+
+    NaN fails the comparison too, since Spark orders NaN above every number.
+    """
+    return F.count_if(~fits_decimal(c))
 
 
 def exact_sum(c: str | Column, places: int = OUTPUT_PLACES) -> Column:
     """Aggregate: the sum of ``c`` rounded to ``places``; NULL if all NULL."""
-    s = F.sum(as_decimal(c))
-    rounded = round_ratio(s, F.lit(1).cast("bigint"), places)
-    return F.when(non_finite_count(c) > 0, F.sum(_col(c))).otherwise(rounded)
+    s = F.sum(as_units(c))
+    rounded = round_ratio(s, F.lit(1).cast("bigint"), places, INPUT_SCALE)
+    return F.when(non_decimal_count(c) > 0, F.round(F.sum(_col(c)), places)).otherwise(rounded)
 
 
 def exact_mean(c: str | Column, places: int = OUTPUT_PLACES) -> Column:
@@ -72,8 +105,8 @@ def exact_mean(c: str | Column, places: int = OUTPUT_PLACES) -> Column:
 
     NULL when the group has no value; NaN or infinite when one enters.
     """
-    rounded = round_ratio(F.sum(as_decimal(c)), F.count(_col(c)), places)
-    return F.when(non_finite_count(c) > 0, F.avg(_col(c))).otherwise(rounded)
+    rounded = round_ratio(F.sum(as_units(c)), F.count(_col(c)), places, INPUT_SCALE)
+    return F.when(non_decimal_count(c) > 0, F.round(F.avg(_col(c)), places)).otherwise(rounded)
 
 
 def share_pct(k: Column, n: Column, places: int = OUTPUT_PLACES) -> Column:

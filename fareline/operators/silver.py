@@ -43,9 +43,16 @@ def standardize_names(df: DataFrame, mapping: dict[str, str] | None = None) -> D
 
 
 def trip_duration_minutes(pickup: str = "pickup_datetime", dropoff: str = "dropoff_datetime"):
-    """(whole epoch seconds of dropoff - of pickup) / 60, rounded to 2 places."""
+    """(whole epoch seconds of dropoff - of pickup) / 60, rounded to 2 places.
+
+    Hundredths of a minute are secs * 5 / 3, which is never exactly half-way
+    between two integers, so rounding it half away from zero is the integer
+    division (10 |secs| + 3) div 6: no per-row decimal rounding is needed.
+    """
     secs = F.unix_timestamp(F.col(dropoff)) - F.unix_timestamp(F.col(pickup))
-    return F.round(secs / F.lit(60.0), 2)
+    hundredths = F.call_function("div", F.abs(secs) * F.lit(10) + F.lit(3), F.lit(6))
+    signed = F.when(secs < 0, -hundredths).otherwise(hundredths)
+    return signed.cast("double") / F.lit(100.0)
 
 
 def with_derived(df: DataFrame, rules=None) -> DataFrame:
