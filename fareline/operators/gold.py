@@ -151,6 +151,43 @@ def approx_distinct_zones_daily(silver: DataFrame, year: int = 2023, rsd: float
     )
 
 
+def zone_daily_revenue(silver: DataFrame, year: int = 2023) -> DataFrame:
+    """Per 2023 pickup date and pickup zone: trips, revenue and average fare.
+
+    Zones are very uneven (one can hold a tenth of all trips); the grouped
+    counts and sums combine map-side, so a hot zone adds one partial row per
+    task, not its rows, to the shuffle.
+    """
+    return (
+        filter_event_year(valid_trips(silver), year)
+        .groupBy("pickup_date", "pickup_location_id")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            exact_sum("total_amount").alias("total_revenue"),
+            exact_mean("fare_amount").alias("avg_fare"),
+        )
+    )
+
+
+def hourly_demand(silver: DataFrame, year: int = 2023) -> DataFrame:
+    """Trips, average fare and duration by weekday and pickup hour, over the year.
+
+    ``day_of_week`` is 1 for Sunday to 7 for Saturday; hours are wall-clock.
+    """
+    return (
+        filter_event_year(valid_trips(silver), year)
+        .groupBy(
+            F.dayofweek("pickup_datetime").alias("day_of_week"),
+            F.hour("pickup_datetime").alias("pickup_hour"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            exact_mean("fare_amount").alias("avg_fare"),
+            exact_mean("trip_duration_minutes").alias("avg_trip_duration_minutes"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) of the mart and the daily reports.
 _MART_SELECT_SQL = f"""
     pickup_date,
@@ -212,3 +249,24 @@ GROUP BY pickup_date
 
 # The mart's three data tests, over the 2023 mart.
 MART_DATA_TESTS_SQL = MART_DATA_TESTS_TEMPLATE_SQL.format(mart=DAILY_REVENUE_2023_SQL)
+
+ZONE_DAILY_REVENUE_SQL = f"""
+WITH {SILVER_ROWS_SQL}
+SELECT pickup_date, pickup_location_id, CAST(count(*) AS BIGINT) AS trips,
+    {sql_total("total_amount")} AS total_revenue, {sql_mean("fare_amount")} AS avg_fare
+FROM silver
+WHERE is_valid_trip AND pickup_date >= DATE '2023-01-01' AND pickup_date < DATE '2024-01-01'
+GROUP BY pickup_date, pickup_location_id
+"""
+
+HOURLY_DEMAND_SQL = f"""
+WITH {SILVER_ROWS_SQL}
+SELECT CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS day_of_week,
+    CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+    CAST(count(*) AS BIGINT) AS trips,
+    {sql_mean("fare_amount")} AS avg_fare,
+    {sql_mean("trip_duration_minutes")} AS avg_trip_duration_minutes
+FROM silver
+WHERE is_valid_trip AND pickup_date >= DATE '2023-01-01' AND pickup_date < DATE '2024-01-01'
+GROUP BY 1, 2
+"""

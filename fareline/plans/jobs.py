@@ -100,6 +100,16 @@ def zero_distance_high_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.zero_distance_high_fare(silver_rows(spark, tables_dir), 2023)
 
 
+def zone_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and average fare per 2023 day and pickup zone."""
+    return G.zone_daily_revenue(silver_rows(spark, tables_dir), 2023)
+
+
+def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid 2023 trips by weekday and pickup hour, with average fare and duration."""
+    return G.hourly_demand(silver_rows(spark, tables_dir), 2023)
+
+
 def approx_trip_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate daily fare and duration quantiles of valid 2023 trips."""
     return G.approx_trip_quantiles_daily(silver_rows(spark, tables_dir), 2023)

@@ -47,6 +47,8 @@ CASES = {
     "mart_latest_first": (jobs.mart_latest_first, serving.MART_LATEST_FIRST_SQL),
     "mart_top10": (jobs.mart_top10, serving.MART_TOP10_SQL),
     "load_served_mart": (jobs.load_served_mart, gold.DAILY_REVENUE_2023_SQL),
+    "zone_daily_revenue": (jobs.zone_daily_revenue, gold.ZONE_DAILY_REVENUE_SQL),
+    "hourly_demand": (jobs.hourly_demand, gold.HOURLY_DEMAND_SQL),
 }
 ORDERED = {"mart_latest_first", "mart_top10", "column_presence", "column_mismatches", "rows_per_period"}
 
