@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType
 
+from fareline.operators.joins import join_small
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -124,7 +126,7 @@ def sample_per_file(rows: DataFrame, n: int = 5, seed: int = 42, file_col: str =
     """
     cols = rows.columns
     keyed = rows.select("*", _uniform(seed, _normalized(rows, cols)).alias("_u"))
-    sizes = rows.groupBy(file_col).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = rows.groupBy(file_col).agg(F.count(F.lit(1)).alias("_size")).cache()
     want = max(3 * n, n + 30)
     factor = 1.0
     while True:
@@ -133,7 +135,7 @@ def sample_per_file(rows: DataFrame, n: int = 5, seed: int = 42, file_col: str =
             "_size",
             F.least(F.lit(1.0), F.lit(want * factor) / F.col("_size")).alias("_t"),
         )
-        candidates = keyed.join(thresholds, file_col).where((F.col("_u") < F.col("_t")) | (F.col("_t") >= 1.0))
+        candidates = join_small(keyed, thresholds, file_col).where((F.col("_u") < F.col("_t")) | (F.col("_t") >= 1.0))
         got = candidates.groupBy(file_col).agg(F.count(F.lit(1)).alias("_got"))
         short = sizes.join(got, file_col, "left").where(
             F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.col("_size"), F.lit(n))

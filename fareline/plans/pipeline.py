@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fareline.functions.names import DEFAULT_GLOB, file_month, file_year
 from fareline.operators.bronze import bronze_from_rows, in_scope, ingest_counts, widen_numeric, with_lineage
 from fareline.operators.gold import MART_SCHEMA, daily_revenue, daily_revenue_for_year
+from fareline.operators.joins import join_small
 from fareline.operators.landing import NoLandingFiles, discover_files
 from fareline.operators.quality import mart_data_tests, raise_on_failures
 from fareline.operators.silver import to_silver, valid_trips
@@ -308,7 +309,7 @@ def merge_daily_revenue(
     from fareline.operators.changes import upsert
 
     dates = touched_dates(new_silver, year)
-    recomputed = daily_revenue_for_year(silver_all.join(dates, "pickup_date", "left_semi"), year)
+    recomputed = daily_revenue_for_year(join_small(silver_all, dates, "pickup_date", "left_semi"), year)
     merged = upsert(mart, recomputed, ["pickup_date"])
     return materialize_mart(spark, merged, out_path, name)
 
