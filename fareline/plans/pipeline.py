@@ -22,6 +22,7 @@ from fareline.operators.landing import NoLandingFiles, discover_files
 from fareline.operators.quality import mart_data_tests, raise_on_failures
 from fareline.operators.silver import to_silver, valid_trips
 from fareline.sources import layers
+from fareline.sources.landing import landing_groups
 
 MART_TABLE = "gold_daily_revenue"
 ALL_YEARS_TABLE = "gold_daily_revenue_all_years"
@@ -84,6 +85,30 @@ def build_bronze(
     return written, ingest_counts(written)
 
 
+def ingest_landing_files(
+    spark: SparkSession,
+    paths: list[str],
+    bronze_path: str,
+    service: str = "yellow",
+    at: datetime | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Load drifting landing files into one bronze table, replacing it.
+
+    Each footer schema's files are one scan, widened and renamed to the
+    table's spellings before they are written: the first group replaces the
+    table and the others are appended; the table is read back with merged
+    schemas, so a column a file lacks reads as NULL for its rows.
+    """
+    groups = landing_groups(spark, paths, service, at or _now(), run_id)
+    for i, group in enumerate(groups):
+        if i == 0:
+            layers.full_refresh(group, bronze_path)
+        else:
+            layers.append_evolving(group, bronze_path)
+    return spark.read.option("mergeSchema", "true").parquet(bronze_path)
+
+
 def read_silver(spark: SparkSession, silver_path: str, columns: list[str] | None = None) -> DataFrame:
     """The written silver table with string partition values, in column order."""
     df = layers.read_layer(spark, silver_path)
@@ -179,8 +204,12 @@ def _ledger(spark: SparkSession, ledger_path: str) -> dict[str, dict]:
 
 
 def _record(spark: SparkSession, ledger_path: str, file: str, batch_id: str, at: datetime, state: str) -> None:
-    entry = spark.createDataFrame([(file, batch_id, at, state)], LEDGER_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(ledger_path)
+    _record_many(spark, ledger_path, [(file, batch_id, at)], state)
+
+
+def _record_many(spark: SparkSession, ledger_path: str, entries: list[tuple[str, str, datetime]], state: str) -> None:
+    rows = [(f, b, at, state) for f, b, at in entries]
+    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)
 
 
 def append_new_files(
@@ -192,6 +221,7 @@ def append_new_files(
     files: list[str] | None = None,
     service: str = "yellow",
     stop_after: int | None = None,
+    files_per_write: int | None = None,
 ) -> list[str]:
     """Append to bronze the in-scope files not loaded yet; returns those loaded.
 
@@ -199,40 +229,50 @@ def append_new_files(
     time) and after its rows are written. Each file's rows go to their own
     partition of bronze, written with dynamic overwrite, so a file whose run
     stopped half-way is rewritten whole, with the same lineage values, on
-    the next run; finished files are never touched again. ``files`` limits
-    the run to some file names; ``stop_after`` ends it after that many files.
+    the next run; finished files are never touched again. Files first loaded
+    by one run share its load time.
+
+    By default all new files are written by one job, in one scan of the
+    landing rows; ``files_per_write`` commits them in smaller steps, so a
+    stopped run keeps the steps it finished. ``files`` limits the run to some
+    file names; ``stop_after`` ends it after that many files.
     """
     scoped = in_scope(rows, glob)
     # Distinct file names: one small column, combined map-side.
     names = sorted(r[0] for r in scoped.select("source_file").distinct().collect())
     if files is not None:
-        names = [n for n in names if n in set(files)]
+        wanted = set(files)
+        names = [n for n in names if n in wanted]
     ledger = _ledger(spark, ledger_path)
+    todo = [n for n in names if not (ledger.get(n) or {}).get("done")]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    step = files_per_write or max(1, len(todo))
+    run_at = _now()
     loaded: list[str] = []
-    for name in names:
-        rec = ledger.get(name)
-        if rec and rec["done"]:
-            continue
-        if stop_after is not None and len(loaded) >= stop_after:
-            break
-        if rec and "batch_id" in rec:
-            batch, at = rec["batch_id"], rec["ingestion_timestamp"]
-        else:
-            batch, at = str(uuid.uuid4()), _now()
-            _record(spark, ledger_path, name, batch, at, "started")
-        file_rows = widen_numeric(scoped.where(F.col("source_file") == F.lit(name)))
+    for start in range(0, len(todo), step):
+        chunk = todo[start : start + step]
+        fresh = [(n, str(uuid.uuid4()), run_at) for n in chunk if "batch_id" not in (ledger.get(n) or {})]
+        if fresh:
+            _record_many(spark, ledger_path, fresh, "started")
+        lineage = {n: (ledger[n]["batch_id"], ledger[n]["ingestion_timestamp"]) for n in chunk if n in ledger and "batch_id" in ledger[n]}
+        lineage.update({n: (b, at) for n, b, at in fresh})
+        # One literal map entry per file of this step: bounded by the file list.
+        batch_of = F.create_map(*[x for n in chunk for x in (F.lit(n), F.lit(lineage[n][0]))])
+        at_of = F.create_map(*[x for n in chunk for x in (F.lit(n), F.lit(lineage[n][1]).cast("timestamp"))])
+        file_rows = widen_numeric(scoped.where(F.col("source_file").isin(*chunk)))
         bronze = file_rows.select(
             "*",
-            F.lit(at).cast("timestamp").alias("ingestion_timestamp"),
+            at_of[F.col("source_file")].alias("ingestion_timestamp"),
             F.lit(service).alias("service_type"),
             file_year("source_file").alias("year"),
             file_month("source_file").alias("month"),
-            F.lit(batch).alias("batch_id"),
+            batch_of[F.col("source_file")].alias("batch_id"),
             F.col("source_file").alias("landing_file"),
         )
         layers.replace_partitions(bronze, bronze_path, by=("landing_file",))
-        _record(spark, ledger_path, name, batch, at, "done")
-        loaded.append(name)
+        _record_many(spark, ledger_path, [(n, *lineage[n]) for n in chunk], "done")
+        loaded.extend(chunk)
     return loaded
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,19 +53,19 @@ def discover_paths(listing: DataFrame, glob: str = DEFAULT_GLOB) -> list[str]:
     return [r["path"] for r in rows]
 
 
-def load_landing_files(
+def landing_groups(
     spark: SparkSession,
     paths: list[str],
     service: str = "yellow",
     at: datetime | Column | None = None,
     run_id: str | None = None,
-) -> DataFrame:
-    """Bronze rows of drifting monthly files, each read under its own schema.
+) -> list[DataFrame]:
+    """Bronze rows of drifting monthly files, one DataFrame per footer schema.
 
-    Files are grouped by their footer schema and each group is one scan.
-    Numeric columns widen to double; names equal when lower-cased take the
-    spelling of the first file in name order; a column a file lacks reads
-    as NULL there. ``source_file`` is the file's name.
+    Files are grouped by their footer schema and each group is one scan, in
+    file-name order of the groups' first files. Numeric columns widen to
+    double and names equal when lower-cased take the spelling of the first
+    file in name order. ``source_file`` is the file's name.
     """
     if not paths:
         raise NoLandingFiles("no landing files given")
@@ -82,16 +83,33 @@ def load_landing_files(
     groups: dict[str, list[tuple[str, str]]] = {}
     for r in sigs:
         groups.setdefault(r["sig"], []).append((r["file_name"], r["path"]))
-    ordered = sorted(groups.values(), key=lambda files: min(files))
+    run_id = run_id or uuid.uuid4().hex
+    at = at if at is not None else datetime.now(timezone.utc).replace(tzinfo=None)
     parts = []
-    for files in ordered:
+    for files in sorted(groups.values(), key=min):
         df = spark.read.parquet(*[p for _, p in sorted(files)])
         df = df.select(
             F.col("_metadata.file_name").alias("source_file"),
             *[F.col(f"`{c}`").alias(canon.get(c, c)) for c in df.columns],
         )
-        parts.append(widen_numeric(df))
+        parts.append(with_lineage(widen_numeric(df), service, at, run_id))
+    return parts
+
+
+def load_landing_files(
+    spark: SparkSession,
+    paths: list[str],
+    service: str = "yellow",
+    at: datetime | Column | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Bronze rows of drifting monthly files as one DataFrame.
+
+    The per-schema scans of ``landing_groups`` are unioned by name; a column a
+    file lacks reads as NULL there.
+    """
+    parts = landing_groups(spark, paths, service, at, run_id)
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p, allowMissingColumns=True)
-    return with_lineage(merged, service, at, run_id)
+    return merged

@@ -185,3 +185,15 @@ def test_rows_of_other_files_never_enter_bronze(spark, scratch):
     ])
     bronze, _ = pipeline.build_bronze(spark, rows, f"{scratch}/bronze")
     assert [r["source_file"] for r in bronze.collect()] == ["yellow_tripdata_2023-01.parquet"]
+
+
+def test_incremental_append_writes_all_new_files_in_one_job(spark, edge_rows, scratch):
+    bronze_path, ledger = f"{scratch}/bronze", f"{scratch}/ledger"
+    loaded = pipeline.append_new_files(spark, edge_rows, bronze_path, ledger)
+    assert loaded == [f"yellow_tripdata_2023-0{m}.parquet" for m in (1, 2, 3)]
+    assert pipeline.append_new_files(spark, edge_rows, bronze_path, ledger) == []
+    cols = bronze_from_rows(edge_rows).columns
+    final = pipeline.read_incremental_bronze(spark, bronze_path, cols)
+    assert _multiset(final) == _multiset(bronze_from_rows(edge_rows))
+    assert final.select("source_file", "batch_id").distinct().count() == 3
+    assert final.select("ingestion_timestamp").distinct().count() == 1

@@ -130,3 +130,19 @@ def test_drifted_files_load_as_one_bronze_table(spark, scratch):
     assert all(r["extra_fee"] == 1.25 for r in rows)
     assert sum(r["note"] is None for r in rows) == 6
     assert bronze.where(F.col("month") == "02").select("batch_id").distinct().count() == 1
+
+
+def test_drifted_files_append_into_one_table(spark, scratch):
+    from fareline.plans.pipeline import ingest_landing_files
+
+    landing_dir = f"{scratch}/landing"
+    _write_drifted(spark, landing_dir)
+    paths = discover_paths(list_landing(spark, landing_dir))
+    for _ in range(2):
+        bronze = ingest_landing_files(spark, paths, f"{scratch}/bronze", run_id="r")
+    types = dict(bronze.dtypes)
+    assert types["extra_fee"] == "double" and "Extra_fee" not in types and types["PULocationID"] == "double"
+    rows = bronze.collect()
+    assert len(rows) == 9
+    assert all(r["extra_fee"] == 1.25 for r in rows)
+    assert sum(r["note"] is None for r in rows) == 6
