@@ -45,6 +45,36 @@ def widen_numeric(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def with_source_file(df: DataFrame) -> DataFrame:
+    """Add ``source_file``, the name of the file each row was read from.
+
+    Must be applied to a file scan, before any union: file metadata does not
+    survive a union.
+    """
+    return df.select(F.col("_metadata.file_name").alias("source_file"), "*")
+
+
+def with_load_stamp(df: DataFrame, service: str = "yellow", at: datetime | Column | None = None) -> DataFrame:
+    """Add ``ingestion_timestamp`` (one value for the run) and ``service_type``."""
+    if at is None:
+        stamp = F.current_timestamp()
+    elif isinstance(at, Column):
+        stamp = at
+    else:
+        stamp = F.lit(at).cast("timestamp")
+    return df.select("*", stamp.alias("ingestion_timestamp"), F.lit(service).alias("service_type"))
+
+
+def with_file_period(df: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """Add string ``year`` and ``month`` captured from the file name ('' if none)."""
+    return df.select("*", file_year(file_col).alias("year"), file_month(file_col).alias("month"))
+
+
+def with_batch_id(df: DataFrame, run_id: str | None = None, file_col: str = "source_file") -> DataFrame:
+    """Add ``batch_id``, one UUID per file and run, the same on all its rows."""
+    return df.select("*", batch_uuid(run_id or uuid.uuid4().hex, file_col).alias("batch_id"))
+
+
 def with_lineage(
     df: DataFrame,
     service: str = "yellow",
@@ -56,22 +86,18 @@ def with_lineage(
 
     ``at`` is one load time for the whole run (the query's current time when
     omitted). ``run_id`` seeds the batch ids; a fresh one per run by default.
+    The steps are separate projections that Catalyst collapses into one.
     """
-    run_id = run_id or uuid.uuid4().hex
-    if at is None:
-        stamp = F.current_timestamp()
-    elif isinstance(at, Column):
-        stamp = at
-    else:
-        stamp = F.lit(at).cast("timestamp")
-    return df.select(
-        "*",
-        stamp.alias("ingestion_timestamp"),
-        F.lit(service).alias("service_type"),
-        file_year(file_col).alias("year"),
-        file_month(file_col).alias("month"),
-        batch_uuid(run_id, file_col).alias("batch_id"),
-    )
+    stamped = with_load_stamp(df, service, at)
+    return with_batch_id(with_file_period(stamped, file_col), run_id, file_col)
+
+
+def union_by_name(dfs: list[DataFrame]) -> DataFrame:
+    """Union-all of DataFrames whose columns differ; missing columns read as NULL."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
 
 
 def bronze_from_rows(

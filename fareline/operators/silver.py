@@ -55,14 +55,24 @@ def trip_duration_minutes(pickup: str = "pickup_datetime", dropoff: str = "dropo
     return signed.cast("double") / F.lit(100.0)
 
 
+def with_pickup_date(df: DataFrame) -> DataFrame:
+    """Add ``pickup_date``, the calendar date of the wall-clock pickup time."""
+    return df.select("*", F.to_date(F.col("pickup_datetime")).alias("pickup_date"))
+
+
+def with_trip_duration(df: DataFrame) -> DataFrame:
+    """Add ``trip_duration_minutes``; negative or zero durations are kept."""
+    return df.select("*", trip_duration_minutes().alias("trip_duration_minutes"))
+
+
+def flag_valid_trips(df: DataFrame, rules=None) -> DataFrame:
+    """Add ``is_valid_trip``, true only when every rule holds; no row is dropped."""
+    return df.select("*", is_valid_trip(rules).alias("is_valid_trip"))
+
+
 def with_derived(df: DataFrame, rules=None) -> DataFrame:
     """Append pickup_date, trip_duration_minutes and is_valid_trip."""
-    return df.select(
-        "*",
-        F.to_date(F.col("pickup_datetime")).alias("pickup_date"),
-        trip_duration_minutes().alias("trip_duration_minutes"),
-        is_valid_trip(rules).alias("is_valid_trip"),
-    )
+    return flag_valid_trips(with_trip_duration(with_pickup_date(df)), rules)
 
 
 def to_silver(bronze: DataFrame, rules=None) -> DataFrame:

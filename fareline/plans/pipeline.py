@@ -22,7 +22,7 @@ from fareline.operators.landing import NoLandingFiles, discover_files
 from fareline.operators.quality import mart_data_tests, raise_on_failures
 from fareline.operators.silver import to_silver, valid_trips
 from fareline.sources import layers
-from fareline.sources.landing import landing_groups
+from fareline.sources.landing import discover_paths, landing_groups, list_landing
 
 MART_TABLE = "gold_daily_revenue"
 ALL_YEARS_TABLE = "gold_daily_revenue_all_years"
@@ -177,6 +177,26 @@ def monthly_refresh(
     return build_mart(spark, silver, f"{paths.gold}/{MART_TABLE}", year)
 
 
+def run_landing_pipeline(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    year: int = 2023,
+    glob: str = DEFAULT_GLOB,
+) -> DataFrame:
+    """The monthly rebuild from a folder of landing Parquet files.
+
+    Lists the folder and selects the files the load takes (raising before
+    any write when none match), loads them into bronze each under its own
+    schema, then builds silver and the tested mart for ``year``.
+    """
+    paths = discover_paths(list_landing(spark, landing_dir), glob)
+    layout = LayerPaths(out_dir)
+    bronze = ingest_landing_files(spark, paths, layout.bronze)
+    silver, _ = build_silver(spark, bronze, layout.silver)
+    return build_mart(spark, silver, f"{layout.gold}/{MART_TABLE}", year)
+
+
 # Incremental loads -------------------------------------------------------
 
 LEDGER_SCHEMA = "source_file string, batch_id string, ingestion_timestamp timestamp, state string"

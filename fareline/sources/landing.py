@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.names import DEFAULT_GLOB, file_name_of, matches_glob
-from fareline.operators.bronze import widen_numeric, with_lineage
+from fareline.operators.bronze import union_by_name, widen_numeric, with_lineage, with_source_file
 from fareline.operators.landing import NoLandingFiles
 from fareline.operators.schema import canonical_names
 from fareline.sources.footers import read_footers
@@ -88,11 +88,8 @@ def landing_groups(
     parts = []
     for files in sorted(groups.values(), key=min):
         df = spark.read.parquet(*[p for _, p in sorted(files)])
-        df = df.select(
-            F.col("_metadata.file_name").alias("source_file"),
-            *[F.col(f"`{c}`").alias(canon.get(c, c)) for c in df.columns],
-        )
-        parts.append(with_lineage(widen_numeric(df), service, at, run_id))
+        renamed = df.select(*[F.col(f"`{c}`").alias(canon.get(c, c)) for c in df.columns])
+        parts.append(with_lineage(widen_numeric(with_source_file(renamed)), service, at, run_id))
     return parts
 
 
@@ -108,8 +105,4 @@ def load_landing_files(
     The per-schema scans of ``landing_groups`` are unioned by name; a column a
     file lacks reads as NULL there.
     """
-    parts = landing_groups(spark, paths, service, at, run_id)
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p, allowMissingColumns=True)
-    return merged
+    return union_by_name(landing_groups(spark, paths, service, at, run_id))

@@ -110,6 +110,11 @@ def materialize_table(df: DataFrame, name: str, path: str, fmt: str = "parquet")
     return spark.table(name)
 
 
+def materialize_sql(spark: SparkSession, sql: str, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Store the result of a SQL query (over views such as the staging view) as a named table."""
+    return materialize_table(spark.sql(sql), name, path, fmt)
+
+
 def load_mart(spark: SparkSession, name: str, schema: str, cache: bool = True) -> DataFrame:
     """The whole named table, cached; an empty frame of ``schema`` if absent."""
     if not spark.catalog.tableExists(name):

@@ -197,3 +197,54 @@ def test_incremental_append_writes_all_new_files_in_one_job(spark, edge_rows, sc
     assert _multiset(final) == _multiset(bronze_from_rows(edge_rows))
     assert final.select("source_file", "batch_id").distinct().count() == 3
     assert final.select("ingestion_timestamp").distinct().count() == 1
+
+
+# Column types of the edge-case trips in three drifted monthly files.
+DRIFTED_TYPES = {
+    "01": {"PULocationID": "bigint", "DOLocationID": "bigint", "passenger_count": "double", "extra": "double"},
+    "02": {"PULocationID": "int", "DOLocationID": "int", "passenger_count": "bigint", "Extra": "float"},
+    "03": {"PULocationID": "int", "DOLocationID": "int", "passenger_count": "bigint", "Extra": "float", "note": "string"},
+}
+
+
+def _write_monthly_files(spark, edge_rows, landing_dir):
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    for month, types in DRIFTED_TYPES.items():
+        name = f"yellow_tripdata_2023-{month}.parquet"
+        cols = []
+        for c in edge_rows.columns:
+            if c in ("source_file", "note", "extra"):
+                continue
+            cols.append(F.col(c).cast(types[c]).alias(c) if c in types else F.col(c))
+        extra_name = "extra" if "extra" in types else "Extra"
+        cols.append(F.col("extra").cast(types[extra_name]).alias(extra_name))
+        if "note" in types:
+            cols.append(F.col("note"))
+        staging = f"{landing_dir}/_staging/{month}"
+        edge_rows.where(F.col("source_file") == name).select(*cols).coalesce(1).write.parquet(staging)
+        path = jvm.org.apache.hadoop.fs.Path(staging)
+        fs = path.getFileSystem(conf)
+        part = [s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith("part-")][0]
+        fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{landing_dir}/{name}"))
+
+
+def test_pipeline_from_drifted_landing_files(spark, edge_rows, scratch):
+    landing_dir = f"{scratch}/landing"
+    _write_monthly_files(spark, edge_rows, landing_dir)
+    with pytest.raises(NoLandingFiles):
+        pipeline.run_landing_pipeline(spark, landing_dir, f"{scratch}/out", glob="yellow_tripdata_2030-*.parquet")
+    assert not os.path.exists(f"{scratch}/out")
+    mart = pipeline.run_landing_pipeline(spark, landing_dir, f"{scratch}/out")
+    expected = gold.daily_revenue_for_year(to_silver(bronze_from_rows(edge_rows)), 2023)
+    assert sorted(mart.collect()) == sorted(expected.collect())
+    bronze = spark.read.option("mergeSchema", "true").parquet(f"{scratch}/out/bronze")
+    assert dict(bronze.dtypes)["extra"] == "double" and "Extra" not in bronze.columns
+    assert bronze.where(F.col("note").isNotNull()).count() == 0
+
+
+def test_sql_over_the_staging_view_becomes_a_table(spark, edge_rows, scratch):
+    layers.staging_view(to_silver(bronze_from_rows(edge_rows)), "stg_trips_test")
+    sql = "SELECT pickup_date, count(*) AS trips FROM stg_trips_test WHERE is_valid_trip GROUP BY pickup_date"
+    table = layers.materialize_sql(spark, sql, "trips_by_date_test", f"{scratch}/t")
+    assert dict((r["pickup_date"], r["trips"]) for r in table.collect())[date(2023, 1, 1)] == 3
+    assert spark.catalog.tableExists("trips_by_date_test")
