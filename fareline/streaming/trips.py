@@ -28,9 +28,13 @@ from fareline.operators.silver import invalid_trip_audit, to_silver
 
 
 def trip_stream(
-    spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None = 64
 ) -> DataFrame:
-    """Trip rows of the Parquet files arriving in ``source_dir``."""
+    """Trip rows of the Parquet files arriving in ``source_dir``.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a backlog of many
+    files is taken in steps of bounded size rather than in one batch.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -153,7 +153,7 @@ def test_streams_restart_without_loss_or_repeats(spark, edge_rows, scratch):
     edge_rows.where(F.col("source_file") == "yellow_tripdata_2023-01.parquet").repartition(2).write.parquet(src)
 
     def run(start):
-        return start(streams.trip_stream(spark, src, edge_rows.schema)).awaitTermination()
+        return start(streams.trip_stream(spark, src, edge_rows.schema, max_files_per_trigger=1)).awaitTermination()
 
     starts = {
         "bronze": lambda rows: streams.start_bronze_stream(rows, f"{scratch}/b", f"{scratch}/cb"),
