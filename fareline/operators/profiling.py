@@ -41,13 +41,14 @@ def _sketch_input(df: DataFrame, name: str) -> Column:
     """The column in a type the HLL sketch takes, distinct values kept distinct.
 
     Integers and strings go in as they are. Other values go in as their
-    string form, which is exact for doubles (shortest round-trip form, one
-    'NaN') and timestamps.
+    64-bit hash, taken over their stored bits (one value for NaN, -0.0 apart
+    from 0.0); NULL stays NULL. Hash collisions are negligible next to the
+    sketch's own error.
     """
     t = df.schema[name].dataType
     if isinstance(t, (IntegerType, LongType, StringType)):
         return _q(name)
-    return _q(name).cast("string")
+    return F.when(_q(name).isNotNull(), F.xxhash64(_q(name)))
 
 
 def approx_distinct_profile(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
@@ -100,9 +101,8 @@ def duplicate_trip_rows(rows: DataFrame, broadcast_limit: int = 2_000_000) -> Da
     """
     cols = rows.columns
     h = F.xxhash64(*_normalized(rows, cols)).alias("_h")
-    repeated = rows.select(h).groupBy("_h").count().where(F.col("count") > 1).select("_h")
-    n_repeated = repeated.count()
-    if n_repeated <= broadcast_limit:
+    repeated = rows.select(h).groupBy("_h").count().where(F.col("count") > 1).select("_h").cache()
+    if repeated.count() <= broadcast_limit:
         candidates = rows.select("*", h).join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
     else:
         candidates = rows
@@ -135,13 +135,16 @@ def sample_per_file(rows: DataFrame, n: int = 5, seed: int = 42, file_col: str =
             "_size",
             F.least(F.lit(1.0), F.lit(want * factor) / F.col("_size")).alias("_t"),
         )
-        candidates = join_small(keyed, thresholds, file_col).where((F.col("_u") < F.col("_t")) | (F.col("_t") >= 1.0))
+        candidates = (
+            join_small(keyed, thresholds, file_col).where((F.col("_u") < F.col("_t")) | (F.col("_t") >= 1.0)).cache()
+        )
         got = candidates.groupBy(file_col).agg(F.count(F.lit(1)).alias("_got"))
         short = sizes.join(got, file_col, "left").where(
             F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.col("_size"), F.lit(n))
         )
         if short.isEmpty():
             break
+        candidates.unpersist()
         factor *= 4.0
     order = [F.col("_u")] + [_q(c).asc_nulls_first() for c in cols]
     ranked = candidates.select(*cols, "_u", F.row_number().over(Window.partitionBy(file_col).orderBy(*order)).alias("_rn"))
