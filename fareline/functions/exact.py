@@ -112,8 +112,3 @@ def exact_mean(c: str | Column, places: int = OUTPUT_PLACES) -> Column:
 def share_pct(k: Column, n: Column, places: int = OUTPUT_PLACES) -> Column:
     """100 * k / n rounded half away from zero; ``k`` and ``n`` are counts."""
     return round_ratio(k.cast("decimal(38,0)") * F.lit(100), n, places)
-
-
-def exact_mean_exprs(cols: dict[str, str | Column]) -> list[Column]:
-    """``exact_mean`` of each input, aliased by the dictionary keys."""
-    return [exact_mean(c).alias(name) for name, c in cols.items()]

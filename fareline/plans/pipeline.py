@@ -372,8 +372,3 @@ def merge_daily_revenue(
     recomputed = daily_revenue_for_year(join_small(silver_all, dates, "pickup_date", "left_semi"), year)
     merged = upsert(mart, recomputed, ["pickup_date"])
     return materialize_mart(spark, merged, out_path, name)
-
-
-def empty_mart(spark: SparkSession) -> DataFrame:
-    """A mart with no rows."""
-    return spark.createDataFrame([], MART_SCHEMA)

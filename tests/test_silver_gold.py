@@ -159,3 +159,25 @@ def test_nan_distance_passes_rules_and_propagates(spark, edge_rows):
     mart = _mart_dict(gold.daily_revenue_for_year(_silver(edge_rows.unionByName(extra)), 2023))
     row = mart[date(2023, 1, 5)]
     assert row[0] == 1 and math.isnan(row[4]) and row[2] == 10.0
+
+
+def test_lineage_columns_and_period_slice(edge_rows):
+    from fareline.operators.bronze import lineage_columns, period_slice
+
+    bronze = bronze_from_rows(edge_rows, run_id="r")
+    assert lineage_columns(bronze).columns == ["source_file", "ingestion_timestamp", "service_type", "year", "month", "batch_id"]
+    assert period_slice(bronze, "2023", "02").count() == 9
+    assert period_slice(bronze, "2023", "2").count() == 0
+
+
+def test_preview_and_key_checks(spark, edge_rows):
+    mart = gold.daily_revenue(_silver(edge_rows))
+    first = serving.preview(mart, 2, ["pickup_date"]).collect()
+    assert [r["pickup_date"] for r in first] == [date(2008, 12, 31), date(2023, 1, 1)]
+    assert serving.preview(mart).count() == 5
+    doubled = mart.unionByName(mart.limit(1))
+    assert quality.check_unique(doubled, ["pickup_date"]).count() == 1
+    assert quality.check_unique(mart, ["pickup_date"]).count() == 0
+    with_null = mart.unionByName(spark.createDataFrame([(None, None) + (0.0,) * 7], gold.MART_SCHEMA))
+    assert quality.check_not_null(with_null, "pickup_date").count() == 1
+    assert quality.check_not_null(mart, "total_trips").count() == 0
