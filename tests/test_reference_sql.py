@@ -119,3 +119,24 @@ def test_period_filter_prunes_silver_partitions(spark, edge_rows, scratch):
     plan = _plan(filter_file_period(silver, "2023", "02"))
     assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan
     assert filter_file_period(silver, "2023", "02").count() == 9
+
+
+def test_duplicates_shuffle_hashes_and_broadcast_the_repeats(spark, tables_dir):
+    from fareline.operators import profiling
+
+    plan = _plan(profiling.duplicate_trip_rows(jobs.in_scope_rows(spark, tables_dir)))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_sample_broadcasts_file_thresholds_and_ranks_candidates_only(spark, tables_dir):
+    from fareline.operators import profiling
+
+    plan = _plan(profiling.sample_per_file(jobs.in_scope_rows(spark, tables_dir), 5, 42))
+    assert "SortMergeJoin" not in plan
+    assert "InMemoryTableScan" in plan and "Window" in plan
+
+
+def test_silver_derivation_adds_no_shuffle(spark, tables_dir):
+    plan = _plan(jobs.silver_rows(spark, tables_dir))
+    assert "Exchange" not in plan

@@ -181,3 +181,19 @@ def test_preview_and_key_checks(spark, edge_rows):
     with_null = mart.unionByName(spark.createDataFrame([(None, None) + (0.0,) * 7], gold.MART_SCHEMA))
     assert quality.check_not_null(with_null, "pickup_date").count() == 1
     assert quality.check_not_null(mart, "total_trips").count() == 0
+
+
+def test_durations_and_dates_ignore_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        from fareline.operators.silver import trip_duration_minutes
+
+        df = spark.sql(
+            "SELECT timestamp_ntz'2023-03-12 01:50:00' AS pickup_datetime, "
+            "timestamp_ntz'2023-03-12 03:10:00' AS dropoff_datetime"
+        )
+        r = df.select(trip_duration_minutes().alias("m"), F.to_date("pickup_datetime").alias("d")).first()
+        assert r["m"] == 80.0 and r["d"] == date(2023, 3, 12)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
