@@ -8,9 +8,17 @@ stated in SQL.
 from __future__ import annotations
 
 
+# Largest magnitude summed exactly, as in fareline.functions.exact.
+MAX_EXACT = "1e12"
+
+
+def _exact(col: str) -> str:
+    return f"abs({col}) < {MAX_EXACT}"
+
+
 def sql_cents(col: str) -> str:
-    """Sum of ``col`` in integer cents, over its finite values."""
-    return f"sum(CASE WHEN isfinite({col}) THEN CAST(round({col} * 100) AS BIGINT) END)"
+    """Sum of ``col`` in integer cents, over its values with an exact form."""
+    return f"sum(CASE WHEN {_exact(col)} THEN CAST(round({col} * 100) AS BIGINT) END)"
 
 
 def sql_ratio(num: str, den: str) -> str:
@@ -19,18 +27,20 @@ def sql_ratio(num: str, den: str) -> str:
 
 
 def sql_mean(col: str) -> str:
-    """Mean of ``col`` rounded to 2 places; double mean when NaN or inf enters."""
+    """Mean of ``col`` rounded to 2 places; rounded double mean when a value
+    without an exact form (NaN, infinite, huge) enters."""
     return (
-        f"CASE WHEN count(*) FILTER (WHERE NOT isfinite({col})) > 0 THEN avg({col}) "
+        f"CASE WHEN count(*) FILTER (WHERE NOT {_exact(col)}) > 0 THEN round(avg({col}), 2) "
         f"WHEN count({col}) = 0 THEN NULL "
         f"ELSE {sql_ratio(sql_cents(col), f'count({col})')} END"
     )
 
 
 def sql_total(col: str) -> str:
-    """Sum of ``col`` rounded to 2 places; double sum when NaN or inf enters."""
+    """Sum of ``col`` rounded to 2 places; rounded double sum when a value
+    without an exact form enters."""
     return (
-        f"CASE WHEN count(*) FILTER (WHERE NOT isfinite({col})) > 0 THEN sum({col}) "
+        f"CASE WHEN count(*) FILTER (WHERE NOT {_exact(col)}) > 0 THEN round(sum({col}), 2) "
         f"ELSE CAST({sql_cents(col)} AS DOUBLE) / 100 END"
     )
 

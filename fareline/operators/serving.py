@@ -5,19 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.exact import as_decimal, is_finite
-from fareline.functions.sql_exact import sql_cents
+from fareline.functions.exact import as_decimal, fits_decimal
 from fareline.operators.gold import DAILY_REVENUE_2023_SQL, DAILY_REVENUE_ALL_YEARS_SQL
 
 # Share column -> chart label of the payment-mix series.
 PAYMENT_LABELS = {"card_payment_share_pct": "Tarjeta", "cash_payment_share_pct": "Efectivo"}
 
 
+# Decimal places of the mart's figures, which the headline sums exactly.
+MART_PLACES = 2
+
+
 def _plain_mean(c: str):
-    # Sum exactly over the days with a decimal value, then divide as doubles.
-    s = F.sum(as_decimal(c, 2)).cast("double")
-    n = F.count(as_decimal(c, 2))
-    return F.when(n > 0, s / n.cast("double"))
+    """Mean over days of a daily figure, skipping NULL and NaN days.
+
+    The days' two-decimal values are summed exactly, then divided as doubles.
+    A finite value beyond the decimal range (or an infinity) makes it a
+    plain double mean.
+    """
+    exact = as_decimal(c, MART_PLACES)
+    n = F.count(exact)
+    mean = F.when(n > 0, F.sum(exact).cast("double") / n.cast("double"))
+    beyond = F.count_if(~F.isnan(c) & ~fits_decimal(c, MART_PLACES))
+    return F.when(beyond > 0, F.avg(F.when(~F.isnan(c), F.col(c)))).otherwise(mean)
+
+
+def _plain_total(c: str):
+    """Exact sum of a daily figure; a plain double sum when a value has no decimal form."""
+    beyond = F.count_if(~fits_decimal(c, MART_PLACES))
+    return F.when(beyond > 0, F.sum(c)).otherwise(F.sum(as_decimal(c, MART_PLACES)).cast("double"))
 
 
 def headline_kpis(mart: DataFrame) -> DataFrame:
@@ -26,9 +42,7 @@ def headline_kpis(mart: DataFrame) -> DataFrame:
     Means are over days, not trips, and skip NULL and NaN days. Nothing is
     rounded further. An empty mart gives no row.
     """
-    revenue = F.when(
-        F.count_if(~is_finite("total_revenue")) > 0, F.sum("total_revenue")
-    ).otherwise(F.sum(as_decimal("total_revenue", 2)).cast("double"))
+    revenue = _plain_total("total_revenue")
     agg = mart.agg(
         F.count(F.lit(1)).alias("_days"),
         revenue.alias("total_revenue"),
@@ -80,14 +94,26 @@ def _over_mart(select: str, mart_sql: str = DAILY_REVENUE_2023_SQL) -> str:
     return f"WITH mart AS ({mart_sql})\n{select}"
 
 
+def _sql_day_cents(col: str) -> str:
+    return f"sum(CASE WHEN abs({col}) < 1e16 THEN CAST(round({col} * 100) AS BIGINT) END)"
+
+
+def _sql_plain_mean(col: str) -> str:
+    return (
+        f"CASE WHEN count(*) FILTER (WHERE NOT isnan({col}) AND NOT abs({col}) < 1e16) > 0 "
+        f"THEN avg(CASE WHEN NOT isnan({col}) THEN {col} END) "
+        f"ELSE (CAST({_sql_day_cents(col)} AS DOUBLE) / 100) "
+        f"/ CAST(NULLIF(count(*) FILTER (WHERE abs({col}) < 1e16), 0) AS DOUBLE) END"
+    )
+
+
 HEADLINE_KPIS_SQL = _over_mart(f"""
 SELECT
-    CASE WHEN count(*) FILTER (WHERE NOT isfinite(total_revenue)) > 0 THEN sum(total_revenue)
-         ELSE CAST({sql_cents("total_revenue")} AS DOUBLE) / 100 END AS total_revenue,
+    CASE WHEN count(*) FILTER (WHERE NOT abs(total_revenue) < 1e16) > 0 THEN sum(total_revenue)
+         ELSE CAST({_sql_day_cents("total_revenue")} AS DOUBLE) / 100 END AS total_revenue,
     CAST(sum(total_trips) AS BIGINT) AS total_trips,
-    (CAST({sql_cents("avg_fare")} AS DOUBLE) / 100) / CAST(count(*) FILTER (WHERE isfinite(avg_fare)) AS DOUBLE) AS avg_fare,
-    (CAST({sql_cents("avg_trip_distance")} AS DOUBLE) / 100)
-        / CAST(count(*) FILTER (WHERE isfinite(avg_trip_distance)) AS DOUBLE) AS avg_trip_distance
+    {_sql_plain_mean("avg_fare")} AS avg_fare,
+    {_sql_plain_mean("avg_trip_distance")} AS avg_trip_distance
 FROM mart
 HAVING count(*) > 0
 """)

@@ -75,3 +75,10 @@ def test_batch_uuid_layout_and_per_file_identity(spark):
     ids = [r[0] for r in df.select(batch_uuid("run1", "f")).collect()]
     assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", i) for i in ids)
     assert ids[0] == ids[1] != ids[2]
+
+
+def test_values_beyond_the_decimal_range_fall_back_to_rounded_doubles(spark):
+    df = spark.createDataFrame([(2.0e13,), (1.005,)], "x double")
+    r = df.agg(exact_mean("x").alias("m"), exact_sum("x").alias("s")).first()
+    assert r["m"] == round((2.0e13 + 1.005) / 2, 2)
+    assert r["s"] == round(2.0e13 + 1.005, 2)
