@@ -20,6 +20,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _same_uri(path):
+    # The file index spells local files file:///x and the binary source file:/x.
+    return F.regexp_replace(path, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
+
+
 def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """``(file_name, size_bytes, modified_at, path)`` of each file in a folder.
 
@@ -28,18 +33,20 @@ def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     binary = spark.read.format("binaryFile").load(landing_dir)
     listed = binary.select(
-        "path",
+        _same_uri(F.col("path")).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
-    all_paths = spark.createDataFrame([(p,) for p in binary.inputFiles()], "path string")
-    out = all_paths.join(listed, "path", "left").select(
+    # The folder's file list: metadata held by the file index already.
+    all_paths = spark.createDataFrame([(p,) for p in binary.inputFiles()], "path string").select(
+        _same_uri(F.col("path")).alias("path")
+    )
+    return all_paths.join(listed, "path", "left").select(
         file_name_of("path").alias("file_name"),
         F.coalesce("size_bytes", F.lit(0)).cast("bigint").alias("size_bytes"),
         "modified_at",
         "path",
     )
-    return out
 
 
 def discover_paths(listing: DataFrame, glob: str = DEFAULT_GLOB) -> list[str]:

@@ -146,3 +146,20 @@ def test_drifted_files_append_into_one_table(spark, scratch):
     assert len(rows) == 9
     assert all(r["extra_fee"] == 1.25 for r in rows)
     assert sum(r["note"] is None for r in rows) == 6
+
+
+def test_audit_of_a_real_folder_of_stub_files(spark, scratch):
+    # Stub files made up for the test: sizes around the 1,000-byte floor.
+    sizes = {"yellow_tripdata_2023-01.parquet": 1001, "yellow_tripdata_2023-02.parquet": 1000,
+             "yellow_tripdata_2023-03.parquet": 0, "yellow_tripdata_2023-04.parquet.part": 5000,
+             "Yellow_tripdata_2023-05.parquet": 5000}
+    for name, size in sizes.items():
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(b"x" * size)
+    listing = list_landing(spark, scratch)
+    got_sizes = {r["file_name"]: r["size_bytes"] for r in listing.collect()}
+    assert got_sizes == sizes
+    status = {r["file_name"][-10:-8]: r["status"] for r in landing.landing_audit(spark, listing, months=["01", "02", "03", "04", "05"]).collect()}
+    assert status == {"01": "ok", "02": "too_small", "03": "too_small", "04": "missing", "05": "missing"}
+    found = [r["file_name"] for r in landing.discover_files(listing).collect()]
+    assert found == ["yellow_tripdata_2023-01.parquet", "yellow_tripdata_2023-02.parquet", "yellow_tripdata_2023-03.parquet"]
