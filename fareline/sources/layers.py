@@ -80,8 +80,29 @@ def replace_partitions(df: DataFrame, path: str, by: tuple[str, ...] = PARTITION
     df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
 
 
+def _existing_columns(spark: SparkSession, path: str, fmt: str) -> list[str]:
+    try:
+        return spark.read.format(fmt).option("mergeSchema", "true").load(path).columns
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return []
+        raise
+
+
+def align_spelling(df: DataFrame, existing: list[str]) -> DataFrame:
+    """Rename columns equal to an existing column up to case to its spelling."""
+    by_lower = {c.lower(): c for c in existing}
+    renames = {c: by_lower[c.lower()] for c in df.columns if c.lower() in by_lower and by_lower[c.lower()] != c}
+    return df.withColumnsRenamed(renames) if renames else df
+
+
 def append_evolving(df: DataFrame, path: str, fmt: str = "parquet", by: tuple[str, ...] | None = None) -> None:
-    """Append a batch; new columns extend the table (merged on read)."""
+    """Append a batch; new columns extend the table (merged on read).
+
+    Columns spelled like an existing column up to case take the table's
+    spelling first, so one column never splits into two.
+    """
+    df = align_spelling(df, _existing_columns(df.sparkSession, path, fmt))
     w = df.write.format(fmt).mode("append")
     if fmt == "delta":
         w = w.option("mergeSchema", "true")

@@ -248,3 +248,11 @@ def test_sql_over_the_staging_view_becomes_a_table(spark, edge_rows, scratch):
     table = layers.materialize_sql(spark, sql, "trips_by_date_test", f"{scratch}/t")
     assert dict((r["pickup_date"], r["trips"]) for r in table.collect())[date(2023, 1, 1)] == 3
     assert spark.catalog.tableExists("trips_by_date_test")
+
+
+def test_append_keeps_the_tables_spelling(spark, scratch):
+    layers.append_evolving(spark.createDataFrame([(1, 1.25)], "id int, airport_fee double"), f"{scratch}/t")
+    layers.append_evolving(spark.createDataFrame([(2, 0.0, "x")], "id int, Airport_fee double, note string"), f"{scratch}/t")
+    table = spark.read.option("mergeSchema", "true").parquet(f"{scratch}/t")
+    assert sorted(table.columns) == ["airport_fee", "id", "note"]
+    assert sorted((r["id"], r["airport_fee"], r["note"]) for r in table.collect()) == [(1, 1.25, None), (2, 0.0, "x")]
