@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from fareline.functions.names import DEFAULT_GLOB, file_month, file_year
 from fareline.operators.bronze import bronze_from_rows, in_scope, ingest_counts, widen_numeric, with_lineage
-from fareline.operators.gold import MART_SCHEMA, daily_revenue, daily_revenue_for_year
+from fareline.operators.changes import upsert
+from fareline.operators.gold import daily_revenue, daily_revenue_for_year
 from fareline.operators.joins import join_small
 from fareline.operators.landing import NoLandingFiles, discover_files
 from fareline.operators.quality import mart_data_tests, raise_on_failures
-from fareline.operators.silver import to_silver, valid_trips
+from fareline.operators.silver import filter_event_year, to_silver, valid_trips
 from fareline.sources import layers
 from fareline.sources.landing import discover_paths, landing_groups, list_landing
 
@@ -345,8 +346,6 @@ def reload_file_period(
 
 def touched_dates(new_silver: DataFrame, year: int = 2023) -> DataFrame:
     """Distinct 2023 pickup dates of the valid rows of newly arrived data."""
-    from fareline.operators.silver import filter_event_year
-
     return filter_event_year(valid_trips(new_silver), year).select("pickup_date").distinct()
 
 
@@ -366,8 +365,6 @@ def merge_daily_revenue(
     their rows. The merged mart, one row per date, is written to
     ``out_path`` and becomes the named table.
     """
-    from fareline.operators.changes import upsert
-
     dates = touched_dates(new_silver, year)
     recomputed = daily_revenue_for_year(join_small(silver_all, dates, "pickup_date", "left_semi"), year)
     merged = upsert(mart, recomputed, ["pickup_date"])
