@@ -174,3 +174,26 @@ FROM trip_records WHERE {IN_SCOPE_SQL}
 GROUP BY 1, 2
 ORDER BY 1, 2
 """
+
+# Bronze rows without the two columns that change on every run
+# (ingestion_timestamp, batch_id), in bronze column order.
+BRONZE_DATA_SQL = f"""
+SELECT source_file, CAST(VendorID AS DOUBLE) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+    passenger_count, trip_distance, RatecodeID, store_and_fwd_flag,
+    CAST(PULocationID AS DOUBLE) AS PULocationID, CAST(DOLocationID AS DOUBLE) AS DOLocationID,
+    CAST(payment_type AS DOUBLE) AS payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+    improvement_surcharge, total_amount, congestion_surcharge, airport_fee, note,
+    'yellow' AS service_type,
+    regexp_extract(source_file, '_(\\d{{4}})-(\\d{{2}})\\.parquet', 1) AS year,
+    regexp_extract(source_file, '_(\\d{{4}})-(\\d{{2}})\\.parquet', 2) AS month
+FROM trip_records WHERE {IN_SCOPE_SQL}
+"""
+
+# The bronze data columns of file period 2023-02.
+PERIOD_SLICE_DATA_SQL = f"SELECT * FROM ({BRONZE_DATA_SQL}) WHERE year = '2023' AND month = '02'"
+
+# Rows per loaded file with its lineage values, without the per-run batch id.
+LINEAGE_SUMMARY_DATA_SQL = f"""
+SELECT source_file, service_type, year, month, CAST(count(*) AS BIGINT) AS row_count
+FROM ({BRONZE_DATA_SQL}) GROUP BY source_file, service_type, year, month
+"""

@@ -162,3 +162,34 @@ silver AS (
     FROM trip_records
     WHERE source_file GLOB 'yellow_tripdata_2023-*.parquet'
 )"""
+
+# Silver rows without the two columns that change on every run
+# (ingestion_timestamp, batch_id), in silver column order.
+SILVER_DATA_SQL = """
+SELECT source_file, CAST(VendorID AS DOUBLE) AS VendorID,
+    tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+    passenger_count, trip_distance, RatecodeID, store_and_fwd_flag,
+    CAST(PULocationID AS DOUBLE) AS pickup_location_id, CAST(DOLocationID AS DOUBLE) AS dropoff_location_id,
+    CAST(payment_type AS DOUBLE) AS payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+    improvement_surcharge, total_amount, congestion_surcharge, airport_fee, note,
+    'yellow' AS service_type,
+    regexp_extract(source_file, '_(\\d{4})-(\\d{2})\\.parquet', 1) AS year,
+    regexp_extract(source_file, '_(\\d{4})-(\\d{2})\\.parquet', 2) AS month,
+    CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+    round((epoch_us(tpep_dropoff_datetime) // 1000000 - epoch_us(tpep_pickup_datetime) // 1000000) / 60.0, 2)
+        AS trip_duration_minutes,
+    COALESCE(
+        tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+        AND tpep_dropoff_datetime > tpep_pickup_datetime
+        AND trip_distance >= 0 AND fare_amount >= 0 AND total_amount >= 0 AND passenger_count >= 0
+        AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL,
+        FALSE) AS is_valid_trip
+FROM trip_records
+WHERE source_file GLOB 'yellow_tripdata_2023-*.parquet'
+"""
+
+# The silver data columns of valid rows with 2023 pickup dates.
+STAGING_VALID_TRIPS_DATA_SQL = (
+    f"SELECT * FROM ({SILVER_DATA_SQL}) "
+    "WHERE is_valid_trip AND pickup_date >= DATE '2023-01-01' AND pickup_date < DATE '2024-01-01'"
+)

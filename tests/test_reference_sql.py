@@ -140,3 +140,28 @@ def test_sample_broadcasts_file_thresholds_and_ranks_candidates_only(spark, tabl
 def test_silver_derivation_adds_no_shuffle(spark, tables_dir):
     plan = _plan(jobs.silver_rows(spark, tables_dir))
     assert "Exchange" not in plan
+
+
+DATA_CASES = {
+    "build_bronze": (jobs.build_bronze, bronze.BRONZE_DATA_SQL),
+    "period_slice": (jobs.period_slice, bronze.PERIOD_SLICE_DATA_SQL),
+    "build_silver": (jobs.build_silver, "silver"),
+    "staging_valid_trips_2023": (jobs.staging_valid_trips_2023, "staging"),
+    "lineage_summary": (jobs.lineage_summary, bronze.LINEAGE_SUMMARY_DATA_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(DATA_CASES))
+def test_layer_rows_equal_reference_sql_except_run_lineage(spark, duck, tables_dir, name):
+    from fareline.operators import silver
+
+    job, sql = DATA_CASES[name]
+    sql = {"silver": silver.SILVER_DATA_SQL, "staging": silver.STAGING_VALID_TRIPS_DATA_SQL}.get(sql, sql)
+    df = job(spark, tables_dir)
+    assert "batch_id" in df.columns
+    df = df.drop("ingestion_timestamp", "batch_id")
+    res = duck.execute(sql)
+    assert [f.name for f in df.schema.fields] == [d[0] for d in res.description]
+    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    want = sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=repr)
+    assert got == want
