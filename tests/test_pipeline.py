@@ -256,3 +256,16 @@ def test_append_keeps_the_tables_spelling(spark, scratch):
     table = spark.read.option("mergeSchema", "true").parquet(f"{scratch}/t")
     assert sorted(table.columns) == ["airport_fee", "id", "note"]
     assert sorted((r["id"], r["airport_fee"], r["note"]) for r in table.collect()) == [(1, 1.25, None), (2, 0.0, "x")]
+
+
+def test_rerun_changes_only_lineage_and_partitioning_changes_nothing(spark, edge_rows, scratch):
+    first, _ = pipeline.build_bronze(spark, edge_rows, f"{scratch}/b1")
+    second, _ = pipeline.build_bronze(spark, edge_rows, f"{scratch}/b2")
+    assert _multiset(first) == _multiset(second)
+    assert {r[0] for r in first.select("batch_id").distinct().collect()}.isdisjoint(
+        {r[0] for r in second.select("batch_id").distinct().collect()}
+    )
+    base = sorted(gold.daily_revenue(to_silver(bronze_from_rows(edge_rows))).collect())
+    for n in (1, 3, 7):
+        spread = edge_rows.repartition(n)
+        assert sorted(gold.daily_revenue(to_silver(bronze_from_rows(spread))).collect()) == base
