@@ -109,6 +109,22 @@ def exact_mean(c: str | Column, places: int = OUTPUT_PLACES) -> Column:
     return F.when(non_decimal_count(c) > 0, F.round(F.avg(_col(c)), places)).otherwise(rounded)
 
 
+def round_quotient(num: Column, den: Column, places: int = OUTPUT_PLACES, factor: int = 1) -> Column:
+    """``factor * num / den`` rounded half away from zero, as a double.
+
+    ``num`` and ``den`` are exact sums of the same units (decimals or
+    integers). floor((2 |factor num| 10^places + |den|) / (2 |den|)) is the
+    rounded magnitude, computed with exact integer division; the sign is that
+    of the quotient. NULL when ``den`` is NULL or zero.
+    """
+    scale = 10**places
+    top = F.abs(num) * F.lit(2 * factor * scale) + F.abs(den)
+    q = F.call_function("div", top.cast("decimal(38,0)"), (F.abs(den) * F.lit(2)).cast("decimal(38,0)"))
+    negative = (num < 0) != (den < 0)
+    signed = F.when(negative & (num != 0), -q).otherwise(q)
+    return F.when(den != 0, signed.cast("double") / F.lit(float(scale)))
+
+
 def share_pct(k: Column, n: Column, places: int = OUTPUT_PLACES) -> Column:
     """100 * k / n rounded half away from zero; ``k`` and ``n`` are counts."""
     return round_ratio(k.cast("decimal(38,0)") * F.lit(100), n, places)

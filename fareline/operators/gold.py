@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.exact import exact_mean, exact_sum, share_pct
-from fareline.functions.sql_exact import sql_mean, sql_share, sql_total
+from fareline.functions.exact import as_units, exact_mean, exact_sum, fits_decimal, round_quotient, share_pct
+from fareline.functions.sql_exact import sql_cents, sql_mean, sql_share, sql_total
 from fareline.operators.quality import MART_DATA_TESTS_TEMPLATE_SQL
 from fareline.operators.silver import (
     SILVER_ROWS_SQL,
@@ -188,6 +188,26 @@ def hourly_demand(silver: DataFrame, year: int = 2023) -> DataFrame:
     )
 
 
+def tip_rate_daily(silver: DataFrame, year: int = 2023) -> DataFrame:
+    """Per 2023 pickup date, tips as a percent of fares over valid card trips.
+
+    Only card tips are recorded, so cash trips are left out. Both sums are
+    exact; the rate is their quotient rounded half away from zero, NULL when
+    the fares sum to zero. A value without an exact form (NaN, infinite,
+    huge) makes it a rounded double quotient.
+    """
+    card = filter_event_year(valid_trips(silver), year).where(F.col("payment_type") == F.lit(CARD))
+    tips, fares = F.sum(as_units("tip_amount")), F.sum(as_units("fare_amount"))
+    beyond = F.count_if(~fits_decimal("tip_amount") | ~fits_decimal("fare_amount"))
+    double_rate = F.round(F.lit(100.0) * F.sum("tip_amount") / F.sum("fare_amount"), 2)
+    return card.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("card_trips"),
+        exact_sum("tip_amount").alias("total_tips"),
+        exact_sum("fare_amount").alias("total_fares"),
+        F.when(beyond > 0, double_rate).otherwise(round_quotient(tips, fares, factor=100)).alias("tip_rate_pct"),
+    )
+
+
 # Reference SQL (DuckDB) of the mart and the daily reports.
 _MART_SELECT_SQL = f"""
     pickup_date,
@@ -270,3 +290,19 @@ FROM silver
 WHERE is_valid_trip AND pickup_date >= DATE '2023-01-01' AND pickup_date < DATE '2024-01-01'
 GROUP BY 1, 2
 """
+
+TIP_RATE_DAILY_SQL = f"""
+WITH {SILVER_ROWS_SQL},
+sums AS (
+    SELECT pickup_date, CAST(count(*) AS BIGINT) AS card_trips,
+        {sql_total("tip_amount")} AS total_tips, {sql_total("fare_amount")} AS total_fares,
+        {sql_cents("tip_amount")} AS t, {sql_cents("fare_amount")} AS f
+    FROM silver
+    WHERE is_valid_trip AND payment_type = 1
+      AND pickup_date >= DATE '2023-01-01' AND pickup_date < DATE '2024-01-01'
+    GROUP BY pickup_date
+)
+SELECT pickup_date, card_trips, total_tips, total_fares,
+    CAST(sign(t) * sign(f) * ((2 * 10000 * abs(t) + abs(f)) // NULLIF(2 * abs(f), 0)) AS DOUBLE) / 100 AS tip_rate_pct
+FROM sums
+"""

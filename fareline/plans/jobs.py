@@ -105,6 +105,11 @@ def zone_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.zone_daily_revenue(silver_rows(spark, tables_dir), 2023)
 
 
+def tip_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tips as a percent of fares over valid 2023 card trips, per day."""
+    return G.tip_rate_daily(silver_rows(spark, tables_dir), 2023)
+
+
 def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid 2023 trips by weekday and pickup hour, with average fare and duration."""
     return G.hourly_demand(silver_rows(spark, tables_dir), 2023)

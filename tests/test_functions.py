@@ -82,3 +82,14 @@ def test_values_beyond_the_decimal_range_fall_back_to_rounded_doubles(spark):
     r = df.agg(exact_mean("x").alias("m"), exact_sum("x").alias("s")).first()
     assert r["m"] == round((2.0e13 + 1.005) / 2, 2)
     assert r["s"] == round(2.0e13 + 1.005, 2)
+
+
+@settings(max_examples=25, deadline=None)
+@given(cents, cents.filter(lambda v: v != 0))
+def test_round_quotient_matches_decimal_arithmetic(spark, a, b):
+    from fareline.functions.exact import round_quotient
+
+    row = spark.range(1).select(
+        round_quotient(F.lit(a).cast("decimal(38,0)"), F.lit(b).cast("decimal(38,0)"), factor=100).alias("q")
+    ).first()
+    assert row["q"] == _half_away(Decimal(100 * a) / Decimal(b))

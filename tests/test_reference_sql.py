@@ -49,6 +49,7 @@ CASES = {
     "load_served_mart": (jobs.load_served_mart, gold.DAILY_REVENUE_2023_SQL),
     "zone_daily_revenue": (jobs.zone_daily_revenue, gold.ZONE_DAILY_REVENUE_SQL),
     "hourly_demand": (jobs.hourly_demand, gold.HOURLY_DEMAND_SQL),
+    "tip_rate_daily": (jobs.tip_rate_daily, gold.TIP_RATE_DAILY_SQL),
 }
 ORDERED = {"mart_latest_first", "mart_top10", "column_presence", "column_mismatches", "rows_per_period"}
 
