@@ -113,11 +113,13 @@ def zero_distance_high_fare(silver: DataFrame, year: int = 2023, min_fare: float
     )
 
 
-def approx_trip_quantiles_daily(silver: DataFrame, year: int = 2023, accuracy: int = 10000) -> DataFrame:
+def approx_trip_quantiles_daily(silver: DataFrame, year: int = 2023, accuracy: int = 1000) -> DataFrame:
     """Approximate daily quantiles of fare and duration over valid trips.
 
     ``percentile_approx`` keeps a bounded sketch per date, with rank error
-    about 1/accuracy of the day's count. NaN values are left out.
+    about 1/accuracy of the day's count: 0.1 % by default, ten times inside
+    a 1 % tolerance, with sketches a tenth the size of the finest setting.
+    NaN values are left out.
     """
     fare = F.when(~F.isnan("fare_amount"), F.col("fare_amount"))
     dur = F.when(~F.isnan("trip_duration_minutes"), F.col("trip_duration_minutes"))
