@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.exact import as_units, exact_mean, exact_sum, fits_decimal, round_quotient, share_pct
+from fareline.functions.sketch import approx_distinct
 from fareline.functions.sql_exact import sql_cents, sql_mean, sql_share, sql_total
 from fareline.operators.quality import MART_DATA_TESTS_TEMPLATE_SQL
 from fareline.operators.silver import (
@@ -140,16 +141,13 @@ def approx_trip_quantiles_daily(silver: DataFrame, year: int = 2023, accuracy: i
     )
 
 
-def approx_distinct_zones_daily(silver: DataFrame, year: int = 2023, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct pickup and dropoff zones per date (HyperLogLog++)."""
-    return (
-        filter_event_year(valid_trips(silver), year)
-        .groupBy("pickup_date")
-        .agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.approx_count_distinct("pickup_location_id", rsd).alias("pickup_zones"),
-            F.approx_count_distinct("dropoff_location_id", rsd).alias("dropoff_zones"),
-        )
+def approx_distinct_zones_daily(silver: DataFrame, year: int = 2023) -> DataFrame:
+    """Approximate distinct pickup and dropoff zones per date (HyperLogLog sketches)."""
+    rows = filter_event_year(valid_trips(silver), year)
+    return rows.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("trips"),
+        approx_distinct(rows, "pickup_location_id").alias("pickup_zones"),
+        approx_distinct(rows, "dropoff_location_id").alias("dropoff_zones"),
     )
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, FloatType
 
+from fareline.functions.sketch import LG_CONFIG_K, approx_distinct
 from fareline.operators.joins import join_small
 
 
@@ -37,21 +38,7 @@ def non_null_profile_by_file(rows: DataFrame, columns: list[str] | None = None,
     return wide.select(file_col, F.inline(pairs)).where(F.col("non_missing") > 0)
 
 
-def _sketch_input(df: DataFrame, name: str) -> Column:
-    """The column in a type the HLL sketch takes, distinct values kept distinct.
-
-    Integers and strings go in as they are. Other values go in as their
-    64-bit hash, taken over their stored bits (one value for NaN, -0.0 apart
-    from 0.0); NULL stays NULL. Hash collisions are negligible next to the
-    sketch's own error.
-    """
-    t = df.schema[name].dataType
-    if isinstance(t, (IntegerType, LongType, StringType)):
-        return _q(name)
-    return F.when(_q(name).isNotNull(), F.xxhash64(_q(name)))
-
-
-def approx_distinct_profile(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
     """Per column: exact non-NULL count and approximate distinct count.
 
     One pass with one HyperLogLog sketch per column (DataSketches, 2^12
@@ -62,14 +49,14 @@ def approx_distinct_profile(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
     aggs = []
     for i, c in enumerate(cols):
         aggs.append(F.count(_q(c)).alias(f"n{i}"))
-        aggs.append(F.hll_sketch_agg(_sketch_input(df, c), lg_config_k).alias(f"d{i}"))
+        aggs.append(approx_distinct(df, c, lg_config_k).alias(f"d{i}"))
     wide = df.agg(*aggs)
     pairs = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.col(f"n{i}").alias("non_null"),
-                F.coalesce(F.hll_sketch_estimate(f"d{i}"), F.lit(0)).cast("bigint").alias("approx_distinct"),
+                F.col(f"d{i}").alias("approx_distinct"),
             )
             for i, c in enumerate(cols)
         ]
