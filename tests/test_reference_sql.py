@@ -166,3 +166,35 @@ def test_layer_rows_equal_reference_sql_except_run_lineage(spark, duck, tables_d
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
     want = sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=repr)
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_dir):
+    path = data_dir / "odd"
+    if not (path / "trip_records.parquet").exists():
+        pytest.skip("no odd tables beside the scale folders")
+    return str(path)
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    con = duckdb.connect()
+    for t in ("trip_records", "landing_files", "landing_columns"):
+        con.execute(f"CREATE TABLE {t} AS SELECT * FROM '{odd_dir}/{t}.parquet'")
+    return con
+
+
+ODD_CASES = [
+    "daily_revenue_all_years", "gold_variant_diff", "payment_mix_daily", "quality_report_by_file",
+    "rule_failure_counts", "invalid_trip_audit", "non_null_profile_by_file", "duplicate_trip_rows",
+    "headline_kpis", "tip_rate_daily", "zone_daily_revenue",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_queries_equal_reference_sql_on_odd_rows(spark, odd_duck, odd_dir, name):
+    # The odd tables hold NULLs, NaN amounts, copies and repeated keys.
+    job, sql = CASES[name]
+    got = sorted((tuple(_norm(x) for x in r) for r in job(spark, odd_dir).collect()), key=repr)
+    want = sorted((tuple(_norm(x) for x in r) for r in odd_duck.execute(sql).fetchall()), key=repr)
+    assert got == want
