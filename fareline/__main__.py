@@ -6,7 +6,8 @@
 ``JOB`` is a function name of ``fareline.plans.jobs`` (``--list`` shows them),
 ``TABLES_DIR`` the folder of input tables and ``OUT_PATH`` where the result is
 written, replacing what is there. Session settings come from the launcher
-(spark-submit or the environment), not from here.
+(spark-submit or the environment); Spark's web UI stays off unless ``--ui``
+is given.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("out_path", nargs="?", help="where the result is written")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(job_names()))
@@ -47,7 +49,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         parser.error("JOB, TABLES_DIR and OUT_PATH are required")
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
-    spark = spark or SparkSession.builder.appName(f"fareline-{args.job}").getOrCreate()
+    if spark is None:
+        builder = SparkSession.builder.appName(f"fareline-{args.job}")
+        spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     result.write.format(args.format).mode("overwrite").save(args.out_path)
     return 0
