@@ -56,6 +56,17 @@ def _arrow_type_name(t, int96: bool) -> str:
     return str(t)
 
 
+def file_shape(path: str) -> tuple[int, int]:
+    """(rows, top-level columns) of one Parquet file, from its footer alone."""
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    fs, inner = pafs.FileSystem.from_uri(_uri(path))
+    with fs.open_input_file(inner) as f:
+        pf = pq.ParquetFile(f)
+        return pf.metadata.num_rows, len(pf.schema_arrow)
+
+
 def file_columns(path: str) -> list[tuple[int, str, str]]:
     """(ordinal, column name, Spark type name) of one Parquet file's columns.
 
@@ -108,20 +119,49 @@ def _inventory_batches(batches):
         yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
 
-def read_footers(spark: SparkSession, paths: DataFrame | list[str]) -> DataFrame:
-    """The column inventory of the given Parquet files (a ``path`` column or a list).
+SHAPES_SCHEMA = "file_name string, n_rows bigint, n_columns bigint"
 
-    The footer reader is shipped to the workers by value, so executors need
-    pyarrow but not this package installed.
-    """
+
+def _shape_batches(batches):
+    import pyarrow as pa
+
+    schema = pa.schema([("file_name", pa.string()), ("n_rows", pa.int64()), ("n_columns", pa.int64())])
+    for batch in batches:
+        cols: dict[str, list] = {n: [] for n in schema.names}
+        for path in batch.column("path").to_pylist():
+            rows, columns = file_shape(path)
+            cols["file_name"].append(path.rstrip("/").rsplit("/", 1)[-1])
+            cols["n_rows"].append(rows)
+            cols["n_columns"].append(columns)
+        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+
+
+def _paths_frame(spark: SparkSession, paths: DataFrame | list[str]) -> DataFrame:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     if isinstance(paths, list):
-        paths_df = spark.createDataFrame([(p,) for p in paths], "path string")
+        frame = spark.createDataFrame([(p,) for p in paths], "path string")
         n = max(1, min(len(paths), spark.sparkContext.defaultParallelism))
     else:
-        paths_df = paths.select("path")
+        frame = paths.select("path")
         n = spark.sparkContext.defaultParallelism
-    return paths_df.repartition(n).mapInArrow(_inventory_batches, INVENTORY_SCHEMA)
+    return frame.repartition(n)
+
+
+def file_shapes(spark: SparkSession, paths: DataFrame | list[str]) -> DataFrame:
+    """``(file_name, n_rows, n_columns)`` of each Parquet file, from footers only.
+
+    No data page is read: a file's row count and columns are in its footer.
+    """
+    return _paths_frame(spark, paths).mapInArrow(_shape_batches, SHAPES_SCHEMA)
+
+
+def read_footers(spark: SparkSession, paths: DataFrame | list[str]) -> DataFrame:
+    """The column inventory of the given Parquet files (a ``path`` column or a list).
+
+    The footer reader is shipped to the workers by value, so executors need
+    pyarrow but not this package installed.
+    """
+    return _paths_frame(spark, paths).mapInArrow(_inventory_batches, INVENTORY_SCHEMA)
 
 
 def schema_inventory(spark: SparkSession, paths: DataFrame | list[str]) -> DataFrame:

@@ -163,3 +163,10 @@ def test_audit_of_a_real_folder_of_stub_files(spark, scratch):
     assert status == {"01": "ok", "02": "too_small", "03": "too_small", "04": "missing", "05": "missing"}
     found = [r["file_name"] for r in landing.discover_files(listing).collect()]
     assert found == ["yellow_tripdata_2023-01.parquet", "yellow_tripdata_2023-02.parquet", "yellow_tripdata_2023-03.parquet"]
+
+
+def test_file_shapes_from_footers(spark, scratch):
+    _write_drifted(spark, scratch)
+    paths = discover_paths(list_landing(spark, scratch))
+    shapes = {r["file_name"][-10:-8]: (r["n_rows"], r["n_columns"]) for r in footers.file_shapes(spark, paths).collect()}
+    assert shapes == {"01": (3, 7), "02": (3, 7), "03": (3, 8)}
