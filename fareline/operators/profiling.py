@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from fareline.functions.sketch import LG_CONFIG_K, approx_distinct
-from fareline.operators.joins import join_small
+from fareline.operators.joins import join_small, snapshot
 
 
 def _q(name: str) -> Column:
@@ -88,7 +88,7 @@ def duplicate_trip_rows(rows: DataFrame, broadcast_limit: int = 2_000_000) -> Da
     """
     cols = rows.columns
     h = F.xxhash64(*_normalized(rows, cols)).alias("_h")
-    repeated = rows.select(h).groupBy("_h").count().where(F.col("count") > 1).select("_h").cache()
+    repeated = snapshot(rows.select(h).groupBy("_h").count().where(F.col("count") > 1).select("_h"))
     if repeated.count() <= broadcast_limit:
         candidates = rows.select("*", h).join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
     else:
@@ -113,7 +113,7 @@ def sample_per_file(rows: DataFrame, n: int = 5, seed: int = 42, file_col: str =
     """
     cols = rows.columns
     keyed = rows.select("*", _uniform(seed, _normalized(rows, cols)).alias("_u"))
-    sizes = rows.groupBy(file_col).agg(F.count(F.lit(1)).alias("_size")).cache()
+    sizes = snapshot(rows.groupBy(file_col).agg(F.count(F.lit(1)).alias("_size")))
     want = max(3 * n, n + 30)
     factor = 1.0
     while True:
@@ -122,8 +122,8 @@ def sample_per_file(rows: DataFrame, n: int = 5, seed: int = 42, file_col: str =
             "_size",
             F.least(F.lit(1.0), F.lit(want * factor) / F.col("_size")).alias("_t"),
         )
-        candidates = (
-            join_small(keyed, thresholds, file_col).where((F.col("_u") < F.col("_t")) | (F.col("_t") >= 1.0)).cache()
+        candidates = snapshot(
+            join_small(keyed, thresholds, file_col).where((F.col("_u") < F.col("_t")) | (F.col("_t") >= 1.0))
         )
         got = candidates.groupBy(file_col).agg(F.count(F.lit(1)).alias("_got"))
         short = sizes.join(got, file_col, "left").where(
@@ -131,7 +131,6 @@ def sample_per_file(rows: DataFrame, n: int = 5, seed: int = 42, file_col: str =
         )
         if short.isEmpty():
             break
-        candidates.unpersist()
         factor *= 4.0
     order = [F.col("_u")] + [_q(c).asc_nulls_first() for c in cols]
     ranked = candidates.select(*cols, "_u", F.row_number().over(Window.partitionBy(file_col).orderBy(*order)).alias("_rn"))
