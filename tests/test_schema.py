@@ -170,3 +170,29 @@ def test_file_shapes_from_footers(spark, scratch):
     paths = discover_paths(list_landing(spark, scratch))
     shapes = {r["file_name"][-10:-8]: (r["n_rows"], r["n_columns"]) for r in footers.file_shapes(spark, paths).collect()}
     assert shapes == {"01": (3, 7), "02": (3, 7), "03": (3, 8)}
+
+
+def test_inventory_and_load_of_files_written_outside_spark(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # A small monthly file made up for the test, written by pyarrow as
+    # publishers of landing files do.
+    table = pa.table({
+        "VendorID": pa.array([1, 2], pa.int32()),
+        "tpep_pickup_datetime": pa.array([datetime(2023, 1, 1, 8), datetime(2023, 1, 2, 9)], pa.timestamp("us")),
+        "PULocationID": pa.array([161, 7], pa.int64()),
+        "Airport_fee": pa.array([1.25, 0.0], pa.float32()),
+        "note": pa.array(["  Nota  ", None], pa.string()),
+    })
+    pq.write_table(table, f"{scratch}/yellow_tripdata_2023-01.parquet")
+    paths = discover_paths(list_landing(spark, scratch))
+    inv = sorted((r["ordinal"], r["column_name"], r["physical_type"]) for r in footers.schema_inventory(spark, paths).collect())
+    assert inv == [(1, "VendorID", "int"), (2, "tpep_pickup_datetime", "timestamp_ntz"), (3, "PULocationID", "bigint"),
+                   (4, "Airport_fee", "float"), (5, "note", "string")]
+    bronze = load_landing_files(spark, paths, run_id="r")
+    types = dict(bronze.dtypes)
+    assert types["VendorID"] == "double" and types["PULocationID"] == "double" and types["Airport_fee"] == "double"
+    assert types["tpep_pickup_datetime"] == "timestamp_ntz"
+    assert sorted(r["PULocationID"] for r in bronze.collect()) == [7.0, 161.0]
+    assert [tuple(r) for r in footers.file_shapes(spark, paths).collect()] == [("yellow_tripdata_2023-01.parquet", 2, 5)]
