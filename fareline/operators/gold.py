@@ -1,8 +1,9 @@
 """Gold: the daily revenue mart and the daily reports built beside it.
 
-Each report is one grouped aggregate over silver rows. Every aggregate is
-algebraic (counts, decimal sums, flags), so Spark combines it map-side and the
-shuffle carries one small row per date and task, however skewed the dates.
+Each report is one grouped aggregate over silver rows. Every aggregate is a
+count, an exact decimal sum, a flag count or a mergeable sketch, so Spark
+combines it map-side and the shuffle carries one small row per group and
+task, however skewed the dates or zones.
 """
 
 from __future__ import annotations

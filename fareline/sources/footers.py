@@ -1,6 +1,6 @@
-"""Column inventory of Parquet files, read from their footers on the executors.
+"""Column inventory and shapes of Parquet files, read from their footers on the executors.
 
-One row per column of each file: ``(path, file_name, ordinal, column_name,
+The inventory has one row per column of each file: ``(path, file_name, ordinal, column_name,
 physical_type)`` with Spark type names. The path list is spread over tasks
 and each task opens only the footers of its files, so inventorying a landing
 zone of many files does not serialize on the driver.

@@ -1 +1 @@
-"""Structured Streaming variants of the bronze load, quarantine and counts."""
+"""Structured Streaming variants of the bronze load, quarantine, quality counts and daily mart."""
