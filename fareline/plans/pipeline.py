@@ -7,6 +7,7 @@ table, not from the landing files.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -14,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions.names import DEFAULT_GLOB, file_month, file_year
+from fareline.functions.names import DEFAULT_GLOB, PERIOD_PATTERN, file_month, file_year
 from fareline.operators.bronze import bronze_from_rows, in_scope, ingest_counts, widen_numeric, with_lineage
 from fareline.operators.changes import upsert
 from fareline.operators.gold import daily_revenue, daily_revenue_for_year
@@ -333,13 +334,19 @@ def reload_file_period(
     file_name: str,
     service: str = "yellow",
     rules=None,
+    glob: str = DEFAULT_GLOB,
 ) -> DataFrame:
     """Reload one re-sent landing file: replace only its silver partition.
 
-    The file's rows get fresh lineage; other partitions keep their files.
+    The partition is rebuilt from every in-scope file of the same period, so
+    another file sharing the period keeps its rows. The rows get fresh
+    lineage; other partitions keep their files.
     """
-    file_rows = rows.where(F.col("source_file") == F.lit(file_name))
-    silver = to_silver(with_lineage(widen_numeric(file_rows), service, _now()), rules)
+    match = re.search(PERIOD_PATTERN, file_name)
+    year, month = (match.group(1), match.group(2)) if match else ("", "")
+    scoped = in_scope(rows, glob)
+    period_rows = scoped.where((file_year("source_file") == F.lit(year)) & (file_month("source_file") == F.lit(month)))
+    silver = to_silver(with_lineage(widen_numeric(period_rows), service, _now()), rules)
     layers.replace_partitions(silver, silver_path)
     return read_silver(spark, silver_path, silver.columns)
 

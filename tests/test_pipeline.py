@@ -269,3 +269,18 @@ def test_rerun_changes_only_lineage_and_partitioning_changes_nothing(spark, edge
     for n in (1, 3, 7):
         spread = edge_rows.repartition(n)
         assert sorted(gold.daily_revenue(to_silver(bronze_from_rows(spread))).collect()) == base
+
+
+def test_reload_keeps_other_files_of_the_same_period(spark, edge_rows, scratch):
+    # A second in-scope file of the February period, made up for the test.
+    extra_name = "yellow_tripdata_2023-x_2023-02.parquet"
+    other = edge_rows.where(F.col("source_file") == "yellow_tripdata_2023-02.parquet").limit(2).withColumn(
+        "source_file", F.lit(extra_name)
+    )
+    rows = edge_rows.unionByName(other)
+    bronze, _ = pipeline.build_bronze(spark, rows, f"{scratch}/bronze")
+    assert bronze.where(F.col("source_file") == extra_name).select("month").distinct().collect()[0][0] == "02"
+    pipeline.build_silver(spark, bronze, f"{scratch}/silver")
+    final = pipeline.reload_file_period(spark, rows, f"{scratch}/silver", "yellow_tripdata_2023-02.parquet")
+    assert final.count() == 22
+    assert final.where(F.col("source_file") == extra_name).count() == 2
