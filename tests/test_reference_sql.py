@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import duckdb
 import pytest
@@ -198,3 +199,25 @@ def test_queries_equal_reference_sql_on_odd_rows(spark, odd_duck, odd_dir, name)
     got = sorted((tuple(_norm(x) for x in r) for r in job(spark, odd_dir).collect()), key=repr)
     want = sorted((tuple(_norm(x) for x in r) for r in odd_duck.execute(sql).fetchall()), key=repr)
     assert got == want
+
+
+def _nodes(plan: str, name: str) -> int:
+    return sum(1 for line in plan.splitlines() if re.match(rf"^\(\d+\) {name}\b", line))
+
+
+def test_distinct_profile_is_one_scan_and_one_exchange(spark, tables_dir):
+    from fareline.operators import profiling
+
+    plan = _plan(profiling.approx_distinct_profile(jobs.bronze_rows(spark, tables_dir)))
+    assert _nodes(plan, "Scan parquet") == 1
+    assert _nodes(plan, "Exchange") == 1
+
+
+def test_payment_mix_window_runs_over_aggregated_rows(spark, tables_dir):
+    plan = _plan(gold.payment_mix_daily(jobs.silver_rows(spark, tables_dir), 2023))
+    assert _nodes(plan, "Scan parquet") == 1
+    # One exchange for the (date, code) aggregate, one for the window over its output.
+    assert _nodes(plan, "Exchange") == 2
+    window_at = plan.index("Window (")
+    aggregate_at = plan.index("HashAggregate (")
+    assert window_at < aggregate_at
