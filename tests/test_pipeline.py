@@ -284,3 +284,20 @@ def test_reload_keeps_other_files_of_the_same_period(spark, edge_rows, scratch):
     final = pipeline.reload_file_period(spark, rows, f"{scratch}/silver", "yellow_tripdata_2023-02.parquet")
     assert final.count() == 22
     assert final.where(F.col("source_file") == extra_name).count() == 2
+
+
+def test_upsert_and_change_report_treat_null_and_nan_as_equal(spark):
+    from fareline.operators.changes import upsert
+
+    schema = "pickup_date date, total_trips bigint, total_revenue double, avg_tip double"
+    before = spark.createDataFrame(
+        [(date(2023, 1, 1), 3, 10.0, None), (date(2023, 1, 2), 1, float("nan"), 1.0), (date(2023, 1, 3), 2, 5.0, 1.0)],
+        schema,
+    )
+    updates = spark.createDataFrame([(date(2023, 1, 3), 4, 9.0, 1.0), (date(2023, 1, 4), 1, 2.0, None)], schema)
+    after = upsert(before, updates, ["pickup_date"])
+    assert sorted((r["pickup_date"].day, r["total_trips"]) for r in after.collect()) == [(1, 3), (2, 1), (3, 4), (4, 1)]
+    changes = {r["pickup_date"].day: r["change_type"] for r in mart_changes(before, after).collect()}
+    assert changes == {3: "changed", 4: "added"}
+    removed = {r["pickup_date"].day: r["change_type"] for r in mart_changes(after, before).collect()}
+    assert removed == {3: "changed", 4: "removed"}
