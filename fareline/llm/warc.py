@@ -142,7 +142,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for row in batch.to_pylist():
                 if out is None:
                     path, size, records = f"pages-{uuid4().hex}.warc.gz", 0, 0
-                    out = files.open_output_stream(f"{base}/{path}")
+                    out = files.open_output_stream(f"{base}/{path}", compression=None)
                 member = record_bytes(row["page_id"], row["url"], row["payload"], row["digest"], row["refers_to"], date)
                 out.write(member)
                 size, records = size + len(member), records + 1
