@@ -63,7 +63,7 @@ def statistics() -> dict[str, Column]:
 
 
 def measured(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of each document."""
+    """``doc_id`` and the statistics of each document; a null text counts as empty."""
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("words", F.filter(F.split("text", r"\s+"), lambda w: w != ""))
     return rows.select("doc_id", *[column.alias(name) for name, column in statistics().items()])
@@ -170,6 +170,12 @@ def scored(documents: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that the classifier learned from ``labels`` does not reject; rows without doc_id stay."""
+    rejected = scored(documents, labels).where("predicted = 0").select("doc_id").distinct()
+    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The quality score of every document."""
     return scored(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet"))
