@@ -7,17 +7,18 @@ is a signature slot, and empty bins borrow from others by optimal
 densification. Slots are joined into bands, and documents that share a band
 value meet in a bucket. A bucket links its members to a few centres only, so
 its pairs grow with its size, not with the square. Every candidate pair is
-confirmed on the full sets. Rounds with fresh centres follow for buckets whose
-members are still apart, until a round finds no new link.
+confirmed on the full sets. In the rounds that follow, members still apart from
+their bucket's main component are the centres, until a round finds no new link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.components import connected_components
@@ -28,6 +29,8 @@ BANDS, ROWS = 32, 6
 SLOTS = BANDS * ROWS
 #: Similarity in percent from which documents count as near copies.
 SIMILAR = 80
+#: Members per bucket that become centres in each later round.
+CENTRES = 8
 _EDGES = (np.arange(SLOTS, dtype=np.float64) * 2.0**64 / SLOTS).astype(np.uint64)
 #: For each bin, the bins it borrows from when empty, in order of preference.
 _DONORS = np.random.default_rng(11).integers(0, SLOTS, (SLOTS, 16 * SLOTS))
@@ -82,14 +85,33 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _centres(crowded: DataFrame, turn: int) -> DataFrame:
-    """Three centres per bucket: the best connected member, the first, and a random one."""
-    chosen: list[Column] = [
+def _first_pairs(crowded: DataFrame) -> DataFrame:
+    """Each bucket's members with three centres: the best connected, the first, and a random one."""
+    chosen = [
         F.max_by("id", F.struct("weight", -F.col("id"))),
         F.min("id"),
-        F.min_by("id", F.xxhash64("id", "bucket", F.lit(turn))),
+        F.min_by("id", F.xxhash64("id", "bucket")),
     ]
-    return crowded.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("centres"))
+    centres = crowded.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("centres"))
+    return crowded.join(centres, "bucket").select("id", F.explode("centres").alias("centre")).where("id != centre")
+
+
+def _next_pairs(crowded: DataFrame, components: DataFrame, turn: int) -> DataFrame:
+    """Members that are still apart from their bucket's main component, as centres for the members of others."""
+    labelled = crowded.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = labelled.groupBy("bucket").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.max_by("component", F.struct("weight", -F.col("id"))).alias("main")
+    ).where("least < most")
+    apart = saved(labelled.join(split, "bucket").select("bucket", "id", "component", "main"), "buckets")
+    member = F.struct("id", "component")
+    chosen = [F.min_by(member, F.xxhash64("id", "bucket", F.lit(turn * CENTRES + i))) for i in range(CENTRES)]
+    centres = apart.where("component != main").groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("centres"))
+    return (
+        apart.join(centres, "bucket")
+        .select("id", "component", F.explode("centres").alias("centre"))
+        .where("component != centre.component")
+        .select("id", F.col("centre.id").alias("centre"))
+    )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
@@ -136,29 +158,19 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
         ),
         "sets",
     )
-    links, tried, turn, apart = None, None, 0, crowded
-    while True:
-        pairs = (
-            apart.join(_centres(apart, turn), "bucket")
-            .select("id", F.explode("centres").alias("centre"))
-            .where("id != centre")
-            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-            .distinct()
-        )
+    links, components, tried = None, None, None
+    for turn in count():
+        pairs = _first_pairs(crowded) if components is None else _next_pairs(crowded, components, turn)
+        pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
         pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         found = saved(_confirmed(pairs, sets, similar), "found")
         fresh = not found.isEmpty()
-        links = found if links is None else links.union(found)
-        if fresh or turn == 0:
+        if fresh or components is None:
+            links = found if links is None else links.union(found)
             components = connected_components(links)
         if not fresh:
             break
-        tried, turn = pairs if tried is None else tried.union(pairs), turn + 1
-        labelled = crowded.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        split = labelled.groupBy("bucket").agg(
-            F.min("component").alias("least"), F.max("component").alias("most")
-        ).where("least < most")
-        apart = saved(labelled.join(split, "bucket", "left_semi").select("bucket", "id", "weight"), "buckets")
+        tried = pairs if tried is None else tried.union(pairs)
     owners = classes.join(components, "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
     return (
         sketches.join(owners, key, "left")
