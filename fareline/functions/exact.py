@@ -12,9 +12,10 @@ Each value becomes an integer count of millionths (``rint(x * 10^6)``, exact
 for inputs with up to six decimals), summed as a decimal so no sum can
 overflow; the scale is applied once per group, in the final integer division.
 This avoids Spark's double-to-decimal cast, which goes through a string per
-value. A value that is NaN, infinite or beyond ``MAX_DECIMAL`` has no such
-form; when one enters a group, the figure falls back to double arithmetic
-rounded to the output places, so a NaN input gives NaN.
+value; values of 10^12 and more, which are rare, do take it. NaN and infinite
+values (and those beyond ``MAX_DECIMAL``, which no amount reaches) have no such
+form; when one enters a group, the figure is a rounded double, so a NaN input
+gives NaN.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from pyspark.sql.types import DecimalType
 # Decimal places kept from each input value. Trip amounts, miles and minutes
 # carry at most two; the extra places keep sums exact for finer inputs too.
 INPUT_SCALE = 6
-# Largest magnitude held as an exact decimal: 18 digits at INPUT_SCALE places.
-MAX_DECIMAL = 10.0 ** (18 - INPUT_SCALE)
+# Largest magnitude whose count of millionths fits 64 bits, and the largest that
+# is held as an exact decimal at all.
+MAX_LONG_UNITS = 1e12
+MAX_DECIMAL = 1e24
 # Decimal places of every rounded output figure.
 OUTPUT_PLACES = 2
 
@@ -42,26 +45,28 @@ def is_finite(c: str | Column) -> Column:
     return ~(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))))
 
 
-def fits_decimal(c: str | Column, scale: int = INPUT_SCALE) -> Column:
-    """True when the value has an exact 18-digit decimal form at ``scale``."""
-    return F.abs(_col(c)) < F.lit(10.0 ** (18 - scale))
+def fits_decimal(c: str | Column) -> Column:
+    """True when the value has an exact decimal form."""
+    return F.abs(_col(c)) < F.lit(MAX_DECIMAL)
 
 
 def as_decimal(c: str | Column, scale: int = INPUT_SCALE) -> Column:
-    """The value as an 18-digit decimal; NULL for NULL, NaN, infinities and
-    values beyond the decimal range."""
+    """The value as a decimal; NULL for NULL, NaN, infinities and values
+    beyond the decimal range."""
     c = _col(c)
-    return F.when(fits_decimal(c, scale), c).cast(DecimalType(18, scale))
+    return F.when(fits_decimal(c), c).cast(DecimalType(38, scale))
 
 
 def as_units(c: str | Column, scale: int = INPUT_SCALE) -> Column:
-    """The value as a whole number of 10^-scale units, typed decimal(18,0).
+    """The value as a whole number of 10^-scale units, typed decimal(38,0).
 
     NULL for NULL, NaN, infinities and values beyond the decimal range.
     """
     c = _col(c)
-    units = F.rint(F.when(fits_decimal(c, scale), c) * F.lit(float(10**scale)))
-    return units.cast("bigint").cast(DecimalType(18, 0))
+    small = F.abs(c) < F.lit(MAX_LONG_UNITS)
+    units = F.rint(F.when(small, c) * F.lit(float(10**scale))).cast("bigint").cast(DecimalType(38, 0))
+    large = as_decimal(F.when(~small, c), scale) * F.lit(10**scale)
+    return F.coalesce(units, large.cast(DecimalType(38, 0)))
 
 
 def round_ratio(num: Column, den: Column, places: int = OUTPUT_PLACES, num_scale: int = 0) -> Column:

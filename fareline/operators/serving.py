@@ -26,13 +26,13 @@ def _plain_mean(c: str):
     exact = as_decimal(c, MART_PLACES)
     n = F.count(exact)
     mean = F.when(n > 0, F.sum(exact).cast("double") / n.cast("double"))
-    beyond = F.count_if(~F.isnan(c) & ~fits_decimal(c, MART_PLACES))
+    beyond = F.count_if(~F.isnan(c) & ~fits_decimal(c))
     return F.when(beyond > 0, F.avg(F.when(~F.isnan(c), F.col(c)))).otherwise(mean)
 
 
 def _plain_total(c: str):
     """Exact sum of a daily figure; a plain double sum when a value has no decimal form."""
-    beyond = F.count_if(~fits_decimal(c, MART_PLACES))
+    beyond = F.count_if(~fits_decimal(c))
     return F.when(beyond > 0, F.sum(c)).otherwise(F.sum(as_decimal(c, MART_PLACES)).cast("double"))
 
 

@@ -31,7 +31,7 @@ ALL_YEARS_TABLE = "gold_daily_revenue_all_years"
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 @dataclass

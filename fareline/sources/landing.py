@@ -91,7 +91,7 @@ def landing_groups(
     for r in sigs:
         groups.setdefault(r["sig"], []).append((r["file_name"], r["path"]))
     run_id = run_id or uuid.uuid4().hex
-    at = at if at is not None else datetime.now(timezone.utc).replace(tzinfo=None)
+    at = at if at is not None else datetime.now(timezone.utc)
     parts = []
     for files in sorted(groups.values(), key=min):
         df = spark.read.parquet(*[p for _, p in sorted(files)])

@@ -8,6 +8,7 @@ writer modes; nothing here deletes files by hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 PARTITION_COLUMNS = ("year", "month")
@@ -51,7 +52,10 @@ def read_layer(
     fields = [
         StructField(f.name, StringType(), True) if f.name in string_partitions else f for f in found.fields
     ]
-    return reader.schema(StructType(fields)).load(path)
+    df = reader.schema(StructType(fields)).load(path)
+    # An empty partition value is stored under the name that stands for NULL.
+    periods = [c for c in df.columns if c in string_partitions]
+    return df.withColumns({c: F.coalesce(c, F.lit("")) for c in periods}) if periods else df
 
 
 def full_refresh(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -77,11 +77,18 @@ def test_batch_uuid_layout_and_per_file_identity(spark):
     assert ids[0] == ids[1] != ids[2]
 
 
-def test_values_beyond_the_decimal_range_fall_back_to_rounded_doubles(spark):
-    df = spark.createDataFrame([(2.0e13,), (1.005,)], "x double")
+def test_large_values_leave_sums_and_means_exact(spark):
+    df = spark.createDataFrame([(1e12,), (0.1,), (0.2,), (0.005,)], "x double")
     r = df.agg(exact_mean("x").alias("m"), exact_sum("x").alias("s")).first()
-    assert r["m"] == round((2.0e13 + 1.005) / 2, 2)
-    assert r["s"] == round(2.0e13 + 1.005, 2)
+    assert r["s"] == 1000000000000.31
+    assert r["m"] == 250000000000.08
+
+
+def test_distinct_counts_take_empty_strings_as_a_value(spark):
+    from fareline.functions.sketch import approx_distinct
+
+    df = spark.createDataFrame([("",), ("N",), ("Y",), (None,)], "flag string")
+    assert df.agg(approx_distinct(df, "flag").alias("n")).first()["n"] == 3
 
 
 @settings(max_examples=25, deadline=None)

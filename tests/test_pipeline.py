@@ -6,7 +6,7 @@ import os
 from datetime import date, datetime
 
 import pytest
-from conftest import make_trips, trip_row
+from trip_rows import make_trips, trip_row
 from pyspark.sql import functions as F
 
 from fareline.operators import gold

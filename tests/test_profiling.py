@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from conftest import make_trips, trip_row
+from trip_rows import make_trips, trip_row
 from pyspark.sql import functions as F
 
 from fareline.operators import gold, profiling

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from conftest import EDGE_TRIPS
+from trip_rows import EDGE_TRIPS
 from pyspark.sql import functions as F
 
 from fareline.functions.rules import RULE_NAMES
@@ -150,7 +150,7 @@ def test_mart_data_tests_pass_and_fail(spark, edge_rows):
 
 
 def test_nan_distance_passes_rules_and_propagates(spark, edge_rows):
-    from conftest import make_trips, trip_row
+    from trip_rows import make_trips, trip_row
 
     extra = make_trips(
         spark,
