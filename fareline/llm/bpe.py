@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fareline.llm.lexicon import Lexicon
 from fareline.llm.word_ids import (
-    Ragged, Words, before_words, gathered, merged_words, ragged, special_strings, tokenizer_file,
+    TOGETHER, Ragged, Words, before_words, gathered, merged_words, portions, ragged, special_strings, tokenizer_file,
 )
 
 #: Words in the lexicon, and the bytes that each may have: together they bound its size.
@@ -35,7 +35,7 @@ def frequent_words(documents: DataFrame, special: tuple[bytes, ...], size: int =
     """The words that occur most often in all texts; ties go to the smaller word."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 2 * TOGETHER):
             words = Words([text.as_py() or b"" for text in batch.column("text")], before_words, special)
             counts = np.bincount(words.numbers, minlength=len(words.hashes))
             found = words.distinct(np.arange(len(counts)))
@@ -106,7 +106,7 @@ def encode(documents: DataFrame, model_file: str, frequent: int = FREQUENT) -> D
     name = shipped_lexicon(documents.sparkSession, model, frequent_words(documents, special, frequent))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 2 * TOGETHER):
             words = Words([text.as_py() or b"" for text in batch.column("text")], before_words, special)
             table = looked_up(_lexicon(name), model, words.distinct(np.arange(len(words.hashes))))
             rows = [ids.astype("<u4").tobytes() for ids in words.per_text(table)]

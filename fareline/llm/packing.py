@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.scratch import saved
-from fareline.llm.word_ids import Memory, Words, before_words, merged_words, special_strings, tokenizer_file
+from fareline.llm.word_ids import Memory, Words, before_words, merged_words, portions, special_strings, tokenizer_file
 
 ROOM, SEPARATOR = 1024, 2
 #: Pieces that one task packs together, on average.
@@ -81,7 +81,7 @@ def pack(documents: DataFrame, model_file: str) -> DataFrame:
         model = f.read()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             words = Words([t.as_py() or b"" for t in batch.column("text")], before_words, special_strings(model))
             texts = words.per_text(_memory(model).rows(words, lambda w: merged_words(model, w)))
             out: list[tuple] = []

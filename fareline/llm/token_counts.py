@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fareline.llm.word_ids import Memory, Ragged, Words, tokenizer_file
+from fareline.llm.word_ids import Memory, Ragged, Words, portions, tokenizer_file
 
 #: The sign that stands for a space inside pieces; in a text it reads as a space.
 SPACE_SIGN = "▁"
@@ -70,7 +70,7 @@ def token_counts(documents: DataFrame, model_file: str, limit: int = LIMIT) -> D
     check_splits_at_spaces(model)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             counts = piece_counts([text.as_py() or b"" for text in batch.column("text")], model)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts, pa.int64())],

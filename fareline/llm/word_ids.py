@@ -10,18 +10,23 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from fareline.llm.hashing import BYTE_VALUE, CHUNK, prefix_sums, stretch_hashes
 
 #: Rows of numbers of different lengths: all numbers in one array, and the bounds of the rows in it.
 Ragged = tuple[np.ndarray, np.ndarray]
+#: Texts that a task cuts into words together.
+TOGETHER = 2000
 #: Distinct words that a task remembers between batches.
 REMEMBERED = 1_000_000
+#: Words, or lines of them, that are merged in one call; and the letter that stands for a space in byte-level tokens.
+LINE, SPACE_LETTER = 200, "Ġ"
 #: First bytes of white space; the last four also start other signs, before which a text is then not cut.
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -62,6 +67,13 @@ def gathered(table: Ragged, rows: np.ndarray) -> np.ndarray:
     return flat[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int = TOGETHER) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``size`` rows, which bounds what a task holds at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, size):
+            yield batch.slice(at, size)
+
+
 def before_words(raw: np.ndarray) -> np.ndarray:
     """Where a byte-level vocabulary surely splits: at a space that no white space follows."""
     cuts = np.zeros(len(raw), dtype=bool)
@@ -130,7 +142,35 @@ class Memory:
         return gathered(self.table, chosen), np.append(0, np.cumsum(np.diff(self.table[1])[chosen]))
 
 
+@lru_cache(maxsize=1)
+def _starts_word(model: str) -> np.ndarray:
+    """For each id, whether its token starts with a space."""
+    tokens = tokenizer(model).get_vocab(with_added_tokens=True)
+    starts = np.zeros(max(tokens.values()) + 1, dtype=bool)
+    starts[[i for token, i in tokens.items() if token.startswith(SPACE_LETTER)]] = True
+    return starts
+
+
 def merged_words(model: str, words: list[bytes]) -> Ragged:
-    """The exact ids of each word by the vocabulary's merges."""
-    texts = [w.decode("utf-8", errors="replace") for w in words]
-    return ragged([e.ids for e in tokenizer(model).encode_batch_fast(texts, add_special_tokens=False)])
+    """The exact ids of each word by the vocabulary's merges.
+
+    Words with their only space in front are merged in lines of many, and told
+    apart again by the tokens that start with a space; others one by one.
+    """
+    plain = np.fromiter((w[:1] == b" " and w.count(b" ") == 1 for w in words), dtype=bool, count=len(words))
+    several, single = np.flatnonzero(plain), np.flatnonzero(~plain)
+    lines = [b"".join(words[i] for i in several[at : at + LINE]) for at in range(0, len(several), LINE)]
+    lines += [words[i] for i in single]
+    found, at = [], 0
+    while at < len(lines):
+        texts = [line.decode("utf-8", errors="replace") for line in lines[at : at + LINE]]
+        found += [np.array(e.ids, dtype=np.int64) for e in tokenizer(model).encode_batch_fast(texts, add_special_tokens=False)]
+        at += LINE
+    joined = len(lines) - len(single)
+    flat = np.concatenate([*found, np.empty(0, dtype=np.int64)])
+    split = sum(map(len, found[:joined]))
+    ends = split + np.cumsum([0, *map(len, found[joined:])], dtype=np.int64)
+    bounds = np.concatenate([np.flatnonzero(_starts_word(model)[flat[:split]]), ends])
+    rows = np.empty(len(words), dtype=np.int64)
+    rows[np.concatenate([several, single])] = np.arange(len(words))
+    return gathered((flat, bounds), rows), np.append(0, np.cumsum(np.diff(bounds)[rows]))
