@@ -122,12 +122,12 @@ def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED)
                 key, mark, data = key.as_py(), mark.as_py(), text.as_py()
                 for s in stretches.as_py():
                     if s["compared"]:
-                        rows.append((key, mark, string_names(data, s["first"], s["last"], length), np.arange(s["first"], s["last"] + 1)))
+                        rows.append((key, mark, int(not s["whole"]), string_names(data, s["first"], s["last"], length), np.arange(s["first"], s["last"] + 1)))
                         size += len(rows[-1][-1])
                 if size > 200_000:
-                    yield _batch(rows, [*_KEY, "name", "start"])
+                    yield _batch(rows, [*_KEY, "open", "name", "start"])
                     rows, size = [], 0
-            yield _batch(rows, [*_KEY, "name", "start"])
+            yield _batch(rows, [*_KEY, "open", "name", "start"])
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,9 +167,10 @@ def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED)
         .groupBy(*_KEY).agg(F.collect_list("stretch").alias("stretches"))
     )
     suspects = saved(long.join(plan, _KEY), "suspects")
-    names = saved(suspects.select(*_KEY, "text", "stretches").mapInArrow(spell_out, "id long, mark long, name long, start long"), "names")
-    again = names.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    starts = names.join(again, "name").groupBy(*_KEY).agg(F.collect_set("start").alias("starts"))
+    names = saved(suspects.select(*_KEY, "text", "stretches").mapInArrow(spell_out, "id long, mark long, open long, name long, start long"), "names")
+    # Strings of stretches known to be repeated only stand as partners for the open ones.
+    again = names.groupBy("name").agg(F.count("*").alias("n"), F.max("open").alias("open")).where("n > 1 and open = 1").select("name")
+    starts = names.where("open = 1").select(*_KEY, "name", "start").join(again, "name").groupBy(*_KEY).agg(F.collect_set("start").alias("starts"))
     return suspects.join(starts, _KEY, "left").mapInArrow(
         cleaned, "id long, mark long, doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, rest string"
     )
