@@ -7,6 +7,8 @@ chunk, so memory stays bounded however long a text is.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 CHUNK = 1 << 20
@@ -74,6 +76,21 @@ def word_hashes(data: bytes) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, dtype=np.uint64)
 
 
+def _runs(words: np.ndarray, n: int) -> np.ndarray:
+    """One hash per run of ``n`` words."""
+    size = max(len(words) - n + 1, 0)
+    total = np.full(size, n, dtype=np.uint64)
+    for i in range(n):
+        total = mix(total + words[i : size + i])
+    return total
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; numpy's own way hashes them first, which is slower here."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_set(data: bytes, width: int = 5) -> np.ndarray:
     """The sorted distinct hashes of runs of ``width`` words.
 
@@ -81,10 +98,37 @@ def shingle_set(data: bytes, width: int = 5) -> np.ndarray:
     text without words gives none.
     """
     words = word_hashes(data)
-    if not len(words):
-        return words
-    n = min(width, len(words))
-    total = np.full(len(words) - n + 1, n, dtype=np.uint64)
-    for i in range(n):
-        total = mix(total + words[i : len(words) - n + 1 + i])
-    return np.unique(total)
+    return _distinct(_runs(words, min(width, len(words)))) if len(words) else words
+
+
+def shingle_sets(texts: Iterable[bytes], width: int = 5) -> Iterator[list[np.ndarray]]:
+    """The ``shingle_set`` of each text, in portions of bounded size.
+
+    Short texts are joined and hashed together, which saves most of the calls.
+    """
+    for some in _portions(texts):
+        if len(some) == 1:
+            yield [shingle_set(some[0], width)]
+            continue
+        joined = np.frombuffer(b" ".join(some), dtype=np.uint8)
+        edges = np.flatnonzero(np.diff(~IS_SPACE[joined], prepend=False, append=False))
+        words = stretch_hashes(prefix_sums(LOWER_VALUE[joined]), edges[::2], edges[1::2])
+        runs = _runs(words, width)
+        ends = np.searchsorted(edges[::2], np.cumsum([len(text) + 1 for text in some])).tolist()
+        yield [
+            _distinct(runs[a : b - width + 1] if b - a >= width else _runs(words[a:b], b - a) if b > a else words[:0])
+            for a, b in zip([0, *ends], ends, strict=False)
+        ]
+
+
+def _portions(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Texts in lists of at most 500 and, unless one alone is longer, of about 256 KB."""
+    some, size = [], 0
+    for text in texts:
+        if some and (len(some) == 500 or size + len(text) > CHUNK // 4):
+            yield some
+            some, size = [], 0
+        some.append(text)
+        size += len(text) + 1
+    if some:
+        yield some

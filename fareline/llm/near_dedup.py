@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.components import connected_components
-from fareline.llm.hashing import mix, shingle_set
+from fareline.llm.hashing import mix, shingle_sets
 from fareline.llm.scratch import saved
 
 BANDS, ROWS = 32, 6
@@ -31,58 +31,70 @@ SLOTS = BANDS * ROWS
 SIMILAR = 80
 #: Members per bucket that become centres in each later round.
 CENTRES = 8
-_EDGES = (np.arange(SLOTS, dtype=np.float64) * 2.0**64 / SLOTS).astype(np.uint64)
-#: For each bin, the bins it borrows from when empty, in order of preference.
-_DONORS = np.random.default_rng(11).integers(0, SLOTS, (SLOTS, 16 * SLOTS))
-
-
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """One slot per bin: the smallest hash dealt into it, or into its first filled donor."""
-    first = np.searchsorted(shingles, _EDGES)
-    last = np.append(first[1:], len(shingles))
-    filled = first < last
-    slots = np.zeros(SLOTS, dtype=np.uint64)
-    slots[filled] = shingles[first[filled]]
-    empty, attempt = np.flatnonzero(~filled), 0
+#: By attempt, the bin that each empty bin borrows from.
+_DONORS = np.random.default_rng(11).integers(0, SLOTS, (16 * SLOTS, SLOTS))
+
+
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of slots per set: the smallest hash dealt into each bin, or into its first filled donor.
+
+    The sets are sorted; an empty one gets a row of zeros.
+    """
+    sizes = np.array([len(shingles) for shingles in sets])
+    hashes = np.concatenate(sets)
+    bins = (((hashes >> np.uint64(32)) * np.uint64(SLOTS)) >> np.uint64(32)).astype(np.int64)
+    places = np.repeat(np.arange(len(sets)) * SLOTS, sizes) + bins
+    first = np.flatnonzero(np.diff(places, prepend=-1))
+    slots, filled = np.zeros(len(sets) * SLOTS, dtype=np.uint64), np.zeros(len(sets) * SLOTS, dtype=bool)
+    slots[places[first]] = hashes[first]
+    filled[places[first]] = True
+    empty, attempt = np.flatnonzero(~filled & np.repeat(sizes > 0, SLOTS)), 0
     while len(empty):
-        donors = _DONORS[empty, attempt % _DONORS.shape[1]]
-        slots[empty] = slots[donors]
-        empty, attempt = empty[~filled[donors]], attempt + 1
-    return slots
+        bins = empty % SLOTS
+        donors = empty - bins + _DONORS[attempt % len(_DONORS), bins]
+        found = filled[donors]
+        slots[empty[found]] = slots[donors[found]]
+        empty, attempt = empty[~found], attempt + 1
+    return slots.reshape(-1, SLOTS)
 
 
 def band_values(slots: np.ndarray) -> np.ndarray:
-    """One value per band, different for different bands."""
-    total = np.arange(BANDS, dtype=np.uint64)
-    for column in slots.reshape(BANDS, ROWS).T:
-        total = mix(total + column)
+    """One value per band of each row of slots, different for different bands."""
+    total = np.tile(np.arange(BANDS, dtype=np.uint64), (len(slots), 1))
+    for i in range(ROWS):
+        total = mix(total + slots[:, i::ROWS])
     return total
 
 
+def _binaries(column: pa.Array) -> Iterator[bytes]:
+    return (text.as_py() or b"" for text in column)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, one, two, bands = [], [], [], []
-        for text in batch.column("text"):
-            shingles = shingle_set(text.as_py() or b"")
-            sizes.append(len(shingles))
-            one.append(int(np.sum(mix(shingles), dtype=np.uint64).view(np.int64)))
-            two.append(int(np.sum(mix(shingles ^ np.uint64(0x5555)), dtype=np.uint64).view(np.int64)))
-            bands.append(band_values(signature(shingles)).view(np.int64) if len(shingles) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()),
-             pa.array(two, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "key_one", "key_two", "bands"],
-        )
+        at = 0
+        for sets in shingle_sets(_binaries(batch.column("text"))):
+            ends = np.cumsum([0, *map(len, sets)])
+            sums = [np.append(np.uint64(0), np.cumsum(mix(np.concatenate(sets) ^ np.uint64(salt)))) for salt in (0, 0x5555)]
+            bands = pa.array(band_values(signatures(sets)).view(np.int64).ravel())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(at, len(sets)), pa.array(np.diff(ends)),
+                 *(pa.array(np.diff(total[ends]).view(np.int64)) for total in sums),
+                 pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, bands)],
+                ["doc_id", "n_shingles", "key_one", "key_two", "bands"],
+            )
+            at += len(sets)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
-            sets = [shingle_set(text.as_py() or b"").view(np.int64) for text in part.column("text")]
+        at = 0
+        for sets in shingle_sets(_binaries(batch.column("text"))):
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
+                [batch.column("doc_id").slice(at, len(sets)), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "shingles"],
             )
+            at += len(sets)
 
 
 def _first_pairs(crowded: DataFrame) -> DataFrame:
