@@ -102,7 +102,7 @@ def _first_pairs(crowded: DataFrame) -> DataFrame:
     chosen = [
         F.max_by("id", F.struct("weight", -F.col("id"))),
         F.min("id"),
-        F.min_by("id", F.xxhash64("id", "bucket")),
+        F.min_by("id", F.xxhash64("id")),
     ]
     centres = crowded.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("centres"))
     return crowded.join(centres, "bucket").select("id", F.explode("centres").alias("centre")).where("id != centre")
@@ -116,7 +116,7 @@ def _next_pairs(crowded: DataFrame, components: DataFrame, turn: int) -> DataFra
     ).where("least < most")
     apart = saved(labelled.join(split, "bucket").select("bucket", "id", "component", "main"), "buckets")
     member = F.struct("id", "component")
-    chosen = [F.min_by(member, F.xxhash64("id", "bucket", F.lit(turn * CENTRES + i))) for i in range(CENTRES)]
+    chosen = [F.min_by(member, F.xxhash64("id", F.lit(turn * CENTRES + i))) for i in range(CENTRES)]
     centres = apart.where("component != main").groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("centres"))
     return (
         apart.join(centres, "bucket")
