@@ -75,24 +75,19 @@ def _normalized(df: DataFrame, cols: list[str]) -> list[Column]:
     return out
 
 
-def duplicate_trip_rows(rows: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+def duplicate_trip_rows(rows: DataFrame) -> DataFrame:
     """Groups of two or more identical rows with their number of copies.
 
     NULL equals NULL and NaN equals NaN, as in grouping. A first pass
     shuffles only 64-bit row hashes (combined map-side) to find hashes seen
-    twice. When their number is within ``broadcast_limit`` they are broadcast
-    to keep only candidate rows, and only those are grouped exactly, so the
-    wide rows are not shuffled. Beyond the limit the rows are grouped
-    directly. Hash collisions only add candidates; the exact grouping and
-    its count filter decide.
+    twice. A semi-join on them leaves the candidate rows, and only those are
+    grouped exactly. Hash collisions only add candidates; the exact grouping
+    and its count filter decide.
     """
     cols = rows.columns
     h = F.xxhash64(*_normalized(rows, cols)).alias("_h")
-    repeated = snapshot(rows.select(h).groupBy("_h").count().where(F.col("count") > 1).select("_h"))
-    if repeated.count() <= broadcast_limit:
-        candidates = rows.select("*", h).join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
-    else:
-        candidates = rows
+    repeated = rows.select(h).groupBy("_h").count().where(F.col("count") > 1).select("_h")
+    candidates = join_small(rows.select("*", h), repeated, "_h", "left_semi").drop("_h")
     grouped = candidates.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.where(F.col("copies") > 1)
 

@@ -20,6 +20,7 @@ from fareline.operators import profiling as P
 from fareline.operators import quality as Q
 from fareline.operators import schema as S
 from fareline.operators import serving as V
+from fareline.operators import trips as T
 from fareline.operators.anomaly import score_trips
 from fareline.operators.silver import invalid_trip_audit as audit_rows
 from fareline.operators.silver import staging_valid_trips, to_silver
@@ -138,28 +139,31 @@ def staging_valid_trips_2023(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging_valid_trips(spark.table(STAGING_VIEW), 2023)
 
 
-def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _mart(spark: SparkSession, tables_dir: str, mart: str | None) -> DataFrame:
+    """The stored table named ``mart``, or the mart computed from the trips."""
+    if mart:
+        return spark.table(mart)
     return G.daily_revenue_for_year(silver_rows(spark, tables_dir), 2023)
 
 
-def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def headline_kpis(spark: SparkSession, tables_dir: str, mart: str | None = None) -> DataFrame:
     """Dashboard headline figures over the 2023 mart."""
-    return V.headline_kpis(_mart(spark, tables_dir))
+    return V.headline_kpis(_mart(spark, tables_dir, mart))
 
 
-def revenue_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_series(spark: SparkSession, tables_dir: str, mart: str | None = None) -> DataFrame:
     """Daily revenue with each date as a midnight timestamp."""
-    return V.revenue_series(_mart(spark, tables_dir))
+    return V.revenue_series(_mart(spark, tables_dir, mart))
 
 
-def payment_share_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payment_share_series(spark: SparkSession, tables_dir: str, mart: str | None = None) -> DataFrame:
     """Card and cash shares per date in long form."""
-    return V.payment_share_series(_mart(spark, tables_dir))
+    return V.payment_share_series(_mart(spark, tables_dir, mart))
 
 
-def mart_latest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mart_latest_first(spark: SparkSession, tables_dir: str, mart: str | None = None) -> DataFrame:
     """Every 2023 mart row, latest date first."""
-    return V.latest_first(_mart(spark, tables_dir))
+    return V.latest_first(_mart(spark, tables_dir, mart))
 
 
 def mart_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,6 +177,21 @@ def load_served_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.load_mart(spark, pipeline.MART_TABLE, G.MART_SCHEMA)
 
 
+def monthly_revenue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each 2023 month's revenue by component, with the part none explains."""
+    return T.monthly_revenue_breakdown(silver_rows(spark, tables_dir), 2023)
+
+
+def zone_pair_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median travel time and speed between each pair of zones in 2023."""
+    return T.zone_pair_travel_times(silver_rows(spark, tables_dir), 2023)
+
+
+def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds with the charges they reverse and the revenue overstated by them."""
+    return T.refund_matching(in_scope_rows(spark, tables_dir))
+
+
 # Landing and bronze ------------------------------------------------------
 
 
@@ -187,6 +206,16 @@ def discover_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.discover_files(table(spark, tables_dir, "landing_files"))
 
 
+def landing_file_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each monthly landing file can be loaded, and what is wrong."""
+    return L.landing_file_gate(table(spark, tables_dir, "landing_files"), table(spark, tables_dir, "landing_columns"))
+
+
+def late_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly file, rows picked up two or more months before its month."""
+    return T.late_file_rows(in_scope_rows(spark, tables_dir))
+
+
 def build_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the bronze table from the in-scope landing rows; return it."""
     bronze, _ = pipeline.build_bronze(spark, trip_rows(spark, tables_dir), work_dir(spark, "bronze"))
@@ -210,7 +239,8 @@ def period_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lineage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per loaded file with its lineage values and row count."""
-    return B.lineage_summary(bronze_rows(spark, tables_dir))
+    counts = in_scope_rows(spark, tables_dir).groupBy("source_file").agg(F.count("*").alias("row_count"))
+    return B.with_lineage(counts).select("source_file", "batch_id", "service_type", "year", "month", "row_count")
 
 
 def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,10 +36,16 @@ def test_duplicate_groups_match_brute_force(spark):
     rows = _odd_rows(spark)
     brute = Counter(_key(r) for r in rows.collect())
     expected = sorted(((k, c) for k, c in brute.items() if c > 1), key=repr)
-    for limit in (10, 0):
-        got = profiling.duplicate_trip_rows(rows, broadcast_limit=limit).collect()
-        got = sorted(((_key(tuple(r)[:-1]), r["copies"]) for r in got), key=repr)
-        assert got == expected
+    got = profiling.duplicate_trip_rows(rows).collect()
+    assert sorted(((_key(tuple(r)[:-1]), r["copies"]) for r in got), key=repr) == expected
+    # Repeated hashes too many to broadcast are joined by a shuffle, with the same result.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = profiling.duplicate_trip_rows(rows).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(((_key(tuple(r)[:-1]), r["copies"]) for r in got), key=repr) == expected
 
 
 def test_sample_is_exact_size_repeatable_and_without_replacement(spark):

@@ -136,7 +136,7 @@ def test_sample_broadcasts_file_thresholds_and_ranks_candidates_only(spark, tabl
 
     plan = _plan(profiling.sample_per_file(jobs.in_scope_rows(spark, tables_dir), 5, 42))
     assert "SortMergeJoin" not in plan
-    assert "ExistingRDD" in plan and "Window" in plan
+    assert "/snapshots/" in plan and "Window" in plan
 
 
 def test_silver_derivation_adds_no_shuffle(spark, tables_dir):
