@@ -1,11 +1,14 @@
 """Run one job from the command line and store its result.
 
     python -m fareline JOB TABLES_DIR OUT_PATH [--format parquet]
+    python -m fareline load_landing LANDING_DIR OUT_PATH
     spark-submit --py-files fareline.zip fareline/__main__.py JOB TABLES_DIR OUT_PATH
 
 ``JOB`` is a function name of ``fareline.plans.jobs`` (``--list`` shows them),
 ``TABLES_DIR`` the folder of input tables and ``OUT_PATH`` where the result is
-written, replacing what is there. Session settings come from the launcher
+written, replacing what is there. ``load_landing`` runs the monthly load on a
+folder of landing files instead: it writes the bronze, silver and gold layers
+under ``OUT_PATH`` and prints the rows loaded per file and in total. Session settings come from the launcher
 (spark-submit or the environment); Spark's web UI stays off unless ``--ui``
 is given.
 """
@@ -18,7 +21,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from fareline.plans import jobs
+from fareline.operators.quality import quality_report, quality_report_by_file
+from fareline.plans import jobs, pipeline
 
 # Input readers of the jobs module, not jobs themselves.
 _HELPERS = {"trip_rows", "in_scope_rows", "bronze_rows", "silver_rows", "landing_inventory"}
@@ -33,6 +37,17 @@ def job_names() -> list[str]:
     )
 
 
+def load_landing(spark: SparkSession, landing_dir: str, out_path: str) -> None:
+    """Rebuild all layers from a landing folder and print what was loaded."""
+    pipeline.run_landing_pipeline(spark, landing_dir, out_path)
+    silver = pipeline.read_silver(spark, pipeline.LayerPaths(out_path).silver)
+    # One row per landing file.
+    for row in quality_report_by_file(silver).orderBy("source_file").collect():
+        print(f"{row['source_file']}: {row['total_rows']} rows, {row['invalid_rows']} invalid")
+    total = quality_report(silver).first()
+    print(f"total: {total['total_rows']} rows, {total['valid_rows']} valid, {total['invalid_rows']} invalid")
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m fareline", description="Run a fareline job.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
@@ -43,15 +58,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(job_names()))
+        print("\n".join([*job_names(), "load_landing"]))
         return 0
     if not (args.job and args.tables_dir and args.out_path):
         parser.error("JOB, TABLES_DIR and OUT_PATH are required")
-    if args.job not in job_names():
+    if args.job not in [*job_names(), "load_landing"]:
         parser.error(f"unknown job {args.job!r}; see --list")
     if spark is None:
         builder = SparkSession.builder.appName(f"fareline-{args.job}")
         spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
+    if args.job == "load_landing":
+        load_landing(spark, args.tables_dir, args.out_path)
+        return 0
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     result.write.format(args.format).mode("overwrite").save(args.out_path)
     return 0

@@ -1,51 +1 @@
-"""Column expressions shared by the operators.
-
-Each is a composition of Spark built-ins, so it stays inside whole-stage code
-generation and Catalyst can push or prune around it.
-"""
-
-from fareline.functions.exact import (
-    as_decimal,
-    exact_mean,
-    exact_sum,
-    is_finite,
-    round_ratio,
-    share_pct,
-)
-from fareline.functions.names import (
-    DEFAULT_GLOB,
-    batch_uuid,
-    file_month,
-    file_name_of,
-    file_year,
-    glob_regex,
-    matches_glob,
-)
-from fareline.functions.rules import (
-    RULE_NAMES,
-    VALIDITY_RULES,
-    failed_rules,
-    is_valid_trip,
-    rule_holds,
-)
-
-__all__ = [
-    "DEFAULT_GLOB",
-    "RULE_NAMES",
-    "VALIDITY_RULES",
-    "as_decimal",
-    "batch_uuid",
-    "exact_mean",
-    "exact_sum",
-    "failed_rules",
-    "file_month",
-    "file_name_of",
-    "file_year",
-    "glob_regex",
-    "is_finite",
-    "is_valid_trip",
-    "matches_glob",
-    "round_ratio",
-    "rule_holds",
-    "share_pct",
-]
+"""Column expressions shared by the operators, all composed of Spark built-ins."""

@@ -11,7 +11,7 @@ def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
     names = capsys.readouterr().out.split()
     assert "daily_revenue_2023" in names and "trip_rows" not in names
-    assert names == job_names()
+    assert names == [*job_names(), "load_landing"]
 
 
 def test_runs_a_job_and_writes_its_result(spark, data_dir, scratch):

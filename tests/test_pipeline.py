@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from trip_rows import make_trips, trip_row
 from pyspark.sql import functions as F
 
+from fareline.__main__ import main
 from fareline.operators import gold
 from fareline.operators.bronze import bronze_from_rows
 from fareline.operators.changes import mart_changes
@@ -228,6 +230,16 @@ def _write_monthly_files(spark, edge_rows, landing_dir):
         fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{landing_dir}/{name}"))
 
 
+def test_landing_command_writes_layers_and_reports_rows(spark, edge_rows, scratch, capsys):
+    _write_monthly_files(spark, edge_rows, f"{scratch}/landing")
+    assert main(["load_landing", f"{scratch}/landing", f"{scratch}/out"], spark=spark) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert "yellow_tripdata_2023-01.parquet: 7 rows, 3 invalid" in lines
+    assert "total: 20 rows, 9 valid, 11 invalid" in lines
+    assert spark.read.parquet(f"{scratch}/out/gold/{pipeline.MART_TABLE}").count() == 4
+    assert {p.name for p in Path(f"{scratch}/out/silver").glob("year=2023/*")} == {"month=01", "month=02", "month=03"}
+
+
 def test_pipeline_from_drifted_landing_files(spark, edge_rows, scratch):
     landing_dir = f"{scratch}/landing"
     _write_monthly_files(spark, edge_rows, landing_dir)
