@@ -5,16 +5,16 @@ together first, so copies cost one representative. Each representative's
 shingle hashes are dealt into bins by one permutation; the smallest of each bin
 is a signature slot, and empty bins borrow from others by optimal
 densification. Slots are joined into bands, and documents that share a band
-value meet in a bucket. A bucket links its members to a few centres only, so
-its pairs grow with its size, not with the square. Every candidate pair is
-confirmed on the full sets. In the rounds that follow, members still apart from
-their bucket's main component are the centres, until a round finds no new link.
+value meet in a bucket. A bucket first links its members to a few centres,
+which joins most groups at the price of a few pairs per member. Where members
+are still apart after that, all of them are compared with each other, block by
+block, so that no two documents of a bucket stay apart without a comparison.
+Only full sets decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,10 @@ BANDS, ROWS = 32, 6
 SLOTS = BANDS * ROWS
 #: Similarity in percent from which documents count as near copies.
 SIMILAR = 80
-#: Members per bucket that become centres in each later round.
-CENTRES = 8
+#: Members of a bucket in one block, about; two blocks are compared at once.
+BLOCK = 500
+#: Shingles that are compared at once.
+_AT_ONCE = 4096
 #: By attempt, the bin that each empty bin borrows from.
 _DONORS = np.random.default_rng(11).integers(0, SLOTS, (16 * SLOTS, SLOTS))
 
@@ -97,35 +99,77 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(sets)
 
 
-def _first_pairs(crowded: DataFrame) -> DataFrame:
-    """Each bucket's members with three centres: the best connected, the first, and a random one."""
+def _centres(crowded: DataFrame) -> DataFrame:
+    """Three centres of each bucket: the best connected member, the first, and a random one."""
     chosen = [
         F.max_by("id", F.struct("weight", -F.col("id"))),
         F.min("id"),
         F.min_by("id", F.xxhash64("id")),
     ]
-    centres = crowded.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("centres"))
-    return crowded.join(centres, "bucket").select("id", F.explode("centres").alias("centre")).where("id != centre")
-
-
-def _next_pairs(crowded: DataFrame, components: DataFrame, turn: int) -> DataFrame:
-    """Members that are still apart from their bucket's main component, as centres for the members of others."""
-    labelled = crowded.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = labelled.groupBy("bucket").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"), F.max_by("component", F.struct("weight", -F.col("id"))).alias("main")
-    ).where("least < most")
-    apart = saved(labelled.join(split, "bucket").select("bucket", "id", "component", "main"), "buckets")
-    member = F.struct("id", "component")
-    chosen = [F.min_by(member, F.xxhash64("id", F.lit(turn * CENTRES + i))) for i in range(CENTRES)]
-    centres = apart.where("component != main").groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("centres"))
+    return crowded.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("centres"))
+
+
+def _blocks(others: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, dealt so that any two of a bucket share a pair of blocks.
+
+    ``others`` are the members that were no centres. Buckets with the same ones count once.
+    """
+    labelled = others.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = (
+        labelled.groupBy("bucket")
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
+        .where("least < most")
+        .groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
+        .select("bucket", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    )
     return (
-        apart.join(centres, "bucket")
-        .select("id", "component", F.explode("centres").alias("centre"))
-        .where("component != centre.component")
-        .select("id", F.col("centre.id").alias("centre"))
+        others.join(split, "bucket")
+        .withColumn("own", F.expr("pmod(xxhash64(id, 1), blocks)"))
+        .withColumn("other", F.explode(F.expr("filter(sequence(0L, blocks - 1), b -> b != own or blocks = 1)")))
+        .select("bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "id")
     )
 
 
+def first_reachable(sets: list[np.ndarray], similar: int) -> np.ndarray:
+    """For each set the place of the first one that it reaches over links; every two sets are compared."""
+    sizes = np.array([len(shingles) for shingles in sets])
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles of one set only add nothing to what two sets share.
+    common = counts > 1
+    inside = common[columns]
+    rows, columns = np.repeat(np.arange(len(sets)), sizes)[inside], (np.cumsum(common) - 1)[columns[inside]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for at in range(0, int(common.sum()), _AT_ONCE):
+        a, b = np.searchsorted(columns, [at, at + _AT_ONCE])
+        present = np.zeros((len(sets), _AT_ONCE), dtype=np.float32)
+        present[rows[a:b], columns[a:b] - at] = 1
+        shared += present @ present.T
+    one, other = np.nonzero(100 * shared >= similar * (sizes[:, None] + sizes - shared))
+    labels = np.arange(len(sets))
+    while True:
+        least = labels.copy()
+        np.minimum.at(least, one, labels[other])
+        if (least == labels).all():
+            return labels
+        labels = least
+
+
+def _compared(members: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """Links that join what is similar among the members of each pair of blocks."""
+
+    def links(group: pa.Table) -> pa.Table:
+        ids = group.column("id").to_numpy()
+        shingles = group.column("shingles").combine_chunks()
+        ends = shingles.offsets.to_numpy()
+        found = first_reachable(np.split(shingles.values.to_numpy(), ends[1:-1]), similar)
+        pairs = np.unique(np.sort(np.stack([ids, ids[found]]), axis=0), axis=1)
+        return pa.table(list(pairs[:, pairs[0] < pairs[1]]), ["a", "b"])
+
+    return members.join(sets.withColumnRenamed("doc_id", "id"), "id").groupBy("bucket", "one", "two").applyInArrow(links, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     shared = F.size(F.array_intersect("left", "right"))
@@ -170,19 +214,13 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
         ),
         "sets",
     )
-    links, components, tried = None, None, None
-    for turn in count():
-        pairs = _first_pairs(crowded) if components is None else _next_pairs(crowded, components, turn)
-        pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-        pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = saved(_confirmed(pairs, sets, similar), "found")
-        fresh = not found.isEmpty()
-        if fresh or components is None:
-            links = found if links is None else links.union(found)
-            components = connected_components(links)
-        if not fresh:
-            break
-        tried = pairs if tried is None else tried.union(pairs)
+    members = saved(crowded.join(_centres(crowded), "bucket"), "buckets")
+    pairs = members.select("id", F.explode("centres").alias("centre")).where("id != centre")
+    pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    links = saved(_confirmed(pairs, sets, similar), "found")
+    others = members.where(~F.array_contains("centres", F.col("id"))).select("bucket", "id")
+    found = saved(_compared(_blocks(others, connected_components(links)), sets, similar), "found")
+    components = connected_components(links.union(found))
     owners = classes.join(components, "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
     return (
         sketches.join(owners, key, "left")

@@ -102,6 +102,27 @@ def test_near_duplicates_match_all_pairs(spark, documents):
     assert near_dedup.near_duplicates(empty(documents)).count() == 0
 
 
+def test_near_duplicates_among_letters_that_are_almost_as_alike(spark, monkeypatch):
+    """Form letters (made up for the test) share every bucket, but only those that share three names are alike enough."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 30)
+    form = prose(600).split()
+
+    def letter(i: int) -> str:
+        words = list(form)
+        for k in range(12):
+            words[50 * k + 20] = f"name{i // 2 if k < 3 else i}x{k}"
+        return " ".join(words)
+
+    found = by_id(near_dedup.near_duplicates(spark.createDataFrame([(i, letter(i)) for i in range(80)], "doc_id long, text string"), similar=85))
+    assert {i: r.component_id for i, r in found.items()} == {i: i - i % 2 for i in range(80)}
+
+
+def test_sets_are_compared_over_all_their_members(monkeypatch):
+    monkeypatch.setattr(near_dedup, "_AT_ONCE", 7)
+    sets = [np.arange(a, a + 20, dtype=np.int64) for a in (0, 100, 2, 4, 101, 50)]
+    assert near_dedup.first_reachable(sets, 80).tolist() == [0, 1, 0, 0, 1, 5]
+
+
 def test_repeated_bytes_match_a_count_of_all_strings(documents):
     rows = [(r.text or "").encode() for r in documents.collect()]
     seen: dict[bytes, int] = {}
