@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.llm import near_dedup, packing, quality, repeats
 from fareline.llm.scratch import saved
@@ -23,9 +24,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    copies = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the row with the smallest doc_id of each group of near copies.
+
+    Rows are told apart by a number of their own, so that of repeated rows and
+    of copies without doc_id one stays as well.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    groups = near_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    order = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")
+    first = (
+        groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", order.alias("order")), "row")
+        .groupBy("component_id").agg(F.min("order").alias("order"))
+        .select("order.row")
+    )
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fareline.llm import bpe, fingerprints, html_text, near_dedup, nearest, packing, quality, repeats, token_counts, warc
 from fareline.llm.word_ids import tokenizer, tokenizer_file
 
@@ -144,6 +145,14 @@ def test_repeated_bytes_match_a_count_of_all_strings(documents):
     assert repeats.without_repeats(empty(documents)).count() == 0
 
 
+def test_one_row_of_each_group_keeps_its_text(spark):
+    clean, other = prose(120), prose(120)
+    rows = [(5, clean), (5, clean), (None, clean), (3, other), (None, PASSAGE), (None, PASSAGE), (8, None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    found = corpus_pipeline.remove_repeated_passages(spark, kept, "").collect()
+    assert {(r.doc_id, r.text) for r in found} == {(5, clean), (3, other), (None, PASSAGE), (8, None)} and len(found) == 4
+
+
 def test_fingerprints_follow_the_next_document(documents):
     found = fingerprints.fingerprints(documents.where("doc_id is not null").dropDuplicates(["doc_id"]))
     rows = by_id(found)
