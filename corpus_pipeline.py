@@ -17,6 +17,10 @@ from fareline.llm import near_dedup, packing, quality, repeats
 from fareline.llm.scratch import saved
 from fareline.llm.word_ids import tokenizer_file
 
+#: Words of a passage that may not repeat, the bytes that so many words have at least, and a sampled prefix within them.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES, SAMPLED_BYTES = 2 * PASSAGE_WORDS - 1, 40
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -41,8 +45,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take passages out of the texts that occur more than once."""
-    return repeats.without_repeats(docs)
+    """Take passages of over 50 words out of the texts that occur more than once."""
+    return repeats.without_repeats(docs, PASSAGE_BYTES, SAMPLED_BYTES, PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -83,6 +83,17 @@ def covered(starts: list[tuple[int, int]], length: int) -> list[tuple[int, int]]
     return runs
 
 
+def passages(data: bytes, starts: list[tuple[int, int]], length: int, words: int) -> list[tuple[int, int]]:
+    """The given ranges of string starts, joined where they adjoin, if they cover ``words`` words or LENGTH bytes."""
+    runs: list[tuple[int, int]] = []
+    for first, last in sorted(starts):
+        if runs and first <= runs[-1][1] + 1:
+            runs[-1] = runs[-1][0], max(runs[-1][1], last)
+        else:
+            runs.append((first, last))
+    return [(a, b) for a, b in runs if b + length - a >= LENGTH or len(data[a : b + length].split()) >= words]
+
+
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     """Rows of equally long arrays (or numbers to repeat) as columns of longs."""
     columns = []
@@ -93,11 +104,12 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names)
 
 
-def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED) -> DataFrame:
+def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED, words: int = 0) -> DataFrame:
     """The documents that hold repeated strings, without them.
 
     A byte is removed if a string of ``length`` bytes that starts anywhere else
-    too, in the same document or another, covers it. ``documents`` needs doc_id
+    too, in the same document or another, covers it. With ``words``, shorter
+    passages than that stay, unless they have LENGTH bytes. ``documents`` needs doc_id
     and text; other columns are ignored. Returns id and mark (which name the
     row, see ``named``), doc_id, n_bytes, n_removed, n_spans, kept (the bytes
     left) and rest (the text left, without signs cut in two), only for documents
@@ -134,7 +146,8 @@ def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED)
             out = []
             for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
                 starts = [(s["first"], s["last"]) for s in row["stretches"] if s["whole"]]
-                runs = covered([*starts, *((s, s) for s in row["starts"] or ())], length)
+                starts += [(s, s) for s in row["starts"] or ()]
+                runs = covered(passages(row["text"], starts, length, words), length)
                 if runs:
                     edges = [0, *(edge for run in runs for edge in run), len(row["text"])]
                     pieces = [row["text"][a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
@@ -191,12 +204,12 @@ def named(documents: DataFrame) -> DataFrame:
     )
 
 
-def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED, words: int = 0) -> DataFrame:
     """``documents`` with repeated strings taken out of text, and n_chars following it.
 
     Every row and column stays; a text that is repeated as a whole becomes empty.
     """
-    lost = repeats(documents, length).select(*_KEY, "rest").dropDuplicates(_KEY)
+    lost = repeats(documents, length, sampled, words).select(*_KEY, "rest").dropDuplicates(_KEY)
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id"), F.col("text"))
     keyed = rows.select("row", *[column.alias(name) for name, column in _keys().items()])
     text = F.coalesce("rest", "row.text")

@@ -153,6 +153,15 @@ def test_one_row_of_each_group_keeps_its_text(spark):
     assert {(r.doc_id, r.text) for r in found} == {(5, clean), (3, other), (None, PASSAGE), (8, None)} and len(found) == 4
 
 
+def test_passages_of_over_50_words_are_removed_whatever_their_bytes(spark):
+    short, long, few = " ".join("abcdefghijklmnopq" * 3), " ".join(f"w{i:03}" for i in range(51)), " ".join(f"v{i:04}" for i in range(40))
+    texts = [f"<{i}> {short} <{i}> {long} <{i}> {few} <{i}>" for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(corpus_pipeline.remove_repeated_passages(spark, docs, ""))
+    for i in range(3):
+        assert "a b c" not in found[i].text and "w0" not in found[i].text and few in found[i].text
+
+
 def test_fingerprints_follow_the_next_document(documents):
     found = fingerprints.fingerprints(documents.where("doc_id is not null").dropDuplicates(["doc_id"]))
     rows = by_id(found)
