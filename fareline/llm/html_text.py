@@ -43,6 +43,8 @@ BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption f
 RAW = frozenset("script style noscript template title textarea iframe svg object".split())
 #: Elements that are never part of an article.
 OUTSIDE = frozenset("nav aside footer form button select label dialog menu head".split())
+#: Elements that hold the article whatever their class, id or role says.
+INSIDE = frozenset("html body main article".split())
 #: Words in class, id and role that name menus, adverts, notices, comments and the like.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice "
@@ -63,21 +65,30 @@ class Block(NamedTuple):
 def _label(name: str, attributes: str) -> tuple[str, bool]:
     """An element's name with its classes, and whether it lies outside any article."""
     words = [w.lower() for found in _NAMES.findall(attributes) for w in _PARTS.findall("".join(found))]
-    return ".".join([name, *words]), name in OUTSIDE or not OUTSIDE_NAMES.isdisjoint(words)
+    return ".".join([name, *words]), name not in INSIDE and (name in OUTSIDE or not OUTSIDE_NAMES.isdisjoint(words))
 
 
 def blocks(html: str) -> list[Block]:
-    """The blocks of text of a page that may belong to an article, in page order."""
-    found: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []
+    """The blocks of text of a page that may belong to an article, in page order.
+
+    A form, or an element whose class, id or role names it as outside, counts as
+    such only if it doesn't hold most of the page's text.
+    """
+    found: list[tuple[Block, list[int]]] = []
+    #: Each open element's name, label, and place in ``held`` if it is named as outside.
+    stack: list[tuple[str, str, int | None]] = []
+    held: list[float] = []
     pieces: list[str] = []
     light, heading = False, False
 
     def close() -> None:
         text = " ".join("".join(pieces).split())
         pieces.clear()
-        if text and not light and not any(outside for *_, outside in stack):
-            found.append(Block(tuple(label for _, label, _ in stack), text, heading))
+        if text and not light:
+            named = [place for *_, place in stack if place is not None]
+            for place in named:
+                held[place] += len(text)
+            found.append((Block(tuple(label for _, label, _ in stack), text, heading), named))
 
     at = 0
     while tag := _TAG.search(html, at):
@@ -96,13 +107,17 @@ def blocks(html: str) -> list[Block]:
                 light = outside and not tag[1]
             elif not tag[1]:
                 within = any(n == "article" for n, *_ in stack)
-                stack.append((name, label, outside or "header" in label.split(".") and not within))
+                outside = outside or name not in INSIDE and "header" in label.split(".") and not within
+                stack.append((name, label, len(held) if outside else None))
+                if outside:
+                    held.append(float("-inf") if name in OUTSIDE and name != "form" else 0)
             else:
                 opened = [i for i, (n, *_) in enumerate(stack) if n == name]
                 del stack[opened[-1] if opened else len(stack) :]
     pieces.append(unescape(html[at:]))
     close()
-    return found
+    most = MOST_TEXT * sum(len(block.text) for block, _ in found)
+    return [block for block, named in found if all(held[place] >= most for place in named)]
 
 
 def _mark(*parts: object) -> int:

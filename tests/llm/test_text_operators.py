@@ -213,6 +213,12 @@ def test_article_text_without_what_surrounds_it(spark):
     assert found[50] == "" and found[51] == "alone"
 
 
+@pytest.mark.parametrize("around", ['body class="has-sidebar"', 'div id="content-sidebar-wrap"', "form", 'main class="header-menu"'])
+def test_names_do_not_hide_the_container_of_the_article(around):
+    page = f'<{around}><h1>Title</h1><p>{BASE}</p><div class="sidebar">Links</div></{around.split()[0]}><div class="cookie">We use</div>'
+    assert [b.text for b in html_text.blocks(page)] == ["Title", BASE]
+
+
 def test_quality_rules_separate_held_out_documents(spark):
     rows = [(i, prose(60) if i % 2 else " ".join(w.upper() + "!!" for w in prose(60).split())) for i in range(600)]
     documents = spark.createDataFrame([*rows, (700, None), (701, "")], "doc_id long, text string")
