@@ -5,8 +5,8 @@ the repeated texts, occur in the same pattern over the pages: tokens with equal
 occurrence vectors form a class. Vectors are kept as fingerprints that combine
 page by page, so a host with very many pages is never gathered. Classes that
 cover nearly all pages are nested by their paths into the host's template,
-which tells the container of the article and the texts that repeat on every
-page. What fills the remaining slots is the article.
+which tells the container of the article and the texts around it that repeat on
+every page. All that the container holds is the article. Equal pages count once.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from fareline.llm.scratch import saved
 
-#: Share of a host's pages that a template token occurs on, and the pages from which repeated texts count as template.
-COVERED, ENOUGH_PAGES = 0.9, 10
+#: Share of a host's pages that a template token occurs on.
+COVERED = 0.9
 #: Share of the text that the article's container holds at least.
 MOST_TEXT = 0.8
 
@@ -132,7 +132,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.to_pylist():
             count, chars, headings = Counter(), Counter(), Counter()
             for block in blocks(page["html"]):
-                count[f"={_mark(block.text)}"] += 1
+                count[f"={_mark(block.text)} {'/'.join(block.path)}"] += 1
                 for depth in range(1, len(block.path) + 1):
                     path = "/".join(block.path[:depth])
                     count[path] = 1
@@ -155,15 +155,13 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def template(tokens: pd.DataFrame) -> pd.DataFrame:
-    """A host's template from its tokens: the path of the article's container, and the texts on every page.
+    """A host's template from its tokens: the path of the article's container, and the texts on every page outside it.
 
     Classes are taken by size. A container takes the article's place if it lies
     within the one found so far, holds nearly all its text and its headings, and
     occurs with the classes around it.
     """
-    pages = int(tokens.loc[tokens["token"] == "", "pages"].iloc[0])
     constant = tokens["token"].str.startswith("=")
-    texts = [int(t[1:]) for t in tokens.loc[constant, "token"]] if pages >= ENOUGH_PAGES else []
     paths = tokens[~constant & (tokens["token"] != "")]
     sizes = paths.groupby("vector")["token"].transform("size")
     paths = paths.assign(size=sizes, depth=paths["token"].str.count("/")).sort_values(["depth", "size", "token"], ascending=[True, False, True])
@@ -173,12 +171,18 @@ def template(tokens: pd.DataFrame) -> pd.DataFrame:
         last = "" if main is None else main.token.rpartition("/")[2].partition(".")[0]
         if inside and last != "article" and (main is None or row.chars >= MOST_TEXT * main.chars and row.headings == main.headings):
             main = row
+    within, around = set(), set()
+    for token in tokens.loc[constant, "token"]:
+        text, _, path = token[1:].partition(" ")
+        (within if main is None or f"{path}/".startswith(f"{main.token}/") else around).add(int(text))
+    texts = sorted(around - within)
     return pd.DataFrame({"host": [tokens["host"].iloc[0]], "main": ["" if main is None else main.token], "repeated": [texts]})
 
 
 def templates(pages: DataFrame) -> DataFrame:
     """The template of each host of ``pages`` (host, page_id, html): host, main and repeated."""
-    tokens = pages.mapInArrow(
+    different = pages.withColumn("content", F.xxhash64("html")).dropDuplicates(["host", "content"]).drop("content")
+    tokens = different.mapInArrow(
         _tokens, "host string, token string, pages long, n long, chars long, headings long, vector long"
     ).groupBy("host", "token").agg(
         *[F.sum(c).alias(c) for c in ("pages", "n", "chars", "headings")], F.bit_xor("vector").alias("vector")
@@ -190,11 +194,11 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def extracted(html: str, main: str, repeated: frozenset[int]) -> str:
-    """The text of a page's blocks in the main container, without repeated ones; all blocks if it lacks the container."""
+    """The text of a page's blocks in the main container; if it lacks the container, of all blocks but repeated ones."""
     found = blocks(html)
     path = tuple(main.split("/"))
     inside = [b for b in found if b.path[: len(path)] == path]
-    return "\n".join(b.text for b in inside or found if not repeated or _mark(b.text) not in repeated)
+    return "\n".join(b.text for b in inside or [b for b in found if not repeated or _mark(b.text) not in repeated])
 
 
 def main_text(pages: DataFrame) -> DataFrame:

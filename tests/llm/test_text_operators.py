@@ -209,10 +209,19 @@ def test_article_text_without_what_surrounds_it(spark):
 
     rows = [(i, f"https://h/{i}", page(i)) for i in range(12)] + [(50, None, None), (51, "bad url", "<p>alone</p>")]
     found = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[3] == "Title 3 & more\nOne two three 3"
+    assert found[3] == "Title 3 & more\nOne two three 3\nSeen on all pages"
     assert found[50] == "" and found[51] == "alone"
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    article = f"<div><h1>Title</h1><p>{BASE}</p></div>"
+    rows = [(i, "https://same/a", article) for i in range(12)]
+    rows += [(20 + i, f"https://mirror/{i}", f"{article}<!-- {i} -->") for i in range(12)]
+    rows += [(40 + i, "https://plain/a", f"<p>{BASE}") for i in range(12)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found if r.page_id < 40} == {f"Title\n{BASE}"} and {r.text for r in found if r.page_id >= 40} == {BASE}
+
+
 @pytest.mark.parametrize("around", ['body class="has-sidebar"', 'div id="content-sidebar-wrap"', "form", 'main class="header-menu"'])
 def test_names_do_not_hide_the_container_of_the_article(around):
     page = f'<{around}><h1>Title</h1><p>{BASE}</p><div class="sidebar">Links</div></{around.split()[0]}><div class="cookie">We use</div>'
