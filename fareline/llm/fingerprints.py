@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fareline.llm.hashing import BYTE_VALUE, CHUNK, prefix_sums, stretch_hashes
 from fareline.llm.scratch import saved
 
-SHINGLE, PERMUTATIONS, BAND = 12, 128, 8
+SHINGLE, PERMUTATIONS, BAND = 12, 128, 4
 _RANDOM = np.random.default_rng(5)
 #: Permutation i takes a 32-bit hash x to FACTORS[i] * x + SHIFTS[i] modulo 2**32; odd factors make it one to one.
 FACTORS = _RANDOM.integers(0, 2**31, (PERMUTATIONS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -156,30 +156,36 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_copies(documents: DataFrame, similar: float = 0.8) -> DataFrame:
-    """Documents whose shingles are at least ``similar`` to those of the first one in a common band.
+    """Pairs of documents whose shingles are at least ``similar``.
 
-    Fingerprints are joined band by band: each document meets the smallest
-    doc_id that shares a band with it, and the Jaccard likeness of the two full
-    shingle sets decides. Returns doc_id, copy_of and jaccard. Texts without
-    shingles and rows without doc_id have no copies.
+    Equal texts are classed first: each names the smallest doc_id among them,
+    which stands for all. Those are joined band by band, every two that share a
+    band, and the Jaccard likeness of the two full shingle sets decides. Returns
+    doc_id, copy_of (the smaller doc_id) and jaccard. Texts without shingles and
+    rows without doc_id have no copies.
     """
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).where(
+        "doc_id is not null and octet_length(text) > 0"
+    )
+    marks = texts.select("doc_id", F.sha2("text", 256).alias("mark"))
+    equal = (
+        marks.join(marks.groupBy("mark").agg(F.min("doc_id").alias("copy_of")), "mark")
+        .where("copy_of < doc_id").select("doc_id", "copy_of", F.lit(1.0).alias("jaccard")).distinct()
+    )
     rows = saved(
-        documents.where("doc_id is not null")
-        .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+        texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
         .mapInArrow(_banded, "doc_id long, bands array<string>, shingles array<long>"),
         "fingerprints",
     )
     banded = rows.select("doc_id", F.explode("bands").alias("band"))
-    pairs = (
-        banded.join(banded.groupBy("band").agg(F.min("doc_id").alias("copy_of")), "band")
-        .where("copy_of < doc_id").select("doc_id", "copy_of").distinct()
-    )
+    pairs = banded.join(banded.toDF("copy_of", "band"), "band").where("copy_of < doc_id").select("doc_id", "copy_of").distinct()
     shared = F.size(F.array_intersect("one", "other"))
     return (
         pairs.join(rows.select("doc_id", F.col("shingles").alias("one")), "doc_id")
         .join(rows.select(F.col("doc_id").alias("copy_of"), F.col("shingles").alias("other")), "copy_of")
         .select("doc_id", "copy_of", (shared / (F.size("one") + F.size("other") - shared)).alias("jaccard"))
         .where(F.col("jaccard") >= similar)
+        .union(equal)
     )
 
 

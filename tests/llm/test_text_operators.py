@@ -174,6 +174,19 @@ def test_fingerprints_follow_the_next_document(documents):
     assert (7, 6) in {(r.doc_id, r.copy_of) for r in fingerprints.near_copies(documents).collect()}
 
 
+def test_near_copies_match_all_pairs_among_letters_of_one_form(spark):
+    form, texts = prose(600).split(), []
+    for i in range(40):
+        words = list(form)
+        for k in range(22):
+            words[27 * k + 5] = f"n{i // 2 if k < 8 else i}x{k}"
+        texts.append(" ".join(words))
+    sets = [{t[j : j + 12] for j in range(len(t) - 11)} for t in (text.encode() for text in texts)]
+    expected = {(a, b) for a in range(40) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    found = fingerprints.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.copy_of) for r in found} == expected and len(expected) >= 20
+
+
 def test_nearest_vectors_match_all_products(spark):
     random_rows = np.random.default_rng(1).normal(0, 0.2, (300, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(random_rows)] + [(300, rows_copy := random_rows[7].tolist()), (301, rows_copy)]
