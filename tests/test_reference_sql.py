@@ -119,7 +119,8 @@ def test_period_filter_prunes_silver_partitions(spark, edge_rows, scratch):
     bronze, _ = pipeline.build_bronze(spark, edge_rows, f"{scratch}/bronze")
     silver, _ = pipeline.build_silver(spark, bronze, f"{scratch}/silver")
     plan = _plan(filter_file_period(silver, "2023", "02"))
-    assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan
+    pruned = [line for line in plan.splitlines() if line.startswith("PartitionFilters")][0]
+    assert "year" in pruned and "month" in pruned
     assert filter_file_period(silver, "2023", "02").count() == 9
 
 
