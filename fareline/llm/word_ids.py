@@ -15,14 +15,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fareline.llm.hashing import BYTE_VALUE, CHUNK, prefix_sums, stretch_hashes
 
 #: Rows of numbers of different lengths: all numbers in one array, and the bounds of the rows in it.
 Ragged = tuple[np.ndarray, np.ndarray]
-#: Texts that a task cuts into words together.
-TOGETHER = 2000
+#: Texts that a task cuts into words together, and the bytes that they have at most unless one alone is longer.
+TOGETHER, TOGETHER_BYTES = 2000, 2 << 20
 #: Distinct words that a task remembers between batches.
 REMEMBERED = 1_000_000
 #: Words, or lines of them, that are merged in one call; and the letter that stands for a space in byte-level tokens.
@@ -68,10 +69,15 @@ def gathered(table: Ragged, rows: np.ndarray) -> np.ndarray:
 
 
 def portions(batches: Iterator[pa.RecordBatch], size: int = TOGETHER) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of at most ``size`` rows, which bounds what a task holds at once."""
+    """The batches in slices of at most ``size`` rows and of bounded bytes of ``text``, which bounds what a task holds at once."""
     for batch in batches:
-        for at in range(0, batch.num_rows, size):
-            yield batch.slice(at, size)
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        ends, at = np.cumsum(sizes, dtype=np.int64), 0
+        while at < batch.num_rows:
+            most = int(np.searchsorted(ends, ends[at] - sizes[at] + TOGETHER_BYTES, side="right"))
+            upto = max(at + 1, min(at + size, most))
+            yield batch.slice(at, upto - at)
+            at = upto
 
 
 def before_words(raw: np.ndarray) -> np.ndarray:

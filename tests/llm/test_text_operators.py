@@ -251,3 +251,15 @@ def test_quality_rules_separate_held_out_documents(spark):
     assert len(found) == 602 and all(0 <= r.score <= 1 for r in found)
     assert quality.good_documents(documents, labels).where("doc_id < 600").count() == 300
     assert {r.score for r in quality.scored(documents, labels.where("doc_id < 0")).collect()} == {0.5}
+
+
+def test_texts_over_a_megabyte_are_encoded_whole(spark):
+    """Portions are bounded in bytes, but a text that is longer than one stays whole."""
+    model = tokenizer_file("byte_bpe_50k.json")
+    texts = {1: prose(30), 2: prose(450_000), 3: prose(10), 4: None, 5: prose(250_000)}
+    library = tokenizer(open(model, encoding="utf-8").read())
+    found = by_id(bpe.decode(bpe.encode(spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1), model), model))
+    assert len(texts[2].encode()) > 2 << 20
+    for i, text in texts.items():
+        assert np.frombuffer(found[i].ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
+        assert found[i].text == (text or "")
