@@ -17,13 +17,12 @@ from fareline.llm import near_dedup, packing, quality, repeats
 from fareline.llm.scratch import saved
 from fareline.llm.word_ids import tokenizer_file
 
-#: Words of a passage that may not repeat, the bytes that so many words have at least, and a sampled prefix within them.
-PASSAGE_WORDS = 51
-PASSAGE_BYTES, SAMPLED_BYTES = 2 * PASSAGE_WORDS - 1, 40
+#: Words of a passage that may not repeat, and of a sampled prefix within it.
+PASSAGE, SAMPLED = 51, 16
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop the rows whose text the quality classifier rejects; a null or empty text is scored like any other."""
     return quality.good_documents(docs, spark.read.parquet(f"{tables}/labels.parquet"))
 
 
@@ -45,12 +44,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take passages of over 50 words out of the texts that occur more than once."""
-    return repeats.without_repeats(docs, PASSAGE_BYTES, SAMPLED_BYTES, PASSAGE_WORDS)
+    """Take passages of over 50 words out of the texts that occur more than once.
+
+    Every row stays. A null or empty text stays as it is; one that is repeated
+    as a whole becomes empty.
+    """
+    return repeats.without_repeats(docs, PASSAGE, SAMPLED, words=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pack the documents' ids into training sequences."""
+    """Pack the documents' ids into training sequences; a null or empty text is a separator alone."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
 

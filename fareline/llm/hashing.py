@@ -54,8 +54,8 @@ def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
-def word_hashes(data: bytes) -> np.ndarray:
-    """One hash per word of UTF-8 ``data``, A-Z lower-cased, split at ASCII white space."""
+def word_hashes(data: bytes, values: np.ndarray = LOWER_VALUE) -> np.ndarray:
+    """One hash per word of UTF-8 ``data``, split at ASCII white space; A-Z count as lower case, unless ``values`` tells them apart."""
     found, at = [], 0
     raw = np.frombuffer(data, dtype=np.uint8)
     while at < len(raw):
@@ -71,11 +71,17 @@ def word_hashes(data: bytes) -> np.ndarray:
         inside[1:-1] = ~IS_SPACE[part]
         edges = np.flatnonzero(np.diff(inside))
         if len(edges):
-            found.append(stretch_hashes(prefix_sums(LOWER_VALUE[part]), edges[::2], edges[1::2]))
+            found.append(stretch_hashes(prefix_sums(values[part]), edges[::2], edges[1::2]))
         at += len(part)
     return np.concatenate(found) if found else np.empty(0, dtype=np.uint64)
 
 
+def word_starts(data: bytes) -> np.ndarray:
+    """The first byte of each word of ``data``."""
+    spaces = IS_SPACE[np.frombuffer(data, dtype=np.uint8)]
+    return np.flatnonzero(~spaces & np.append(True, spaces[:-1])) if len(spaces) else np.empty(0, dtype=np.int64)
+
+
 def _runs(words: np.ndarray, n: int) -> np.ndarray:
     """One hash per run of ``n`` words."""
     size = max(len(words) - n + 1, 0)

@@ -62,11 +62,11 @@ def statistics() -> dict[str, Column]:
     }
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of each document; a null text counts as empty."""
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+def measured(documents: DataFrame, *kept: Column) -> DataFrame:
+    """``doc_id`` and the statistics of each document, after the ``kept`` columns; a null text counts as empty."""
+    rows = documents.select(*kept, F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("words", F.filter(F.split("text", r"\s+"), lambda w: w != ""))
-    return rows.select("doc_id", *[column.alias(name) for name, column in statistics().items()])
+    return rows.select(*rows.columns[: len(kept)], "doc_id", *[column.alias(name) for name, column in statistics().items()])
 
 
 def holds(rule: Rule, values: np.ndarray) -> np.ndarray:
@@ -171,9 +171,9 @@ def scored(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that the classifier learned from ``labels`` does not reject; rows without doc_id stay."""
-    rejected = scored(documents, labels).where("predicted = 0").select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    """The rows of ``documents`` that the classifier learned from ``labels`` does not reject, each judged by its own text."""
+    measures = saved(measured(documents, F.struct("*").alias("document")), "statistics")
+    return measures.where(compiled(learned(measures, labels)) >= KEPT_FROM).select("document.*")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Long byte strings that occur more than once in a corpus.
+"""Long strings of bytes, or of words, that occur more than once in a corpus.
 
 The search follows the difference-cover way of suffix sorting. Only a sample of
 all suffixes is named at first. The sample is chosen by content, so that equal
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.hashing import BYTE_VALUE, prefix_sums, stretch_hashes
+from fareline.llm.hashing import BYTE_VALUE, prefix_sums, stretch_hashes, word_hashes, word_starts
 from fareline.llm.scratch import saved
 
 #: Bytes of a string that counts as repeated, and of a sampled prefix within it.
@@ -36,22 +36,30 @@ _PLACE = np.uint64((1 << 24) - 1)
 _KEY = ["id", "mark"]
 
 
-def parts(data: bytes, length: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """The starts of all strings of ``length`` bytes, part by part: first start, how many, and prefix sums."""
-    raw = np.frombuffer(data, dtype=np.uint8)
-    for at in range(0, len(raw) - length + 1, AT_ONCE):
-        n = min(AT_ONCE, len(raw) - length + 1 - at)
-        yield at, n, prefix_sums(BYTE_VALUE[raw[at : at + n + length - 1]])
+def units(data: bytes, words: bool = False) -> np.ndarray:
+    """What strings are made of: the bytes of a text, or one hash per word."""
+    return word_hashes(data, BYTE_VALUE) if words else np.frombuffer(data, dtype=np.uint8)
 
 
-def samples(data: bytes, length: int = LENGTH, sampled: int = SAMPLED) -> list[tuple[np.ndarray, ...]]:
+def _sums(part: np.ndarray) -> np.ndarray:
+    return prefix_sums(BYTE_VALUE[part] if part.dtype == np.uint8 else part)
+
+
+def parts(text: np.ndarray, length: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The starts of all strings of ``length`` units, part by part: first start, how many, and prefix sums."""
+    for at in range(0, len(text) - length + 1, AT_ONCE):
+        n = min(AT_ONCE, len(text) - length + 1 - at)
+        yield at, n, _sums(text[at : at + n + length - 1])
+
+
+def samples(text: np.ndarray, length: int = LENGTH, sampled: int = SAMPLED) -> list[tuple[np.ndarray, ...]]:
     """The samples of a text, as arrays of name, name of the whole stretch, and first and last string start.
 
     Of the prefixes within a string the one with the smallest hash is its
     sample, the first of equal ones.
     """
     found = []
-    for at, n, sums in parts(data, length):
+    for at, n, sums in parts(text, length):
         starts = np.arange(len(sums) - sampled)
         hashes = stretch_hashes(sums, starts, starts + sampled)
         keys, width = (hashes & ~_PLACE) | starts.astype(np.uint64), length - sampled + 1
@@ -65,15 +73,15 @@ def samples(data: bytes, length: int = LENGTH, sampled: int = SAMPLED) -> list[t
     return found
 
 
-def string_names(data: bytes, first: int, last: int, length: int) -> np.ndarray:
+def string_names(text: np.ndarray, first: int, last: int, length: int) -> np.ndarray:
     """The names of the strings that start from ``first`` to ``last``."""
-    sums = prefix_sums(BYTE_VALUE[np.frombuffer(data[first : last + length], dtype=np.uint8)])
+    sums = _sums(text[first : last + length])
     starts = np.arange(last - first + 1)
     return stretch_hashes(sums, starts, starts + length)
 
 
 def covered(starts: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
-    """The maximal runs of bytes covered by strings that start in the given closed ranges."""
+    """The maximal runs of units covered by strings that start in the given closed ranges."""
     runs: list[tuple[int, int]] = []
     for first, last in sorted(starts):
         if runs and first <= runs[-1][1]:
@@ -83,15 +91,10 @@ def covered(starts: list[tuple[int, int]], length: int) -> list[tuple[int, int]]
     return runs
 
 
-def passages(data: bytes, starts: list[tuple[int, int]], length: int, words: int) -> list[tuple[int, int]]:
-    """The given ranges of string starts, joined where they adjoin, if they cover ``words`` words or LENGTH bytes."""
-    runs: list[tuple[int, int]] = []
-    for first, last in sorted(starts):
-        if runs and first <= runs[-1][1] + 1:
-            runs[-1] = runs[-1][0], max(runs[-1][1], last)
-        else:
-            runs.append((first, last))
-    return [(a, b) for a, b in runs if b + length - a >= LENGTH or len(data[a : b + length].split()) >= words]
+def in_bytes(data: bytes, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs of words as runs of bytes, each with the white space up to the next word."""
+    starts = np.append(word_starts(data), len(data))
+    return [(int(starts[a]), int(starts[b])) for a, b in runs]
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -104,13 +107,13 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names)
 
 
-def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED, words: int = 0) -> DataFrame:
+def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED, words: bool = False) -> DataFrame:
     """The documents that hold repeated strings, without them.
 
     A byte is removed if a string of ``length`` bytes that starts anywhere else
-    too, in the same document or another, covers it. With ``words``, shorter
-    passages than that stay, unless they have LENGTH bytes. ``documents`` needs doc_id
-    and text; other columns are ignored. Returns id and mark (which name the
+    too, in the same document or another, covers it. With ``words``, strings are
+    ``length`` words, between which white space may differ. ``documents`` needs
+    doc_id and text; other columns are ignored. Returns id and mark (which name the
     row, see ``named``), doc_id, n_bytes, n_removed, n_spans, kept (the bytes
     left) and rest (the text left, without signs cut in two), only for documents
     that lose bytes. Null texts count as empty. Of repeated rows each loses what
@@ -123,7 +126,7 @@ def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED,
             rows = [
                 (key.as_py(), mark.as_py(), *found)
                 for key, mark, text in zip(*(batch.column(c) for c in (*_KEY, "text")), strict=True)
-                for found in samples(text.as_py(), length, sampled)
+                for found in samples(units(text.as_py(), words), length, sampled)
             ]
             yield _batch(rows, names)
 
@@ -131,7 +134,7 @@ def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED,
         for batch in batches:
             rows, size = [], 0
             for key, mark, text, stretches in zip(*(batch.column(c) for c in (*_KEY, "text", "stretches")), strict=True):
-                key, mark, data = key.as_py(), mark.as_py(), text.as_py()
+                key, mark, data = key.as_py(), mark.as_py(), units(text.as_py(), words)
                 for s in stretches.as_py():
                     if s["compared"]:
                         rows.append((key, mark, int(not s["whole"]), string_names(data, s["first"], s["last"], length), np.arange(s["first"], s["last"] + 1)))
@@ -147,7 +150,8 @@ def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED,
             for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
                 starts = [(s["first"], s["last"]) for s in row["stretches"] if s["whole"]]
                 starts += [(s, s) for s in row["starts"] or ()]
-                runs = covered(passages(row["text"], starts, length, words), length)
+                runs = covered(starts, length)
+                runs = in_bytes(row["text"], runs) if words else runs
                 if runs:
                     edges = [0, *(edge for run in runs for edge in run), len(row["text"])]
                     pieces = [row["text"][a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
@@ -204,8 +208,8 @@ def named(documents: DataFrame) -> DataFrame:
     )
 
 
-def without_repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED, words: int = 0) -> DataFrame:
-    """``documents`` with repeated strings taken out of text, and n_chars following it.
+def without_repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED, words: bool = False) -> DataFrame:
+    """``documents`` with repeated strings (see ``repeats``) taken out of text, and n_chars following it.
 
     Every row and column stays; a text that is repeated as a whole becomes empty.
     """

@@ -153,13 +153,13 @@ def test_one_row_of_each_group_keeps_its_text(spark):
     assert {(r.doc_id, r.text) for r in found} == {(5, clean), (3, other), (None, PASSAGE), (8, None)} and len(found) == 4
 
 
-def test_passages_of_over_50_words_are_removed_whatever_their_bytes(spark):
+def test_passages_of_over_50_words_are_removed_whatever_their_bytes_and_white_space(spark):
     short, long, few = " ".join("abcdefghijklmnopq" * 3), " ".join(f"w{i:03}" for i in range(51)), " ".join(f"v{i:04}" for i in range(40))
-    texts = [f"<{i}> {short} <{i}> {long} <{i}> {few} <{i}>" for i in range(3)]
+    texts = [f"<{i}> {short} <{i}> {long.replace(' ', ' ' * (i + 1))} <{i}> {few} <{i}>" for i in range(3)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = by_id(corpus_pipeline.remove_repeated_passages(spark, docs, ""))
     for i in range(3):
-        assert "a b c" not in found[i].text and "w0" not in found[i].text and few in found[i].text
+        assert found[i].text == f"<{i}> <{i}> <{i}> {few} <{i}>"
 
 
 def test_fingerprints_follow_the_next_document(documents):
@@ -249,7 +249,12 @@ def test_quality_rules_separate_held_out_documents(spark):
     held_out = [r for r in found if r.held_out and r.doc_id < 600]
     assert len(held_out) > 80 and all(r.predicted == r.doc_id % 2 for r in held_out)
     assert len(found) == 602 and all(0 <= r.score <= 1 for r in found)
-    assert quality.good_documents(documents, labels).where("doc_id < 600").count() == 300
+    # A shared id or none changes nothing for a row: its own text decides.
+    good, bad = rows[1][1], rows[0][1]
+    shared = documents.union(spark.createDataFrame([(1, bad), (None, good), (None, bad)], documents.schema))
+    kept = quality.good_documents(shared, labels)
+    assert kept.columns == documents.columns and kept.where("doc_id < 600").count() == 300
+    assert [r.text for r in kept.where("doc_id is null").collect()] == [good]
     assert {r.score for r in quality.scored(documents, labels.where("doc_id < 0")).collect()} == {0.5}
 
 
