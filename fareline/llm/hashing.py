@@ -54,21 +54,24 @@ def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
-def word_hashes(data: bytes, values: np.ndarray = LOWER_VALUE) -> np.ndarray:
-    """One hash per word of UTF-8 ``data``, split at ASCII white space; A-Z count as lower case, unless ``values`` tells them apart."""
+def word_hashes(data: bytes, values: np.ndarray = LOWER_VALUE, between: np.ndarray = IS_SPACE) -> np.ndarray:
+    """One hash per word of UTF-8 ``data``, split at ASCII white space or the bytes marked in ``between``.
+
+    A-Z count as lower case, unless ``values`` tells them apart.
+    """
     found, at = [], 0
     raw = np.frombuffer(data, dtype=np.uint8)
     while at < len(raw):
         part = raw[at : at + CHUNK]
         if at + CHUNK < len(raw):
-            spaces = np.flatnonzero(IS_SPACE[part])
+            spaces = np.flatnonzero(between[part])
             # A word longer than a chunk is read whole.
             size = spaces[-1] + 1 if len(spaces) else next(
-                (i for i in range(at + CHUNK, len(raw)) if IS_SPACE[raw[i]]), len(raw)
+                (i for i in range(at + CHUNK, len(raw)) if between[raw[i]]), len(raw)
             ) - at
             part = raw[at : at + size]
         inside = np.zeros(len(part) + 2, dtype=np.int8)
-        inside[1:-1] = ~IS_SPACE[part]
+        inside[1:-1] = ~between[part]
         edges = np.flatnonzero(np.diff(inside))
         if len(edges):
             found.append(stretch_hashes(prefix_sums(values[part]), edges[::2], edges[1::2]))
