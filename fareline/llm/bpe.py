@@ -12,7 +12,7 @@ import json
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -59,6 +59,12 @@ def shipped_lexicon(spark: SparkSession, model: str, frequent: list[bytes]) -> s
     return os.path.basename(path)
 
 
+def vocabulary(model_file: str) -> str:
+    """The JSON text that describes a tokenizer."""
+    with open(model_file, encoding="utf-8") as f:
+        return f.read()
+
+
 @lru_cache(maxsize=1)
 def _lexicon(name: str) -> Lexicon:
     return Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
@@ -93,19 +99,15 @@ def decoded(ids: np.ndarray, model: str) -> str:
     return gathered(id_bytes(model), ids).astype(np.uint8).tobytes().decode("utf-8", errors="replace")
 
 
-def encode(documents: DataFrame, model_file: str, frequent: int = FREQUENT) -> DataFrame:
-    """The token ids of each text, as ``ids`` (binary, little-endian unsigned 32-bit).
+Batches = Iterator[pa.RecordBatch]
 
-    Returns doc_id, n_tokens and ids, one row per row of ``documents`` (doc_id,
-    text; other columns are ignored). A null text counts as empty. Nothing is
-    added, cut or padded; special strings inside texts become their token.
-    """
-    with open(model_file, encoding="utf-8") as f:
-        model = f.read()
+
+def _encoder(documents: DataFrame, model: str, frequent: int) -> Callable[[Batches], Batches]:
+    """What turns batches of doc_id and text into doc_id, n_tokens and ids, with a lexicon of the documents' frequent words."""
     special = special_strings(model)
     name = shipped_lexicon(documents.sparkSession, model, frequent_words(documents, special, frequent))
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Batches) -> Batches:
         for batch in portions(batches, 2 * TOGETHER):
             words = Words([text.as_py() or b"" for text in batch.column("text")], before_words, special)
             table = looked_up(_lexicon(name), model, words.distinct(np.arange(len(words.hashes))))
@@ -115,29 +117,52 @@ def encode(documents: DataFrame, model_file: str, frequent: int = FREQUENT) -> D
                 ["doc_id", "n_tokens", "ids"],
             )
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        encoded, "doc_id long, n_tokens long, ids binary"
-    )
+    return encoded
 
 
-def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``encoded`` with the ``text`` of its ``ids``; null ids give a null text."""
-    with open(model_file, encoding="utf-8") as f:
-        model = f.read()
+def _decoder(model: str) -> Callable[[Batches], Batches]:
+    """What adds the text of ``ids`` to batches."""
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def texts(batches: Batches) -> Batches:
+        for batch in portions(batches, column="ids"):
             found = [None if i.as_py() is None else decoded(np.frombuffer(i.as_py(), "<u4"), model) for i in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "text"])
 
+    return texts
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+
+
+def encode(documents: DataFrame, model_file: str, frequent: int = FREQUENT) -> DataFrame:
+    """The token ids of each text, as ``ids`` (binary, little-endian unsigned 32-bit).
+
+    Returns doc_id, n_tokens and ids, one row per row of ``documents`` (doc_id,
+    text; other columns are ignored). A null text counts as empty. Nothing is
+    added, cut or padded; special strings inside texts become their token.
+    """
+    encoded = _encoder(documents, vocabulary(model_file), frequent)
+    return _texts(documents).mapInArrow(encoded, "doc_id long, n_tokens long, ids binary")
+
+
+def decode(encoded: DataFrame, model_file: str) -> DataFrame:
+    """``encoded`` with the ``text`` of its ``ids``; null ids give a null text."""
     kept = encoded.drop("text")
-    return kept.mapInArrow(texts, StructType([*kept.schema, StructField("text", StringType())]))
+    return kept.mapInArrow(_decoder(vocabulary(model_file)), StructType([*kept.schema, StructField("text", StringType())]))
+
+
+def encode_and_decode(documents: DataFrame, model_file: str, frequent: int = FREQUENT) -> DataFrame:
+    """``decode`` of what ``encode`` returns, in one step: a task's worker encodes a few texts and decodes them at once."""
+    model = vocabulary(model_file)
+    encoded, texts = _encoder(documents, model, frequent), _decoder(model)
+    return _texts(documents).mapInArrow(lambda batches: texts(encoded(batches)), "doc_id long, n_tokens long, ids binary, text string")
 
 
 def round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
     model_file = tokenizer_file("byte_bpe_50k.json")
-    both = decode(encode(spark.read.parquet(f"{tables}/documents.parquet"), model_file), model_file)
+    both = encode_and_decode(spark.read.parquet(f"{tables}/documents.parquet"), model_file)
     return both.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
     )

@@ -68,10 +68,10 @@ def gathered(table: Ragged, rows: np.ndarray) -> np.ndarray:
     return flat[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def portions(batches: Iterator[pa.RecordBatch], size: int = TOGETHER) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of at most ``size`` rows and of bounded bytes of ``text``, which bounds what a task holds at once."""
+def portions(batches: Iterator[pa.RecordBatch], size: int = TOGETHER, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``size`` rows and of bounded bytes of ``column``, which bounds what a task holds at once."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends, at = np.cumsum(sizes, dtype=np.int64), 0
         while at < batch.num_rows:
             most = int(np.searchsorted(ends, ends[at] - sizes[at] + TOGETHER_BYTES, side="right"))

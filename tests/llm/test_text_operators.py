@@ -64,6 +64,9 @@ def test_bpe_ids_match_the_library_and_decode_to_the_text(documents):
     for i, text in enumerate(TEXTS):
         assert np.frombuffer(found[i].ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
         assert found[i].text == (text or "")
+    assert {(r.doc_id, r.ids, r.text) for r in bpe.encode_and_decode(documents, model, frequent=50).collect()} == {
+        (r.doc_id, r.ids, r.text) for r in bpe.decode(bpe.encode(documents, model, frequent=50), model).collect()
+    }
     assert bpe.encode(empty(documents), model).count() == 0
 
 
