@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from pyspark.sql import SparkSession
 
-from fareline.operators.quality import quality_report, quality_report_by_file
 from fareline.plans import jobs, pipeline
 
 # Input readers of the jobs module, not jobs themselves.
@@ -39,13 +39,11 @@ def job_names() -> list[str]:
 
 def load_landing(spark: SparkSession, landing_dir: str, out_path: str) -> None:
     """Rebuild all layers from a landing folder and print what was loaded."""
-    pipeline.run_landing_pipeline(spark, landing_dir, out_path)
-    silver = pipeline.read_silver(spark, pipeline.LayerPaths(out_path).silver)
+    loaded = pipeline.load_landing(spark, landing_dir, out_path)
     # One row per landing file.
-    for row in quality_report_by_file(silver).orderBy("source_file").collect():
+    for row in loaded.report.orderBy("source_file").collect():
         print(f"{row['source_file']}: {row['total_rows']} rows, {row['invalid_rows']} invalid")
-    total = quality_report(silver).first()
-    print(f"total: {total['total_rows']} rows, {total['valid_rows']} valid, {total['invalid_rows']} invalid")
+    print("total: {total_rows} rows, {valid_rows} valid, {invalid_rows} invalid".format(**loaded.total))
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -57,6 +55,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
+    logging.basicConfig(stream=sys.stdout, format="%(message)s")
+    jobs.LOG.setLevel(logging.INFO)
     if args.list:
         print("\n".join([*job_names(), "load_landing"]))
         return 0

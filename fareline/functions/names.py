@@ -55,6 +55,18 @@ def file_name_of(path: str | Column) -> Column:
     return F.regexp_extract(_col(path), r"([^/]*)$", 1)
 
 
+def landing_path(path: str | Column) -> Column:
+    """The landing file that a stored file belongs to: itself, or the folder named ``*.parquet`` that it is a part of."""
+    folder = F.regexp_extract(_col(path), r"^(.*\.parquet)/[^/]*$", 1)
+    return F.when(folder != "", folder).otherwise(_col(path))
+
+
+def landing_name() -> Column:
+    """The name of the landing file that a row was read from; for use right after the scan."""
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*\.parquet)/[^/]*$", 1)
+    return F.when(folder != "", folder).otherwise(F.col("_metadata.file_name"))
+
+
 def file_year(c: str | Column) -> Column:
     """Year string captured from a monthly file name; '' when none."""
     return F.regexp_extract(_col(c), PERIOD_PATTERN, 1)

@@ -18,6 +18,7 @@ from fareline.functions.names import (
     batch_uuid,
     file_month,
     file_year,
+    landing_name,
     matches_glob,
 )
 
@@ -46,12 +47,12 @@ def widen_numeric(df: DataFrame) -> DataFrame:
 
 
 def with_source_file(df: DataFrame) -> DataFrame:
-    """Add ``source_file``, the name of the file each row was read from.
+    """Add ``source_file``, the name of the landing file each row was read from.
 
     Must be applied to a file scan, before any union: file metadata does not
     survive a union.
     """
-    return df.select(F.col("_metadata.file_name").alias("source_file"), "*")
+    return df.select(landing_name().alias("source_file"), "*")
 
 
 def with_load_stamp(df: DataFrame, service: str = "yellow", at: datetime | Column | None = None) -> DataFrame:

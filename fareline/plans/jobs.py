@@ -3,12 +3,14 @@
 The folder holds ``trip_records.parquet`` (raw landing rows, each naming its
 landing file), ``landing_files.parquet`` (the landing folder listing) and
 ``landing_columns.parquet`` (the column footers of the landing files). Jobs
-that write keep their tables under the session's checkpoint folder (see
-``fareline.session``); a rerun replaces them.
+that write publish their tables at a fixed place (``fareline.session``); a
+rerun, also by another application, replaces them.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,15 @@ from fareline.operators.anomaly import score_trips
 from fareline.operators.silver import invalid_trip_audit as audit_rows
 from fareline.operators.silver import staging_valid_trips, to_silver
 from fareline.plans import pipeline
-from fareline.session import work_dir
+from fareline.session import fresh_dir, tables_root
 from fareline.sources import layers
 from fareline.sources.landing import table
+from fareline.sources.releases import NotReleased, Release, current, input_state
 
 RAW_FILE = "yellow_tripdata_2023-03.parquet"
 STAGING_VIEW = "stg_yellow_taxi_trips"
+# Loads report here what they wrote.
+LOG = logging.getLogger("fareline")
 
 
 # Inputs ------------------------------------------------------------------
@@ -71,19 +76,44 @@ def _raw_and_bronze_names(spark: SparkSession, tables_dir: str, raw_file: str):
     return raw, bronze
 
 
+def _trips_state(spark: SparkSession, tables_dir: str) -> str:
+    return input_state(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
+
+
+def _published(spark: SparkSession, df: DataFrame, name: str, source: str = "", check=None) -> DataFrame:
+    """``df`` stored and published as the table ``name``, once ``check`` passed it; a read of it."""
+    release = Release(spark, tables_root(spark))
+    layers.full_refresh(df, release.folder(name))
+    stored = spark.read.schema(df.schema).parquet(release.folder(name))
+    if check:
+        check(stored)
+    release.publish({name: stored}, source)
+    layers.name_table(spark, name, release.folder(name), df.schema)
+    return stored
+
+
+def _stored(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    """The published table ``name`` if it was made from the trips as they are now, else built anew."""
+    try:
+        return current(spark, tables_root(spark), name, _trips_state(spark, tables_dir))
+    except NotReleased:
+        return build(spark, tables_dir)
+
+
 # Gold --------------------------------------------------------------------
 
 
 def daily_revenue_2023(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The served mart for 2023, materialized as a table and tested."""
     mart = G.daily_revenue_for_year(silver_rows(spark, tables_dir), 2023)
-    return pipeline.materialize_mart(spark, mart, work_dir(spark, "gold", pipeline.MART_TABLE))
+    tested = lambda stored: Q.raise_on_failures(Q.mart_data_tests(stored))
+    return _published(spark, mart, pipeline.MART_TABLE, _trips_state(spark, tables_dir), tested)
 
 
 def daily_revenue_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart over valid trips of every pickup year, replaced on each run."""
     mart = G.daily_revenue(silver_rows(spark, tables_dir))
-    return layers.materialize_table(mart, pipeline.ALL_YEARS_TABLE, work_dir(spark, "gold", pipeline.ALL_YEARS_TABLE))
+    return _published(spark, mart, pipeline.ALL_YEARS_TABLE, _trips_state(spark, tables_dir))
 
 
 def gold_variant_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,9 +158,7 @@ def approx_distinct_zones_daily(spark: SparkSession, tables_dir: str) -> DataFra
 
 def mart_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three data tests of the materialized 2023 mart, with failure counts."""
-    mart = G.daily_revenue_for_year(silver_rows(spark, tables_dir), 2023)
-    table_ = pipeline.materialize_mart(spark, mart, work_dir(spark, "gold", pipeline.MART_TABLE), run_tests=False)
-    return Q.mart_data_tests(table_)
+    return Q.mart_data_tests(_stored(spark, tables_dir, pipeline.MART_TABLE, daily_revenue_2023))
 
 
 def staging_valid_trips_2023(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,10 +168,8 @@ def staging_valid_trips_2023(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, tables_dir: str, mart: str | None) -> DataFrame:
-    """The stored table named ``mart``, or the mart computed from the trips."""
-    if mart:
-        return spark.table(mart)
-    return G.daily_revenue_for_year(silver_rows(spark, tables_dir), 2023)
+    """The stored table named ``mart``, or the published one of these trips."""
+    return spark.table(mart) if mart else _stored(spark, tables_dir, pipeline.MART_TABLE, daily_revenue_2023)
 
 
 def headline_kpis(spark: SparkSession, tables_dir: str, mart: str | None = None) -> DataFrame:
@@ -168,13 +194,12 @@ def mart_latest_first(spark: SparkSession, tables_dir: str, mart: str | None = N
 
 def mart_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten earliest dates of the all-years mart."""
-    return V.earliest(G.daily_revenue(silver_rows(spark, tables_dir)), 10)
+    return V.earliest(_stored(spark, tables_dir, pipeline.ALL_YEARS_TABLE, daily_revenue_all_years), 10)
 
 
 def load_served_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The materialized 2023 mart, read whole and cached for the dashboard."""
-    daily_revenue_2023(spark, tables_dir)
-    return layers.load_mart(spark, pipeline.MART_TABLE, G.MART_SCHEMA)
+    return _mart(spark, tables_dir, None).cache()
 
 
 def monthly_revenue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,8 +242,12 @@ def late_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the bronze table from the in-scope landing rows; return it."""
-    bronze, _ = pipeline.build_bronze(spark, trip_rows(spark, tables_dir), work_dir(spark, "bronze"))
+    """Replace the bronze table from the in-scope landing rows, report them per file and return it."""
+    release = Release(spark, tables_root(spark))
+    bronze, counts = pipeline.build_bronze(spark, trip_rows(spark, tables_dir), release.folder("bronze"))
+    release.publish({"bronze": bronze}, tables_dir)
+    for row in counts.collect():
+        LOG.info("bronze, %s: %d rows", row["source_file"] or "total", row["row_count"])
     return bronze
 
 
@@ -277,9 +306,12 @@ def file_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write bronze, then silver partitioned by file period; return silver."""
-    bronze, _ = pipeline.build_bronze(spark, trip_rows(spark, tables_dir), work_dir(spark, "bronze"))
-    silver, _ = pipeline.build_silver(spark, bronze, work_dir(spark, "silver"))
+    """Write bronze, then silver partitioned by file period; report valid and invalid rows and return silver."""
+    bronze = build_bronze(spark, tables_dir)
+    release = Release(spark, tables_root(spark))
+    silver, counts = pipeline.build_silver(spark, bronze, release.folder("silver"))
+    release.publish({"silver": silver}, tables_dir)
+    LOG.info("silver: %(total_rows)d rows, %(valid_rows)d valid, %(invalid_rows)d invalid", counts.total())
     return silver
 
 
@@ -308,9 +340,7 @@ def rule_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invalid_trip_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the audit table of invalid rows with their failed rules; return it."""
-    path = work_dir(spark, "audit", "invalid_trips")
-    layers.full_refresh(audit_rows(silver_rows(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    return _published(spark, audit_rows(silver_rows(spark, tables_dir)), "invalid_trips")
 
 
 def out_of_period_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,15 +350,11 @@ def out_of_period_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layer_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of landing, written bronze and silver, valid silver and mart trips."""
-    rows = trip_rows(spark, tables_dir)
-    bronze, _ = pipeline.build_bronze(spark, rows, work_dir(spark, "bronze"))
-    silver, _ = pipeline.build_silver(spark, bronze, work_dir(spark, "silver"))
-    mart = layers.materialize_table(
-        G.daily_revenue(silver), pipeline.ALL_YEARS_TABLE, work_dir(spark, "gold", pipeline.ALL_YEARS_TABLE)
-    )
+    silver = build_silver(spark, tables_dir)
+    mart = _published(spark, G.daily_revenue(silver), pipeline.ALL_YEARS_TABLE, _trips_state(spark, tables_dir))
     layers_ = {
-        "landing": B.in_scope(rows),
-        "bronze": bronze,
+        "landing": in_scope_rows(spark, tables_dir),
+        "bronze": current(spark, tables_root(spark), "bronze"),
         "silver": silver,
         "silver_valid": silver.where(F.col("is_valid_trip")),
     }
@@ -337,17 +363,17 @@ def layer_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full monthly rebuild; returns the tested 2023 mart."""
-    return pipeline.monthly_refresh(
-        spark, trip_rows(spark, tables_dir), table(spark, tables_dir, "landing_files"), work_dir(spark, "refresh")
-    )
+    listing = table(spark, tables_dir, "landing_files")
+    loaded = pipeline.monthly_refresh(spark, trip_rows(spark, tables_dir), listing, f"{tables_root(spark)}/monthly")
+    LOG.info("loaded %(total_rows)d rows, %(valid_rows)d valid, %(invalid_rows)d invalid", loaded.total)
+    return loaded.mart
 
 
 def reload_file_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver, then reload the re-sent February file into its partition only."""
-    build_silver(spark, tables_dir)
-    return pipeline.reload_file_period(
-        spark, in_scope_rows(spark, tables_dir), work_dir(spark, "silver"), "yellow_tripdata_2023-02.parquet"
-    )
+    path = fresh_dir(spark, "silver")
+    pipeline.build_silver(spark, bronze_rows(spark, tables_dir), path)
+    return pipeline.reload_file_period(spark, in_scope_rows(spark, tables_dir), path, "yellow_tripdata_2023-02.parquet")
 
 
 # Schema reports ----------------------------------------------------------

@@ -12,19 +12,22 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareline.functions.names import DEFAULT_GLOB, PERIOD_PATTERN, file_month, file_year
-from fareline.operators.bronze import bronze_from_rows, in_scope, ingest_counts, widen_numeric, with_lineage
+from fareline.operators.bronze import bronze_from_rows, in_scope, widen_numeric, with_lineage
 from fareline.operators.changes import upsert
-from fareline.operators.gold import daily_revenue, daily_revenue_for_year
+from fareline.operators.gold import daily_revenue_for_year
 from fareline.operators.joins import join_small
 from fareline.operators.landing import NoLandingFiles, discover_files
+from fareline.operators.load_report import LoadCounts
 from fareline.operators.quality import mart_data_tests, raise_on_failures
 from fareline.operators.silver import filter_event_year, to_silver, valid_trips
 from fareline.sources import layers
-from fareline.sources.landing import discover_paths, landing_groups, list_landing
+from fareline.sources.landing import discover_paths, list_landing, load_landing_files
+from fareline.sources.releases import Release
 
 MART_TABLE = "gold_daily_revenue"
 ALL_YEARS_TABLE = "gold_daily_revenue_all_years"
@@ -35,34 +38,25 @@ def _now() -> datetime:
 
 
 @dataclass
-class LayerPaths:
-    """Locations of one pipeline's tables."""
+class Loaded:
+    """The layers that one load published, and its rows per landing file."""
 
-    root: str
+    bronze: DataFrame
+    silver: DataFrame
+    mart: DataFrame
+    report: DataFrame
+    total: dict[str, int]
 
-    @property
-    def bronze(self) -> str:
-        return f"{self.root}/bronze"
 
-    @property
-    def silver(self) -> str:
-        return f"{self.root}/silver"
+def landing_names(rows: DataFrame, glob: str = DEFAULT_GLOB) -> list[str]:
+    """The in-scope landing files that have rows; raises before any write when there is none.
 
-    @property
-    def gold(self) -> str:
-        return f"{self.root}/gold"
-
-    @property
-    def ledger(self) -> str:
-        return f"{self.root}/loaded_files"
-
-
-def require_in_scope(rows: DataFrame, glob: str = DEFAULT_GLOB) -> DataFrame:
-    """In-scope rows; raises before any write when no row matches."""
-    scoped = in_scope(rows, glob)
-    if scoped.isEmpty():
+    One small column is read; the list is as long as the landing folder.
+    """
+    names = sorted(r[0] for r in in_scope(rows, glob).select("source_file").distinct().collect())
+    if not names:
         raise NoLandingFiles(f"no landing rows from files matching {glob!r}")
-    return scoped
+    return names
 
 
 def build_bronze(
@@ -74,17 +68,18 @@ def build_bronze(
     at: datetime | None = None,
     run_id: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace the bronze table with the in-scope landing rows.
+    """Replace the table at ``bronze_path`` with the in-scope landing rows.
 
     Checks the input first, so an empty landing zone leaves bronze intact.
     Returns the written table and its rows per file with a total.
     """
-    require_in_scope(rows, glob)
+    counts = LoadCounts(landing_names(rows, glob))
     layers.check_not_reading(rows, bronze_path)
     bronze = bronze_from_rows(rows, glob, service, at or _now(), run_id)
-    layers.full_refresh(bronze, bronze_path)
-    written = spark.read.parquet(bronze_path).select(*bronze.columns)
-    return written, ingest_counts(written)
+    layers.full_refresh(counts.watch(bronze), bronze_path)
+    total = spark.createDataFrame([(None, counts.total()["total_rows"])], "source_file string, row_count bigint")
+    per_file = counts.per_file(spark).select("source_file", F.col("total_rows").alias("row_count"))
+    return spark.read.schema(bronze.schema).parquet(bronze_path), per_file.union(total)
 
 
 def ingest_landing_files(
@@ -97,66 +92,70 @@ def ingest_landing_files(
 ) -> DataFrame:
     """Load drifting landing files into one bronze table, replacing it.
 
-    Each footer schema's files are one scan, widened and renamed to the
-    table's spellings before they are written: the first group replaces the
-    table and the others are appended; the table is read back with merged
-    schemas, so a column a file lacks reads as NULL for its rows.
+    Each footer schema's files are one scan, widened and renamed to the table's
+    spellings. All scans are written by one job, so a stop leaves no table of
+    which files are missing. A column a file lacks is NULL for its rows.
     """
-    groups = landing_groups(spark, paths, service, at or _now(), run_id)
-    for i, group in enumerate(groups):
-        if i == 0:
-            layers.full_refresh(group, bronze_path)
-        else:
-            layers.append_evolving(group, bronze_path)
-    return spark.read.option("mergeSchema", "true").parquet(bronze_path)
-
-
-def read_silver(spark: SparkSession, silver_path: str, columns: list[str] | None = None) -> DataFrame:
-    """The written silver table with string partition values, in column order."""
-    df = layers.read_layer(spark, silver_path)
+    bronze = load_landing_files(spark, paths, service, at or _now(), run_id)
+    layers.full_refresh(bronze, bronze_path)
+    return spark.read.schema(bronze.schema).parquet(bronze_path)
+
+
+def read_silver(
+    spark: SparkSession, silver_path: str, columns: list[str] | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """The written silver table with string partition values, in column order; ``schema`` saves reading the footers."""
+    df = layers.read_layer(spark, silver_path, schema=schema)
     return df.select(*columns) if columns else df
 
 
 def build_silver(
-    spark: SparkSession, bronze: DataFrame, silver_path: str, rules=None
-) -> tuple[DataFrame, dict[str, int]]:
+    spark: SparkSession, bronze: DataFrame, silver_path: str, rules=None, files: list[str] | None = None
+) -> tuple[DataFrame, LoadCounts]:
     """Replace silver with flagged bronze rows, partitioned by file period.
 
     The quality counts are observed during the write itself, so the report
-    costs no second pass. Returns the written table and the counts.
+    costs no second pass. Returns the written table and the counts, in total
+    and for each of the ``files``.
     """
     layers.check_not_reading(bronze, silver_path)
-    silver = to_silver(bronze, rules)
-    obs = Observation("silver_quality")
-    observed = silver.observe(
-        obs, F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col("is_valid_trip")).alias("valid_rows")
-    )
-    layers.write_partitioned(observed, silver_path)
-    counts = obs.get
-    total, valid = int(counts.get("total_rows", 0) or 0), int(counts.get("valid_rows", 0) or 0)
-    report = {"total_rows": total, "valid_rows": valid, "invalid_rows": total - valid}
-    return read_silver(spark, silver_path, silver.columns), report
+    silver, counts = to_silver(bronze, rules), LoadCounts(files or [])
+    layers.write_partitioned(counts.watch(silver), silver_path)
+    return read_silver(spark, silver_path, silver.columns, silver.schema), counts
+
+
+def _tested(mart: DataFrame) -> None:
+    raise_on_failures(mart_data_tests(mart))
 
 
 def materialize_mart(
     spark: SparkSession, mart: DataFrame, path: str, name: str = MART_TABLE, run_tests: bool = True
 ) -> DataFrame:
-    """Store the mart as a named table, then run its data tests on it.
+    """Store the mart below ``path``, run its data tests and make it the named table.
 
-    Raises DataTestFailure when a test fails.
+    Raises DataTestFailure when a test fails; the table then stays what it was.
     """
-    table = layers.materialize_table(mart, name, path)
-    if run_tests:
-        raise_on_failures(mart_data_tests(table))
-    return table
+    return layers.materialize_table(mart, name, path, check=_tested if run_tests else None)
 
 
-def build_mart(
-    spark: SparkSession, silver: DataFrame, gold_path: str, year: int | None = 2023, name: str = MART_TABLE
-) -> DataFrame:
-    """The mart for ``year`` (all years when None), materialized and tested."""
-    mart = daily_revenue_for_year(silver, year) if year is not None else daily_revenue(silver)
-    return materialize_mart(spark, mart, gold_path, name, run_tests=year is not None)
+def publish_layers(
+    spark: SparkSession, bronze: DataFrame, out_dir: str, files: list[str], year: int = 2023, source: str = ""
+) -> Loaded:
+    """Write bronze, silver and the year's mart below ``out_dir`` and publish them together once the mart's tests pass.
+
+    A run that fails at any point leaves the layers published before.
+    """
+    release = Release(spark, out_dir)
+    layers.full_refresh(bronze, release.folder("bronze"))
+    stored = spark.read.schema(bronze.schema).parquet(release.folder("bronze"))
+    silver, counts = build_silver(spark, stored, release.folder("silver"), files=files)
+    mart = daily_revenue_for_year(silver, year)
+    layers.full_refresh(mart, release.folder(MART_TABLE))
+    served = spark.read.schema(mart.schema).parquet(release.folder(MART_TABLE))
+    _tested(served)
+    release.publish({"bronze": stored, "silver": silver, MART_TABLE: served}, source)
+    layers.name_table(spark, MART_TABLE, release.folder(MART_TABLE), mart.schema)
+    return Loaded(stored, silver, served, counts.per_file(spark), counts.total())
 
 
 def monthly_refresh(
@@ -166,26 +165,23 @@ def monthly_refresh(
     out_dir: str,
     year: int = 2023,
     glob: str = DEFAULT_GLOB,
-) -> DataFrame:
+) -> Loaded:
     """The scheduled full rebuild: landing check, bronze, silver, mart, tests.
 
     Any failed step or data test raises. When no landing entry matches, the
     run stops before any output is touched.
     """
     discover_files(listing, glob)
-    paths = LayerPaths(out_dir)
-    bronze, _ = build_bronze(spark, rows, paths.bronze, glob)
-    silver, _ = build_silver(spark, bronze, paths.silver)
-    return build_mart(spark, silver, f"{paths.gold}/{MART_TABLE}", year)
+    return publish_layers(spark, bronze_from_rows(rows, glob, at=_now()), out_dir, landing_names(rows, glob), year)
 
 
-def run_landing_pipeline(
+def load_landing(
     spark: SparkSession,
     landing_dir: str,
     out_dir: str,
     year: int = 2023,
     glob: str = DEFAULT_GLOB,
-) -> DataFrame:
+) -> Loaded:
     """The monthly rebuild from a folder of landing Parquet files.
 
     Lists the folder and selects the files the load takes (raising before
@@ -193,10 +189,8 @@ def run_landing_pipeline(
     schema, then builds silver and the tested mart for ``year``.
     """
     paths = discover_paths(list_landing(spark, landing_dir), glob)
-    layout = LayerPaths(out_dir)
-    bronze = ingest_landing_files(spark, paths, layout.bronze)
-    silver, _ = build_silver(spark, bronze, layout.silver)
-    return build_mart(spark, silver, f"{layout.gold}/{MART_TABLE}", year)
+    bronze = load_landing_files(spark, paths, at=_now())
+    return publish_layers(spark, bronze, out_dir, [p.rsplit("/", 1)[-1] for p in paths], year, landing_dir)
 
 
 # Incremental loads -------------------------------------------------------

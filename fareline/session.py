@@ -1,8 +1,10 @@
 """Where jobs keep the tables and checkpoints they write.
 
 Outputs go under the session's checkpoint folder (``spark.checkpoint.dir``),
-which a cluster points at shared storage. Each Spark application gets its own
-subfolder there. Only a local session without the setting gets a fresh
+which a cluster points at shared storage. Published tables have a fixed place
+there (or the one that ``spark.fareline.tables`` names), so one application
+replaces what another published; intermediate tables go to a subfolder that
+each application has for itself. Only a local session without the setting gets a fresh
 temporary folder; a cluster session without it is an error, since a
 machine-local folder would not survive the loss of an executor.
 """
@@ -37,6 +39,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def tables_root(spark: SparkSession) -> str:
+    """Where jobs publish their tables, the same for every application with these settings."""
+    checkpoint = checkpoint_root(spark)
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    return spark.conf.get("spark.fareline.tables", None) or f"{(shared or checkpoint).rstrip('/')}/{APP_FOLDER}-tables"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the application's folder for ``parts``."""
     return "/".join([checkpoint_root(spark), APP_FOLDER, *parts])

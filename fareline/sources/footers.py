@@ -1,169 +1,49 @@
-"""Column inventory and shapes of Parquet files, read from their footers on the executors.
+"""Columns and shapes of landing files, as Spark reads them from the footers.
 
-The inventory has one row per column of each file: ``(path, file_name, ordinal, column_name,
-physical_type)`` with Spark type names. The path list is spread over tasks
-and each task opens only the footers of its files, so inventorying a landing
-zone of many files does not serialize on the driver.
+Each landing file is one Parquet file, or a folder named like one that holds its
+parts. Spark's own reader opens them, so they may lie in any store that Spark
+knows. The inventory has one row per column of each landing file: ``(path,
+file_name, ordinal, column_name, physical_type)`` with Spark type names.
 """
 
 from __future__ import annotations
 
-import json
-import sys
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-INVENTORY_SCHEMA = "path string, file_name string, ordinal int, column_name string, physical_type string"
-SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
-
-
-def _uri(path: str) -> str:
-    if path.startswith("file:/") and not path.startswith("file:///"):
-        return "file:///" + path[len("file:/") :].lstrip("/")
-    if "://" not in path and path.startswith("/"):
-        return "file://" + path
-    return path
-
-
-def _arrow_type_name(t, int96: bool) -> str:
-    import pyarrow as pa
-
-    if pa.types.is_int8(t):
-        return "tinyint"
-    if pa.types.is_int16(t):
-        return "smallint"
-    if pa.types.is_int32(t):
-        return "int"
-    if pa.types.is_int64(t):
-        return "bigint"
-    if pa.types.is_float32(t):
-        return "float"
-    if pa.types.is_float64(t):
-        return "double"
-    if pa.types.is_string(t) or pa.types.is_large_string(t):
-        return "string"
-    if pa.types.is_boolean(t):
-        return "boolean"
-    if pa.types.is_date32(t):
-        return "date"
-    if pa.types.is_timestamp(t):
-        return "timestamp" if (t.tz is not None or int96) else "timestamp_ntz"
-    if pa.types.is_decimal(t):
-        return f"decimal({t.precision},{t.scale})"
-    if pa.types.is_binary(t) or pa.types.is_large_binary(t):
-        return "binary"
-    return str(t)
-
-
-def file_shape(path: str) -> tuple[int, int]:
-    """(rows, top-level columns) of one Parquet file, from its footer alone."""
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    fs, inner = pafs.FileSystem.from_uri(_uri(path))
-    with fs.open_input_file(inner) as f:
-        pf = pq.ParquetFile(f)
-        return pf.metadata.num_rows, len(pf.schema_arrow)
-
-
-def file_columns(path: str) -> list[tuple[int, str, str]]:
-    """(ordinal, column name, Spark type name) of one Parquet file's columns.
-
-    Files written by Spark carry their Spark schema in the footer, which is
-    used as is; otherwise Arrow types are mapped to Spark names.
-    """
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    fs, inner = pafs.FileSystem.from_uri(_uri(path))
-    with fs.open_input_file(inner) as f:
-        pf = pq.ParquetFile(f)
-        arrow_schema = pf.schema_arrow
-        meta = arrow_schema.metadata or {}
-        if SPARK_SCHEMA_KEY in meta:
-            from pyspark.sql.types import StructType
-
-            st = StructType.fromJson(json.loads(meta[SPARK_SCHEMA_KEY]))
-            return [(i, fld.name, fld.dataType.simpleString()) for i, fld in enumerate(st.fields, 1)]
-        flat = len(pf.schema) == len(arrow_schema)
-        out = []
-        for i, fld in enumerate(arrow_schema, 1):
-            int96 = flat and pf.schema.column(i - 1).physical_type == "INT96"
-            out.append((i, fld.name, _arrow_type_name(fld.type, int96)))
-        return out
+from fareline.functions.names import landing_name
 
+INVENTORY_SCHEMA = "path string, file_name string, ordinal int, column_name string, physical_type string"
+# Footers asked for at the same time.
+AT_ONCE = 16
 
-def _inventory_batches(batches):
-    import pyarrow as pa
-
-    schema = pa.schema(
-        [
-            ("path", pa.string()),
-            ("file_name", pa.string()),
-            ("ordinal", pa.int32()),
-            ("column_name", pa.string()),
-            ("physical_type", pa.string()),
-        ]
-    )
-    for batch in batches:
-        cols: dict[str, list] = {n: [] for n in schema.names}
-        for path in batch.column("path").to_pylist():
-            name = path.rstrip("/").rsplit("/", 1)[-1]
-            for ordinal, col, typ in file_columns(path):
-                cols["path"].append(path)
-                cols["file_name"].append(name)
-                cols["ordinal"].append(ordinal)
-                cols["column_name"].append(col)
-                cols["physical_type"].append(typ)
-        yield pa.RecordBatch.from_pydict(cols, schema=schema)
-
-
-SHAPES_SCHEMA = "file_name string, n_rows bigint, n_columns bigint"
-
-
-def _shape_batches(batches):
-    import pyarrow as pa
-
-    schema = pa.schema([("file_name", pa.string()), ("n_rows", pa.int64()), ("n_columns", pa.int64())])
-    for batch in batches:
-        cols: dict[str, list] = {n: [] for n in schema.names}
-        for path in batch.column("path").to_pylist():
-            rows, columns = file_shape(path)
-            cols["file_name"].append(path.rstrip("/").rsplit("/", 1)[-1])
-            cols["n_rows"].append(rows)
-            cols["n_columns"].append(columns)
-        yield pa.RecordBatch.from_pydict(cols, schema=schema)
-
-
-def _paths_frame(spark: SparkSession, paths: DataFrame | list[str]) -> DataFrame:
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    if isinstance(paths, list):
-        frame = spark.createDataFrame([(p,) for p in paths], "path string")
-        n = max(1, min(len(paths), spark.sparkContext.defaultParallelism))
-    else:
-        frame = paths.select("path")
-        n = spark.sparkContext.defaultParallelism
-    return frame.repartition(n)
-
-
-def file_shapes(spark: SparkSession, paths: DataFrame | list[str]) -> DataFrame:
-    """``(file_name, n_rows, n_columns)`` of each Parquet file, from footers only.
-
-    No data page is read: a file's row count and columns are in its footer.
-    """
-    return _paths_frame(spark, paths).mapInArrow(_shape_batches, SHAPES_SCHEMA)
 
+def file_schemas(spark: SparkSession, paths: list[str]) -> dict[str, StructType]:
+    """Each landing file's own schema, from one footer of it."""
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        return dict(zip(paths, pool.map(lambda path: spark.read.parquet(path).schema, paths), strict=True))
 
-def read_footers(spark: SparkSession, paths: DataFrame | list[str]) -> DataFrame:
-    """The column inventory of the given Parquet files (a ``path`` column or a list).
 
-    The footer reader is shipped to the workers by value, so executors need
-    pyarrow but not this package installed.
-    """
-    return _paths_frame(spark, paths).mapInArrow(_inventory_batches, INVENTORY_SCHEMA)
+def read_footers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The column inventory of the given landing files: a few rows per file."""
+    rows = [
+        (path, path.rstrip("/").rsplit("/", 1)[-1], i, field.name, field.dataType.simpleString())
+        for path, schema in file_schemas(spark, paths).items()
+        for i, field in enumerate(schema.fields, 1)
+    ]
+    return spark.createDataFrame(rows, INVENTORY_SCHEMA)
 
 
-def schema_inventory(spark: SparkSession, paths: DataFrame | list[str]) -> DataFrame:
+def schema_inventory(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``(file_name, ordinal, column_name, physical_type)`` of each file's columns."""
     return read_footers(spark, paths).select("file_name", "ordinal", "column_name", "physical_type")
+
+
+def file_shapes(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(file_name, n_rows, n_columns)`` of each landing file; no column is read for the row counts."""
+    columns = read_footers(spark, paths).groupBy("file_name").agg(F.count("*").alias("n_columns"))
+    rows = spark.read.parquet(*paths).groupBy(landing_name().alias("file_name")).agg(F.count("*").alias("n_rows"))
+    return columns.join(rows, "file_name", "left").select("file_name", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_columns")

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions.names import DEFAULT_GLOB, file_name_of, matches_glob
+from fareline.functions.names import DEFAULT_GLOB, file_name_of, landing_path, matches_glob
 from fareline.operators.bronze import union_by_name, widen_numeric, with_lineage, with_source_file
 from fareline.operators.landing import NoLandingFiles
 from fareline.operators.schema import canonical_names
@@ -26,12 +26,13 @@ def _same_uri(path):
 
 
 def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """``(file_name, size_bytes, modified_at, path)`` of each file in a folder.
+    """``(file_name, size_bytes, modified_at, path)`` of each landing file in a folder.
 
+    A folder named ``*.parquet`` counts as one file with the size of its parts.
     File contents are not read. Zero-byte files yield no binary row, so the
     file index's list adds them with size 0.
     """
-    binary = spark.read.format("binaryFile").load(landing_dir)
+    binary = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir)
     listed = binary.select(
         _same_uri(F.col("path")).alias("path"),
         F.col("length").alias("size_bytes"),
@@ -41,11 +42,11 @@ def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     all_paths = spark.createDataFrame([(p,) for p in binary.inputFiles()], "path string").select(
         _same_uri(F.col("path")).alias("path")
     )
-    return all_paths.join(listed, "path", "left").select(
-        file_name_of("path").alias("file_name"),
-        F.coalesce("size_bytes", F.lit(0)).cast("bigint").alias("size_bytes"),
-        "modified_at",
-        "path",
+    return (
+        all_paths.join(listed, "path", "left")
+        .groupBy(landing_path("path").alias("path"))
+        .agg(F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
+        .select(file_name_of("path").alias("file_name"), "size_bytes", "modified_at", "path")
     )
 
 

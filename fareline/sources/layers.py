@@ -2,11 +2,15 @@
 
 Formats are a parameter; Parquet is the default, as no table format such as
 Delta is assumed to be installed. Writes replace or append through Spark's own
-writer modes; nothing here deletes files by hand.
+writer modes; nothing here deletes files by hand. Loads that others read from
+write to new folders and publish them (see ``fareline.sources.releases``).
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -39,20 +43,23 @@ def read_layer(
     fmt: str = "parquet",
     string_partitions: tuple[str, ...] = PARTITION_COLUMNS,
     merge_schema: bool = True,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Read a layer, keeping partition values such as month '01' as strings.
 
-    The schema found in the files is read first, then the table is read
-    under it with the partition columns typed as strings.
+    Pass the ``schema`` where it is known, such as after a write. Otherwise the
+    one found in the files is read first, from the footers of all of them.
     """
-    reader = spark.read.format(fmt)
-    if fmt == "parquet" and merge_schema:
-        reader = reader.option("mergeSchema", "true")
-    found = reader.load(path).schema
+    found = schema
+    if found is None:
+        reader = spark.read.format(fmt)
+        if fmt == "parquet" and merge_schema:
+            reader = reader.option("mergeSchema", "true")
+        found = reader.load(path).schema
     fields = [
         StructField(f.name, StringType(), True) if f.name in string_partitions else f for f in found.fields
     ]
-    df = reader.schema(StructType(fields)).load(path)
+    df = spark.read.format(fmt).schema(StructType(fields)).load(path)
     # An empty partition value is stored under the name that stands for NULL.
     periods = [c for c in df.columns if c in string_partitions]
     return df.withColumns({c: F.coalesce(c, F.lit("")) for c in periods}) if periods else df
@@ -100,13 +107,16 @@ def align_spelling(df: DataFrame, existing: list[str]) -> DataFrame:
     return df.withColumnsRenamed(renames) if renames else df
 
 
-def append_evolving(df: DataFrame, path: str, fmt: str = "parquet", by: tuple[str, ...] | None = None) -> None:
+def append_evolving(
+    df: DataFrame, path: str, fmt: str = "parquet", by: tuple[str, ...] | None = None, existing: list[str] | None = None
+) -> None:
     """Append a batch; new columns extend the table (merged on read).
 
     Columns spelled like an existing column up to case take the table's
-    spelling first, so one column never splits into two.
+    spelling first, so one column never splits into two. Pass the table's
+    ``existing`` columns where they are known; else all footers are read.
     """
-    df = align_spelling(df, _existing_columns(df.sparkSession, path, fmt))
+    df = align_spelling(df, _existing_columns(df.sparkSession, path, fmt) if existing is None else existing)
     w = df.write.format(fmt).mode("append")
     if fmt == "delta":
         w = w.option("mergeSchema", "true")
@@ -121,18 +131,40 @@ def staging_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def materialize_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Store ``df`` at ``path`` and make it the named table; return a read of it.
+def name_table(spark: SparkSession, name: str, path: str, schema: StructType, fmt: str = "parquet") -> None:
+    """Let the catalog's table ``name`` stand for the files at ``path``.
 
-    The rows are written first and the catalog entry is pointed at them
-    after, so ``df`` may read the table's previous version at another path.
+    A table of the same schema is switched in one step, so readers always find
+    it; it is made anew only where the schema changed.
     """
-    spark = df.sparkSession
-    check_not_reading(df, path)
-    df.write.format(fmt).mode("overwrite").save(path)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    if spark.catalog.tableExists(name):
+        known = [(f.name, f.dataType) for f in spark.table(name).schema]
+        if known == [(f.name, f.dataType) for f in schema]:
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
+            spark.catalog.refreshTable(f"`{name}`")
+            return
+        spark.sql(f"DROP TABLE `{name}`")
     spark.catalog.createTable(name, path=path, source=fmt)
-    return spark.table(name)
+
+
+def materialize_table(
+    df: DataFrame, name: str, path: str, fmt: str = "parquet", check: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
+    """Store ``df`` in a new folder below ``path`` and make it the named table; return a read of it.
+
+    The name is switched once the rows are written and ``check``, if given, has
+    passed them without raising. What was read from the table before keeps its
+    files, so ``df`` may read the table it replaces.
+    """
+    spark = df.sparkSession
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    df.write.format(fmt).save(folder)
+    stored = spark.read.format(fmt).schema(df.schema).load(folder)
+    if check:
+        check(stored)
+    name_table(spark, name, folder, df.schema, fmt)
+    return stored
 
 
 def materialize_sql(spark: SparkSession, sql: str, name: str, path: str, fmt: str = "parquet") -> DataFrame:

@@ -18,7 +18,7 @@ from fareline.operators.landing import NoLandingFiles
 from fareline.operators.quality import DataTestFailure, raise_on_failures
 from fareline.operators.silver import to_silver
 from fareline.plans import pipeline
-from fareline.sources import layers
+from fareline.sources import layers, releases
 from fareline.sources.jdbc import MissingTable, export_jdbc
 from fareline.streaming import trips as streams
 
@@ -31,7 +31,7 @@ def _multiset(df, drop=("ingestion_timestamp", "batch_id")):
 def test_partitioned_round_trip_keeps_string_months(spark, edge_rows, scratch):
     bronze, counts = pipeline.build_bronze(spark, edge_rows, f"{scratch}/bronze", at=datetime(2023, 5, 1))
     silver, report = pipeline.build_silver(spark, bronze, f"{scratch}/silver")
-    assert report == {"total_rows": 20, "valid_rows": 9, "invalid_rows": 11}
+    assert report.total() == {"total_rows": 20, "valid_rows": 9, "invalid_rows": 11}
     assert sorted(os.listdir(f"{scratch}/silver/year=2023")) == ["month=01", "month=02", "month=03"]
     assert dict(silver.dtypes)["month"] == "string"
     assert {r["month"] for r in silver.select("month").distinct().collect()} == {"01", "02", "03"}
@@ -61,8 +61,8 @@ def test_monthly_refresh_checks_listing_first(spark, edge_rows, scratch):
     assert not os.path.exists(f"{scratch}/bronze")
     ok = spark.createDataFrame([("yellow_tripdata_2023-01.parquet", 5000, datetime(2023, 5, 1))],
                                "file_name string, size_bytes bigint, modified_at timestamp_ntz")
-    mart = pipeline.monthly_refresh(spark, edge_rows, ok, scratch)
-    assert mart.count() == 4
+    loaded = pipeline.monthly_refresh(spark, edge_rows, ok, scratch)
+    assert loaded.mart.count() == 4 and loaded.total["invalid_rows"] == 11
 
 
 def test_failed_data_test_raises(spark, edge_rows):
@@ -236,20 +236,20 @@ def test_landing_command_writes_layers_and_reports_rows(spark, edge_rows, scratc
     lines = capsys.readouterr().out.splitlines()
     assert "yellow_tripdata_2023-01.parquet: 7 rows, 3 invalid" in lines
     assert "total: 20 rows, 9 valid, 11 invalid" in lines
-    assert spark.read.parquet(f"{scratch}/out/gold/{pipeline.MART_TABLE}").count() == 4
-    assert {p.name for p in Path(f"{scratch}/out/silver").glob("year=2023/*")} == {"month=01", "month=02", "month=03"}
+    assert releases.current(spark, f"{scratch}/out", pipeline.MART_TABLE).count() == 4
+    assert {p.name for p in Path(f"{scratch}/out/silver").glob("*/year=2023/*")} == {"month=01", "month=02", "month=03"}
 
 
 def test_pipeline_from_drifted_landing_files(spark, edge_rows, scratch):
     landing_dir = f"{scratch}/landing"
     _write_monthly_files(spark, edge_rows, landing_dir)
     with pytest.raises(NoLandingFiles):
-        pipeline.run_landing_pipeline(spark, landing_dir, f"{scratch}/out", glob="yellow_tripdata_2030-*.parquet")
+        pipeline.load_landing(spark, landing_dir, f"{scratch}/out", glob="yellow_tripdata_2030-*.parquet")
     assert not os.path.exists(f"{scratch}/out")
-    mart = pipeline.run_landing_pipeline(spark, landing_dir, f"{scratch}/out")
+    mart = pipeline.load_landing(spark, landing_dir, f"{scratch}/out").mart
     expected = gold.daily_revenue_for_year(to_silver(bronze_from_rows(edge_rows)), 2023)
     assert sorted(mart.collect()) == sorted(expected.collect())
-    bronze = spark.read.option("mergeSchema", "true").parquet(f"{scratch}/out/bronze")
+    bronze = releases.current(spark, f"{scratch}/out", "bronze")
     assert dict(bronze.dtypes)["extra"] == "double" and "Extra" not in bronze.columns
     assert bronze.where(F.col("note").isNotNull()).count() == 0
 
