@@ -10,6 +10,7 @@ rerun, also by another application, replaces them.
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,12 @@ from fareline.operators import schema as S
 from fareline.operators import serving as V
 from fareline.operators import trips as T
 from fareline.operators.anomaly import score_trips
+from fareline.operators.date_layout import by_pickup_date, stored_files
+from fareline.operators.demand import zone_demand_forecast as zone_forecast
 from fareline.operators.silver import invalid_trip_audit as audit_rows
 from fareline.operators.silver import staging_valid_trips, to_silver
+from fareline.operators.value_drift import value_drift as drift_of
+from fareline.operators.value_drift import value_sketches
 from fareline.plans import pipeline
 from fareline.session import fresh_dir, tables_root
 from fareline.sources import layers
@@ -212,6 +217,11 @@ def zone_pair_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.zone_pair_travel_times(silver_rows(spark, tables_dir), 2023)
 
 
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups of every zone and hour of March 2023, forecast from the two months before."""
+    return zone_forecast(silver_rows(spark, tables_dir), date(2023, 1, 1), date(2023, 3, 1), date(2023, 4, 1))
+
+
 def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refunds with the charges they reverse and the revenue overstated by them."""
     return T.refund_matching(in_scope_rows(spark, tables_dir))
@@ -315,6 +325,20 @@ def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver
 
 
+def silver_date_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write silver so that a query for one date reads few files; return what each file holds."""
+    release = Release(spark, tables_root(spark))
+    silver = by_pickup_date(silver_rows(spark, tables_dir))
+    layers.write_partitioned(silver, release.folder("silver_by_date"))
+    release.publish({"silver_by_date": silver}, tables_dir)
+    return stored_files(pipeline.read_silver(spark, release.folder("silver_by_date"), schema=silver.schema))
+
+
+def value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns whose values shift between one monthly file and the next."""
+    return drift_of(value_sketches(in_scope_rows(spark, tables_dir)))
+
+
 def silver_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and valid rows per partition of the written silver table."""
     silver = build_silver(spark, tables_dir)
