@@ -6,10 +6,11 @@ shingle hashes are dealt into bins by one permutation; the smallest of each bin
 is a signature slot, and empty bins borrow from others by optimal
 densification. Slots are joined into bands, and documents that share a band
 value meet in a bucket. A bucket first links its members to a few centres,
-which joins most groups at the price of a few pairs per member. Where members
-are still apart after that, all of them are compared with each other, block by
-block, so that no two documents of a bucket stay apart without a comparison.
-Only full sets decide.
+which joins most groups at the price of a few pairs per member. Members that
+are still apart after that meet by their rarest shingles, of which any similar
+pair shares one: letters of one form, almost alike enough, are told apart
+without comparing all of them, and no two similar documents of a bucket stay
+apart. Only full sets decide.
 """
 
 from __future__ import annotations
@@ -29,10 +30,6 @@ BANDS, ROWS = 32, 6
 SLOTS = BANDS * ROWS
 #: Similarity in percent from which documents count as near copies.
 SIMILAR = 80
-#: Members of a bucket in one block, about; two blocks are compared at once.
-BLOCK = 500
-#: Shingles that are compared at once.
-_AT_ONCE = 4096
 #: By attempt, the bin that each empty bin borrows from.
 _DONORS = np.random.default_rng(11).integers(0, SLOTS, (16 * SLOTS, SLOTS))
 
@@ -109,67 +106,55 @@ def _centres(crowded: DataFrame) -> DataFrame:
     return crowded.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("centres"))
 
 
-def _blocks(others: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, dealt so that any two of a bucket share a pair of blocks.
+def _apart(others: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with their component.
 
-    ``others`` are the members that were no centres. Buckets with the same ones count once.
+    ``others`` are the members that were no centres.
     """
     labelled = others.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = (
-        labelled.groupBy("bucket")
-        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
-        .where("least < most")
-        .groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    split = labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return labelled.join(split, "bucket", "left_semi").select("id", "component").distinct()
+
+
+def candidates(members: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (id, component) in which all similar ones of different components are.
+
+    Every set's shingles are put in one order: those within one component
+    first, then from rare to common. Of a similar pair the larger set (n
+    shingles, a share t of them similar) has a common shingle among its first
+    n - ceil(t n) + 1, and the smaller one has it among its first
+    n - ceil(2 t n / (1 + t)) + 1. Shingles within one component join nothing
+    new, so they only take up places.
+    """
+    held = members.join(sets.withColumnRenamed("doc_id", "id"), "id").select(
+        "id", "component", F.xxhash64("shingles").alias("own"), F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    shared = (
+        held.groupBy("shingle")
+        .agg(F.count("*").alias("often"), F.min("component").alias("least"), F.max("component").alias("most"))
+        .where("least < most").drop("most")
     )
+    common = F.sort_array(F.collect_list(F.struct("often", "shingle", F.expr("component = least").alias("main"))))
+    first = (
+        held.join(shared, "shingle")
+        .groupBy("id", "own", "component", "n").agg(common.alias("common"))
+        .withColumn("larger", F.expr(f"size(common) + 1 - ceil({similar} * n / 100.0D - 1e-6)"))
+        .withColumn("smaller", F.expr(f"size(common) + 1 - ceil({2 * similar} * n / {100 + similar}.0D - 1e-6)"))
+        .where("larger > 0")
+        .select("id", "own", "component", "n", "smaller", F.posexplode(F.expr("slice(common, 1, int(larger))")).alias("place", "token"))
+        .select("*", "token.shingle", "token.main")
+    )
+    # Members of a shingle's main component, often very many, meet only the others.
+    one = first.where("place < smaller").withColumn("main", F.explode(F.expr("if(main, array(false), array(false, true))")))
     return (
-        others.join(split, "bucket")
-        .withColumn("own", F.expr("pmod(xxhash64(id, 1), blocks)"))
-        .withColumn("other", F.explode(F.expr("filter(sequence(0L, blocks - 1), b -> b != own or blocks = 1)")))
-        .select("bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "id")
+        one.alias("one").join(first.alias("other"), ["shingle", "main"])
+        .where("one.component != other.component and struct(one.n, one.id, one.own) < struct(other.n, other.id, other.own)")
+        .where(f"100 * one.n >= {similar} * other.n")
+        .select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
+        .distinct()
     )
 
 
-def first_reachable(sets: list[np.ndarray], similar: int) -> np.ndarray:
-    """For each set the place of the first one that it reaches over links; every two sets are compared."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # Shingles of one set only add nothing to what two sets share.
-    common = counts > 1
-    inside = common[columns]
-    rows, columns = np.repeat(np.arange(len(sets)), sizes)[inside], (np.cumsum(common) - 1)[columns[inside]]
-    order = np.argsort(columns, kind="stable")
-    rows, columns = rows[order], columns[order]
-    shared = np.zeros((len(sets), len(sets)))
-    for at in range(0, int(common.sum()), _AT_ONCE):
-        a, b = np.searchsorted(columns, [at, at + _AT_ONCE])
-        present = np.zeros((len(sets), _AT_ONCE), dtype=np.float32)
-        present[rows[a:b], columns[a:b] - at] = 1
-        shared += present @ present.T
-    one, other = np.nonzero(100 * shared >= similar * (sizes[:, None] + sizes - shared))
-    labels = np.arange(len(sets))
-    while True:
-        least = labels.copy()
-        np.minimum.at(least, one, labels[other])
-        if (least == labels).all():
-            return labels
-        labels = least
-
-
-def _compared(members: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """Links that join what is similar among the members of each pair of blocks."""
-
-    def links(group: pa.Table) -> pa.Table:
-        ids = group.column("id").to_numpy()
-        shingles = group.column("shingles").combine_chunks()
-        ends = shingles.offsets.to_numpy()
-        found = first_reachable(np.split(shingles.values.to_numpy(), ends[1:-1]), similar)
-        pairs = np.unique(np.sort(np.stack([ids, ids[found]]), axis=0), axis=1)
-        return pa.table(list(pairs[:, pairs[0] < pairs[1]]), ["a", "b"])
-
-    return members.join(sets.withColumnRenamed("doc_id", "id"), "id").groupBy("bucket", "one", "two").applyInArrow(links, "a long, b long")
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     shared = F.size(F.array_intersect("left", "right"))
@@ -219,7 +204,8 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
     pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
     links = saved(_confirmed(pairs, sets, similar), "found")
     others = members.where(~F.array_contains("centres", F.col("id"))).select("bucket", "id")
-    found = saved(_compared(_blocks(others, connected_components(links)), sets, similar), "found")
+    apart = saved(_apart(others, connected_components(links)), "apart")
+    found = saved(_confirmed(candidates(apart, sets, similar), sets, similar), "found")
     components = connected_components(links.union(found))
     owners = classes.join(components, "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
     return (

@@ -106,9 +106,8 @@ def test_near_duplicates_match_all_pairs(spark, documents):
     assert near_dedup.near_duplicates(empty(documents)).count() == 0
 
 
-def test_near_duplicates_among_letters_that_are_almost_as_alike(spark, monkeypatch):
+def test_near_duplicates_among_letters_that_are_almost_as_alike(spark):
     """Form letters (made up for the test) share every bucket, but only those that share three names are alike enough."""
-    monkeypatch.setattr(near_dedup, "BLOCK", 30)
     form = prose(600).split()
 
     def letter(i: int) -> str:
@@ -121,10 +120,31 @@ def test_near_duplicates_among_letters_that_are_almost_as_alike(spark, monkeypat
     assert {i: r.component_id for i, r in found.items()} == {i: i - i % 2 for i in range(80)}
 
 
-def test_sets_are_compared_over_all_their_members(monkeypatch):
-    monkeypatch.setattr(near_dedup, "_AT_ONCE", 7)
-    sets = [np.arange(a, a + 20, dtype=np.int64) for a in (0, 100, 2, 4, 101, 50)]
-    assert near_dedup.first_reachable(sets, 80).tolist() == [0, 1, 0, 0, 1, 5]
+@pytest.mark.parametrize("similar", [80, 85])
+def test_candidates_hold_every_similar_pair_of_different_components(spark, similar):
+    """Sets made up around a few forms: some pairs are similar, many almost, and sizes differ."""
+    draw = random.Random(similar)
+    forms = [draw.sample(range(5000), 60) for _ in range(3)]
+    sets = []
+    for i in range(240):
+        form = draw.choice(forms)
+        sets.append({*draw.sample(form, draw.randint(48, 60)), *(draw.randrange(5000, 5040) for _ in range(draw.randint(0, 9)))})
+    component = [min(i, i % 40) if i % 3 else i for i in range(240)]
+    members = spark.createDataFrame(list(enumerate(component)), "id long, component long")
+    stored = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "doc_id long, shingles array<long>")
+    found = {(r.a, r.b) for r in near_dedup.candidates(members, stored, similar).collect()}
+    alike = {(a, b) for b in range(240) for a in range(b) if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= similar * len(sets[a] | sets[b])}
+    assert alike <= found and len(alike) > 100
+    assert all(component[a] != component[b] for a, b in found)
+
+
+def test_letters_of_one_form_are_told_apart_by_their_rare_shingles(spark):
+    """400 sets (made up) that are 82 percent alike give no pair to compare but the one that is similar."""
+    sets = [[*range(1000), *range(1000 * (i + 1), 1000 * (i + 1) + 110)] for i in range(400)]
+    sets[399] = [*sets[0][:-20], *range(500_000, 500_020)]
+    members = spark.createDataFrame([(i, i) for i in range(400)], "id long, component long")
+    found = near_dedup.candidates(members, spark.createDataFrame(list(enumerate(sets)), "doc_id long, shingles array<long>"), 85).collect()
+    assert [tuple(r) for r in found] == [(0, 399)]
 
 
 def test_repeated_bytes_match_a_count_of_all_strings(documents):
