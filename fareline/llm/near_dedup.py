@@ -123,8 +123,9 @@ def candidates(members: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     first, then from rare to common. Of a similar pair the larger set (n
     shingles, a share t of them similar) has a common shingle among its first
     n - ceil(t n) + 1, and the smaller one has it among its first
-    n - ceil(2 t n / (1 + t)) + 1. Shingles within one component join nothing
-    new, so they only take up places.
+    n - ceil(2 t n / (1 + t)) + 1. From the first one on, both must have enough
+    shingles left. Shingles within one component join nothing new, so they only
+    take up places.
     """
     held = members.join(sets.withColumnRenamed("doc_id", "id"), "id").select(
         "id", "component", F.xxhash64("shingles").alias("own"), F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle")
@@ -141,15 +142,15 @@ def candidates(members: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
         .withColumn("larger", F.expr(f"size(common) + 1 - ceil({similar} * n / 100.0D - 1e-6)"))
         .withColumn("smaller", F.expr(f"size(common) + 1 - ceil({2 * similar} * n / {100 + similar}.0D - 1e-6)"))
         .where("larger > 0")
-        .select("id", "own", "component", "n", "smaller", F.posexplode(F.expr("slice(common, 1, int(larger))")).alias("place", "token"))
-        .select("*", "token.shingle", "token.main")
+        .select("id", "own", "component", "n", "smaller", F.size("common").alias("left"), F.posexplode(F.expr("slice(common, 1, int(larger))")).alias("place", "token"))
+        .select("*", "token.shingle", "token.main").withColumn("left", F.expr("left - place"))
     )
     # Members of a shingle's main component, often very many, meet only the others.
     one = first.where("place < smaller").withColumn("main", F.explode(F.expr("if(main, array(false), array(false, true))")))
     return (
         one.alias("one").join(first.alias("other"), ["shingle", "main"])
         .where("one.component != other.component and struct(one.n, one.id, one.own) < struct(other.n, other.id, other.own)")
-        .where(f"100 * one.n >= {similar} * other.n")
+        .where(f"{100 + similar} * least(one.left, other.left) >= {similar} * (one.n + other.n)")
         .select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
         .distinct()
     )
