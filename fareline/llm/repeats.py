@@ -107,17 +107,26 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names)
 
 
-def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED, words: bool = False) -> DataFrame:
-    """The documents that hold repeated strings, without them.
+def remaining(data: bytes, stretches: list[dict], starts: list[int] | None, length: int, words: bool) -> list[bytes]:
+    """The pieces of a text around what its ``repeated_places`` cover; a single piece if they cover nothing."""
+    ranges = [(s["first"], s["last"]) for s in stretches if s["whole"]] + [(s, s) for s in starts or ()]
+    runs = covered(ranges, length)
+    runs = in_bytes(data, runs) if words and runs else runs
+    edges = [0, *(edge for run in runs for edge in run), len(data)]
+    return [data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
-    A byte is removed if a string of ``length`` bytes that starts anywhere else
-    too, in the same document or another, covers it. With ``words``, strings are
-    ``length`` words, between which white space may differ. ``documents`` needs
-    doc_id and text; other columns are ignored. Returns id and mark (which name the
-    row, see ``named``), doc_id, n_bytes, n_removed, n_spans, kept (the bytes
-    left) and rest (the text left, without signs cut in two), only for documents
-    that lose bytes. Null texts count as empty. Of repeated rows each loses what
-    the others have too.
+
+def _text(pieces: list[bytes]) -> str:
+    """The pieces as one text, without signs cut in two."""
+    return "".join(piece.decode("utf-8", errors="ignore") for piece in pieces)
+
+
+def repeated_places(texts: DataFrame, length: int = LENGTH, sampled: int = SAMPLED, words: bool = False) -> DataFrame:
+    """Where strings start that occur again, for each of ``texts`` (see ``named``) that may hold such.
+
+    Returns id, mark, stretches (ranges of starts, first to last, all of them
+    repeated if whole is true) and starts (single ones, or null). Texts are read
+    where they lie; only those with strings to compare in full are moved.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,35 +153,13 @@ def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED,
                     rows, size = [], 0
             yield _batch(rows, [*_KEY, "open", "name", "start"])
 
-    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-                starts = [(s["first"], s["last"]) for s in row["stretches"] if s["whole"]]
-                starts += [(s, s) for s in row["starts"] or ()]
-                runs = covered(starts, length)
-                runs = in_bytes(row["text"], runs) if words else runs
-                if runs:
-                    edges = [0, *(edge for run in runs for edge in run), len(row["text"])]
-                    pieces = [row["text"][a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
-                    kept = b"".join(pieces)
-                    out.append({
-                        "id": row["id"], "mark": row["mark"], "doc_id": row["doc_id"], "n_bytes": len(row["text"]),
-                        "n_removed": len(row["text"]) - len(kept), "n_spans": len(runs), "kept": kept,
-                        "rest": "".join(piece.decode("utf-8", errors="ignore") for piece in pieces),
-                    })
-            yield pa.RecordBatch.from_pylist(out, schema)
-
-    schema = pa.schema({n: pa.int64() for n in ("id", "mark", "doc_id", "n_bytes", "n_removed", "n_spans")})
-    schema = schema.append(pa.field("kept", pa.binary())).append(pa.field("rest", pa.string()))
-    texts = named(documents)
     long = texts.where(F.octet_length("text") >= length)
     found = saved(long.select(*_KEY, "text").mapInArrow(sample, "id long, mark long, name long, stretch long, first long, last long"), "samples")
     # How often each stretch occurs, and how its name is shared.
     stretches = found.groupBy("name", "stretch").agg(F.count("*").alias("n"), F.min("id").alias("keeper"))
     shared = stretches.groupBy("name").agg(F.count("*").alias("kinds"), F.sum("n").alias("total"), F.min("n").alias("rarest"))
     known = saved(stretches.join(shared.where("total > 1"), "name"), "stretches")
-    plan = (
+    plan = saved(
         found.join(known, ["name", "stretch"])
         .select(
             *_KEY,
@@ -181,15 +168,48 @@ def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED,
                 F.expr("kinds > 1 and rarest = 1 and (n = 1 or id = keeper)").alias("compared"),
             ).alias("stretch"),
         )
-        .groupBy(*_KEY).agg(F.collect_list("stretch").alias("stretches"))
+        .groupBy(*_KEY).agg(F.collect_list("stretch").alias("stretches")),
+        "places",
     )
-    suspects = saved(long.join(plan, _KEY), "suspects")
-    names = saved(suspects.select(*_KEY, "text", "stretches").mapInArrow(spell_out, "id long, mark long, open long, name long, start long"), "names")
+    unsure = plan.where(F.exists("stretches", lambda s: s.compared))
+    suspects = long.join(unsure, _KEY).select(*_KEY, "text", "stretches")
+    names = saved(suspects.mapInArrow(spell_out, "id long, mark long, open long, name long, start long"), "names")
     # Strings of stretches known to be repeated only stand as partners for the open ones.
     again = names.groupBy("name").agg(F.count("*").alias("n"), F.max("open").alias("open")).where("n > 1 and open = 1").select("name")
     starts = names.where("open = 1").select(*_KEY, "name", "start").join(again, "name").groupBy(*_KEY).agg(F.collect_set("start").alias("starts"))
-    return suspects.join(starts, _KEY, "left").mapInArrow(
-        cleaned, "id long, mark long, doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, rest string"
+    return plan.join(starts, _KEY, "left")
+
+
+def repeats(documents: DataFrame, length: int = LENGTH, sampled: int = SAMPLED, words: bool = False) -> DataFrame:
+    """The documents that hold repeated strings, without them.
+
+    A byte is removed if a string of ``length`` bytes that starts anywhere else
+    too, in the same document or another, covers it. With ``words``, strings are
+    ``length`` words, between which white space may differ. ``documents`` needs
+    doc_id and text; other columns are ignored. Returns id and mark (which name the
+    row, see ``named``), doc_id, n_bytes, n_removed, n_spans and kept (the bytes
+    left), only for documents that lose bytes. Null texts count as empty. Of
+    repeated rows each loses what the others have too.
+    """
+
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
+                pieces = remaining(row["text"], row["stretches"], row["starts"], length, words)
+                if len(pieces) > 1:
+                    kept = b"".join(pieces)
+                    out.append({
+                        "id": row["id"], "mark": row["mark"], "doc_id": row["doc_id"], "n_bytes": len(row["text"]),
+                        "n_removed": len(row["text"]) - len(kept), "n_spans": len(pieces) - 1, "kept": kept,
+                    })
+            yield pa.RecordBatch.from_pylist(out, schema)
+
+    schema = pa.schema({n: pa.int64() for n in ("id", "mark", "doc_id", "n_bytes", "n_removed", "n_spans")})
+    schema = schema.append(pa.field("kept", pa.binary()))
+    texts = named(documents)
+    return texts.join(repeated_places(texts, length, sampled, words), _KEY).mapInArrow(
+        cleaned, "id long, mark long, doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 
@@ -213,11 +233,20 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, sampled: int = S
 
     Every row and column stays; a text that is repeated as a whole becomes empty.
     """
-    lost = repeats(documents, length, sampled, words).select(*_KEY, "rest").dropDuplicates(_KEY)
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id"), F.col("text"))
-    keyed = rows.select("row", *[column.alias(name) for name, column in _keys().items()])
-    text = F.coalesce("rest", "row.text")
-    found = keyed.join(lost, _KEY, "left").withColumn("row", F.col("row").withField("text", text))
+
+    @F.arrow_udf("string")
+    def rest(text: pa.Array, stretches: pa.Array, starts: pa.Array) -> pa.Array:
+        found = (
+            None if s.as_py() is None else _text(remaining(t.as_py() or b"", s.as_py(), one.as_py(), length, words))
+            for t, s, one in zip(text, stretches, starts, strict=True)
+        )
+        return pa.array(found, pa.string())
+
+    places = repeated_places(named(documents), length, sampled, words)
+    keyed = documents.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in _keys().items()])
+    affected = F.when(F.col("stretches").isNotNull(), F.col("row.text").cast("binary"))
+    found = keyed.join(places, _KEY, "left").withColumn("rest", rest(affected, "stretches", "starts"))
+    found = found.withColumn("row", F.col("row").withField("text", F.coalesce("rest", "row.text")))
     if "n_chars" in documents.columns:
         found = found.withColumn("row", F.col("row").withField("n_chars", F.coalesce(F.char_length("rest").cast("long"), "row.n_chars")))
     return found.select("row.*")
