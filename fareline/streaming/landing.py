@@ -61,7 +61,8 @@ def start_landing_stream(
         paths = [r[0] for r in batch.select(landing_path("path")).distinct().collect()]
         now = datetime.now(timezone.utc)
         for path in sorted(paths):
-            rows = conformed(with_source_file(batch.sparkSession.read.parquet(path)), schema)
+            name = path.rstrip("/").rsplit("/", 1)[-1]
+            rows = conformed(with_source_file(batch.sparkSession.read.parquet(path), name), schema)
             bronze = with_lineage(rows, service, now, bronze_path)
             replace_partitions(bronze.withColumn(PARTITION, F.col("source_file")), bronze_path, by=(PARTITION,))
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fareline.functions.exact import exact_mean, exact_sum, share_pct
-from fareline.functions.names import batch_uuid, matches_glob
+from fareline.functions.names import batch_uuid, landing_name, matches_glob
 
 cents = st.integers(min_value=-10**8, max_value=10**8)
 
@@ -100,3 +100,13 @@ def test_round_quotient_matches_decimal_arithmetic(spark, a, b):
         round_quotient(F.lit(a).cast("decimal(38,0)"), F.lit(b).cast("decimal(38,0)"), factor=100).alias("q")
     ).first()
     assert row["q"] == _half_away(Decimal(100 * a) / Decimal(b))
+
+
+def test_landing_names_need_no_pattern_per_row(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/yellow_tripdata_2023-01.parquet")
+    spark.range(3).write.parquet(f"{scratch}/other")
+    parts = spark.read.parquet(f"{scratch}/yellow_tripdata_2023-01.parquet").select(landing_name().alias("name"))
+    assert {r["name"] for r in parts.collect()} == {"yellow_tripdata_2023-01.parquet"}
+    assert "regexp" not in parts._jdf.queryExecution().toString()
+    files = spark.read.parquet(f"{scratch}/other").select(landing_name().alias("name"), "_metadata.file_name").collect()
+    assert files and all(r["name"] == r["file_name"] for r in files)
