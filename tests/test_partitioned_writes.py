@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from fareline.operators.bronze import bronze_from_rows
 from fareline.plans import pipeline
 
 
@@ -38,3 +39,8 @@ def _unsorted(plans: list[str]) -> bool:
 def test_appended_files_are_not_sorted(spark, edge_rows, scratch, write_plans):
     pipeline.append_new_files(spark, edge_rows, f"{scratch}/bronze", f"{scratch}/ledger")
     assert _unsorted(write_plans)
+
+
+def test_new_periods_are_not_sorted(spark, edge_rows, scratch, write_plans):
+    assert len(pipeline.refresh_new_periods(spark, bronze_from_rows(edge_rows), f"{scratch}/silver")) == 3
+    assert _unsorted(write_plans)
