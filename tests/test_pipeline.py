@@ -18,6 +18,7 @@ from fareline.operators.landing import NoLandingFiles
 from fareline.operators.quality import DataTestFailure, raise_on_failures
 from fareline.operators.silver import to_silver
 from fareline.plans import pipeline
+from fareline.sources.landing import discover_paths, landing_groups, list_landing
 from fareline.sources import layers, releases
 from fareline.sources.jdbc import MissingTable, export_jdbc
 from fareline.streaming import trips as streams
@@ -254,6 +255,16 @@ def test_pipeline_from_drifted_landing_files(spark, edge_rows, scratch):
     assert bronze.where(F.col("note").isNotNull()).count() == 0
 
 
+def test_a_file_with_a_schema_of_its_own_has_constant_lineage(spark, edge_rows, scratch):
+    _write_monthly_files(spark, edge_rows, f"{scratch}/landing")
+    paths = discover_paths(list_landing(spark, f"{scratch}/landing"))
+    groups = landing_groups(spark, paths)
+    assert [g.select("source_file", "year", "month").distinct().collect() for g in groups] == [
+        [(f"yellow_tripdata_2023-{m}.parquet", "2023", m)] for m in ("01", "02", "03")
+    ]
+    assert not any("regexp_extract" in g._jdf.queryExecution().optimizedPlan().toString() for g in groups)
+
+
 def test_sql_over_the_staging_view_becomes_a_table(spark, edge_rows, scratch):
     layers.staging_view(to_silver(bronze_from_rows(edge_rows)), "stg_trips_test")
     sql = "SELECT pickup_date, count(*) AS trips FROM stg_trips_test WHERE is_valid_trip GROUP BY pickup_date"
