@@ -44,3 +44,9 @@ def test_appended_files_are_not_sorted(spark, edge_rows, scratch, write_plans):
 def test_new_periods_are_not_sorted(spark, edge_rows, scratch, write_plans):
     assert len(pipeline.refresh_new_periods(spark, bronze_from_rows(edge_rows), f"{scratch}/silver")) == 3
     assert _unsorted(write_plans)
+
+
+def test_a_reloaded_period_is_not_sorted(spark, edge_rows, scratch, write_plans):
+    reloaded = pipeline.reload_file_period(spark, edge_rows, f"{scratch}/silver", "yellow_tripdata_2023-02.parquet")
+    assert reloaded.count() == 9
+    assert _unsorted(write_plans)
