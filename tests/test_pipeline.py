@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -18,9 +19,9 @@ from fareline.operators.landing import NoLandingFiles
 from fareline.operators.quality import DataTestFailure, raise_on_failures
 from fareline.operators.silver import to_silver
 from fareline.plans import pipeline
-from fareline.sources.landing import discover_paths, landing_groups, list_landing
 from fareline.sources import layers, releases
 from fareline.sources.jdbc import MissingTable, export_jdbc
+from fareline.sources.landing import discover_paths, landing_groups, list_landing
 from fareline.streaming import trips as streams
 
 
@@ -265,6 +266,17 @@ def test_a_file_with_a_schema_of_its_own_has_constant_lineage(spark, edge_rows,
     assert not any("regexp_extract" in g._jdf.queryExecution().optimizedPlan().toString() for g in groups)
 
 
+def test_files_that_share_a_schema_keep_their_names(spark, edge_rows, scratch):
+    names = [f"yellow_tripdata_2023-{m}.parquet" for m in ("01", "02")]
+    for name in names:
+        edge_rows.where(F.col("source_file") == name).drop("source_file").write.parquet(f"{scratch}/landing/{name}")
+    paths = [f"{scratch}/landing/{name}" for name in names]
+    (group,) = landing_groups(spark, paths)
+    assert not re.search(r"regexp_extract\([^,]*file_path", group._jdf.queryExecution().optimizedPlan().toString())
+    bronze = pipeline.ingest_landing_files(spark, paths, f"{scratch}/bronze")
+    assert sorted(bronze.groupBy("source_file", "month").count().collect()) == [(names[0], "01", 7), (names[1], "02", 9)]
+
+
 def test_sql_over_the_staging_view_becomes_a_table(spark, edge_rows, scratch):
     layers.staging_view(to_silver(bronze_from_rows(edge_rows)), "stg_trips_test")
     sql = "SELECT pickup_date, count(*) AS trips FROM stg_trips_test WHERE is_valid_trip GROUP BY pickup_date"
