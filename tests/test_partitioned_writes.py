@@ -50,3 +50,9 @@ def test_a_reloaded_period_is_not_sorted(spark, edge_rows, scratch, write_plans)
     reloaded = pipeline.reload_file_period(spark, edge_rows, f"{scratch}/silver", "yellow_tripdata_2023-02.parquet")
     assert reloaded.count() == 9
     assert _unsorted(write_plans)
+
+
+def test_silver_is_not_sorted(spark, edge_rows, scratch, write_plans):
+    silver, counts = pipeline.build_silver(spark, bronze_from_rows(edge_rows), f"{scratch}/silver")
+    assert silver.count() == counts.total()["total_rows"] == 20
+    assert _unsorted(write_plans)
