@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from fareline.operators.bronze import bronze_from_rows
-from fareline.plans import pipeline
+from fareline.plans import jobs, pipeline
 
 
 @pytest.fixture
@@ -56,3 +57,12 @@ def test_silver_is_not_sorted(spark, edge_rows, scratch, write_plans):
     silver, counts = pipeline.build_silver(spark, bronze_from_rows(edge_rows), f"{scratch}/silver")
     assert silver.count() == counts.total()["total_rows"] == 20
     assert _unsorted(write_plans)
+
+
+@pytest.mark.parametrize("job", [jobs.layer_row_reconciliation])
+def test_jobs_that_build_silver_do_not_sort_it(spark, edge_rows, scratch, write_plans, job):
+    edge_rows.write.parquet(f"{scratch}/trip_records.parquet")
+    listing = edge_rows.select(F.col("source_file").alias("file_name"), F.lit(2**20).alias("size_bytes")).distinct()
+    listing.write.parquet(f"{scratch}/landing_files.parquet")
+    assert job(spark, scratch).count() > 0
+    assert _unsorted(write_plans)
