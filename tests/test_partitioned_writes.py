@@ -59,7 +59,7 @@ def test_silver_is_not_sorted(spark, edge_rows, scratch, write_plans):
     assert _unsorted(write_plans)
 
 
-@pytest.mark.parametrize("job", [jobs.layer_row_reconciliation, jobs.monthly_refresh])
+@pytest.mark.parametrize("job", [jobs.layer_row_reconciliation, jobs.monthly_refresh, jobs.silver_partition_counts])
 def test_jobs_that_build_silver_do_not_sort_it(spark, edge_rows, scratch, write_plans, job):
     edge_rows.write.parquet(f"{scratch}/trip_records.parquet")
     listing = edge_rows.select(F.col("source_file").alias("file_name"), F.lit(2**20).alias("size_bytes")).distinct()
