@@ -12,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from fareline.llm import bpe, fingerprints, html_text, near_dedup, nearest, packing, quality, repeats, token_counts, warc
-from fareline.llm.word_ids import tokenizer, tokenizer_file
+from fareline.llm.word_ids import Memory, Words, before_words, ragged, tokenizer, tokenizer_file
 
 RANDOM = random.Random(4)
 VOCABULARY = ["".join(RANDOM.choices("abcdeéñ", k=RANDOM.randint(2, 8))) for _ in range(400)]
@@ -291,3 +291,18 @@ def test_texts_over_a_megabyte_are_encoded_whole(spark):
     for i, text in texts.items():
         assert np.frombuffer(found[i].ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
         assert found[i].text == (text or "")
+
+
+def test_new_words_leave_the_remembered_ones_in_place():
+    memory, asked = Memory(), []
+
+    def letters(words: list[bytes]):
+        asked.extend(words)
+        return ragged([list(w) for w in words])
+
+    for text in (b"one two three two", b"", b"two four", b"zero one five four six", b"one two"):
+        words, before = Words([text], before_words), memory.table
+        rows = memory.rows(words, letters)
+        assert bytes(words.per_text(rows)[0].tolist()) == text
+        assert all(np.array_equal(old, new[: len(old)]) for old, new in zip(before, memory.table, strict=True))
+    assert len(asked) == len(set(asked))
