@@ -168,6 +168,14 @@ def test_repeated_bytes_match_a_count_of_all_strings(documents):
     assert repeats.without_repeats(empty(documents)).count() == 0
 
 
+def test_only_texts_that_a_join_may_need_are_moved_for_it(spark):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) mark", "string(id) text")
+    chosen = rows.where("id % 10 = 0").select("id", "mark")
+    found = repeats.likely(rows, chosen, ["id", "mark"])
+    assert found.columns == rows.columns and found.join(chosen, ["id", "mark"]).count() == 2000
+    assert found.count() < 2100
+
+
 def test_one_row_of_each_group_keeps_its_text(spark):
     clean, other = prose(120), prose(120)
     rows = [(5, clean), (5, clean), (None, clean), (3, other), (None, PASSAGE), (None, PASSAGE), (8, None)]
