@@ -168,6 +168,16 @@ def test_repeated_bytes_match_a_count_of_all_strings(documents):
     assert repeats.without_repeats(empty(documents)).count() == 0
 
 
+def test_every_document_comes_with_the_text_that_is_left(documents, scratch):
+    documents.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    found = repeats.repeated_passages(documents.sparkSession, scratch).collect()
+    expected = repeats.without_repeats(documents).collect()
+    assert sorted((r.doc_id or -1, r.text.replace("\ufffd", "")) for r in found) == sorted((r.doc_id or -1, r.text or "") for r in expected)
+    for r in found:
+        assert r.n_removed == 0 or len(r.text.encode()) < r.n_bytes
+        assert "\ufffd" in r.text or hashlib.sha256(r.text.encode()).hexdigest() == r.kept_sha256
+
+
 def test_only_texts_that_a_join_may_need_are_moved_for_it(spark):
     rows = spark.range(20_000).selectExpr("id", "xxhash64(id) mark", "string(id) text")
     chosen = rows.where("id % 10 = 0").select("id", "mark")
