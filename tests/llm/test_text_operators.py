@@ -168,6 +168,23 @@ def test_repeated_bytes_match_a_count_of_all_strings(documents):
     assert repeats.without_repeats(empty(documents)).count() == 0
 
 
+@pytest.mark.parametrize("words", [10, 150])
+def test_a_line_that_a_text_repeats_is_sought_once_for_it(spark, words):
+    """Texts made up of one line, said 30 or 60 times, between words of their own."""
+    line, ends = prose(words) + " ", [prose(80) + " " for _ in range(4)]
+    texts = [ends[0] + line * 30 + ends[1], ends[2] + line * 60 + ends[3]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = {r.id: len(r.stretches) for r in repeats.repeated_places(repeats.named(docs)).collect()}
+    assert places[1] <= places[0] + 3 and places[0] < 30
+    seen: dict[bytes, int] = {}
+    for data in (t.encode() for t in texts):
+        for i in range(len(data) - 399):
+            seen[data[i : i + 400]] = seen.get(data[i : i + 400], 0) + 1
+    found = {r.doc_id: r.n_removed for r in repeats.repeats(docs).collect()}
+    for i, data in enumerate(t.encode() for t in texts):
+        assert found[i] == len({j for k in range(len(data) - 399) if seen[data[k : k + 400]] > 1 for j in range(k, k + 400)})
+
+
 def test_every_document_comes_with_the_text_that_is_left(documents, scratch):
     documents.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
     found = repeats.repeated_passages(documents.sparkSession, scratch).collect()
